@@ -11,12 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capstan.schemas import PAGE_BODY_SCHEMA, RAW_COLUMNS
 
 PAGE_KEY = ["loaded_at", "term", "page"]
 RUN_TERM = ["loaded_at", "term"]
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 # A complete JSON document whose first non-blank character opens an object.
 _OBJECT_START = r"^\s*\{"
 
@@ -120,7 +132,8 @@ def flatten_postings(landed: DataFrame) -> DataFrame:
     """
     pages = _parsed(distinct_pages(landed))
     read = walk_pages(_decode(pages)).select(*PAGE_KEY)
-    docs = pages.where(~F.col("failed")).join(read, PAGE_KEY, "left_semi").select(*PAGE_KEY, F.explode("doc.results").alias("d"))
+    kept = pages.where(~F.col("failed")).join(read, PAGE_KEY, "left_semi")
+    docs = kept.select(*PAGE_KEY, F.explode("doc.results").alias("d"))
     d = F.col("d")
     return docs.select(
         d["id"].alias("posting_id"),
