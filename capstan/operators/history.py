@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capstan.functions import clean_salary, parse_created, row_changed, scd_id
-from capstan.operators.dedup import TIEBREAK_COLUMNS
+from capstan.operators.dedup import TIEBREAK_COLUMNS, dedup_latest
 from capstan.schemas import HISTORY_COLUMNS, MODEL_COLUMNS
 
 KEY = "posting_id"
@@ -91,6 +91,12 @@ def scd2_snapshot_step(
     return closed.select(*HISTORY_COLUMNS).unionByName(stepped.select(*HISTORY_COLUMNS))
 
 
+def dedup_per_key_and_run(typed: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
+    """One capture per key and run, chosen by the latest-capture tie-break, in model columns."""
+    order = [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]
+    return dedup_latest(typed, [key, ts], order).select(*MODEL_COLUMNS)
+
+
 def scd2_history(
     typed: DataFrame,
     key: str = KEY,

@@ -269,3 +269,37 @@ SELECT DISTINCT posting_id, issue FROM flags"""
 DISTINCT_POSTINGS_PER_DAY = """SELECT CAST(loaded_at AS DATE) AS capture_date, count(*)::BIGINT AS captures,
        count(DISTINCT posting_id)::BIGINT AS postings_approx
 FROM raw_postings GROUP BY 1"""
+
+
+def _snapshot(source_table: str, t: str) -> str:
+    """History after one snapshot at t of the latest capture per posting of `source_table`."""
+    typed = TYPED_CTE.replace("FROM raw_postings)", f"FROM {source_table})")
+    ts = f"TIMESTAMP '{t}'"
+    return f"""WITH {typed},
+{LATEST_CTE},
+{STORED_HISTORY_CTE},
+src AS (SELECT * FROM latest WHERE posting_id IS NOT NULL),
+opn AS (SELECT * FROM hist WHERE valid_to IS NULL),
+chg AS (
+  SELECT o.posting_id FROM opn o JOIN src s USING (posting_id)
+  WHERE o.salary_min IS DISTINCT FROM s.salary_min OR o.salary_max IS DISTINCT FROM s.salary_max
+     OR o.description IS DISTINCT FROM s.description),
+stepped AS (
+  SELECT {MODEL_COLS}, scd_id, updated_at, valid_from,
+         CASE WHEN valid_to IS NULL AND posting_id IN (SELECT posting_id FROM chg) THEN {ts} ELSE valid_to END AS valid_to
+  FROM hist
+  UNION ALL
+  SELECT {MODEL_COLS}, md5(posting_id || '|' || strftime({ts}, '%Y-%m-%d %H:%M:%S.%f')), {ts}, {ts}, NULL
+  FROM src
+  WHERE posting_id NOT IN (SELECT posting_id FROM opn) OR posting_id IN (SELECT posting_id FROM chg))"""
+
+
+SCD2_SNAPSHOT_STEP = _snapshot("staged_postings", "2026-06-01 07:00:00") + "\nSELECT * FROM stepped"
+
+NIGHTLY_TRANSFORM_RUN = (
+    _snapshot("raw_postings", "2026-05-31 07:00:00")
+    + f""",
+cur AS (SELECT {CURRENT_COLS} FROM stepped WHERE valid_to IS NULL),
+{ENRICHED_CTE}
+SELECT * FROM enriched"""
+)
