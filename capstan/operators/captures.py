@@ -4,17 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = "posting_id"
 
 
+CAPTURES_PER_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("captures", T.LongType()),
+        T.StructField("postings", T.LongType()),
+        T.StructField("new_postings", T.LongType()),
+        T.StructField("null_ids", T.LongType()),
+    ]
+)
+
+
 def captures_per_run(raw: DataFrame) -> DataFrame:
     """Per run: captures, distinct postings, postings seen for the first time, and NULL ids.
 
     Rows are first folded to one per (run, id), which map-side aggregation does cheaply even
     for a hot id; everything after works on that folded table.
     """
-    pairs = raw.groupBy("loaded_at", KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return captures_per_run_from_pairs(raw.groupBy("loaded_at", KEY).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def captures_per_run_from_pairs(pairs: DataFrame) -> DataFrame:
+    """captures_per_run from a table of (loaded_at, posting_id, _n) capture counts."""
     per_run = pairs.groupBy("loaded_at").agg(
         F.sum("_n").alias("captures"),
         F.count(KEY).alias("postings"),

@@ -42,7 +42,8 @@ def distinct_pages(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(PAGE_KEY)
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
+def parse_bodies(pages: DataFrame) -> DataFrame:
+    """Mark failed pages and parse the body of every other page; works on streams too."""
     failed = (F.col("status") != F.lit("ok")) | ~_valid_object(F.col("body"))
     parsed = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)
     return pages.select(
@@ -56,10 +57,11 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 def decode_pages(landed: DataFrame) -> DataFrame:
     """Per distinct page: failed flag, reported page count (1 if absent) and number of results."""
-    return _decode(_parsed(distinct_pages(landed)))
+    return page_facts(parse_bodies(distinct_pages(landed)))
 
 
-def _decode(doc: DataFrame) -> DataFrame:
+def page_facts(doc: DataFrame) -> DataFrame:
+    """The small per-page facts the walk needs: failed, page count, number of results."""
     results = F.col("doc.results")
     return doc.select(
         *PAGE_KEY,
@@ -119,8 +121,8 @@ def walk_pages(decoded: DataFrame) -> DataFrame:
 
 def quarantined_pages(landed: DataFrame) -> DataFrame:
     """Every distinct landed page the walk did not read, with the reason and the landed body."""
-    pages = _parsed(distinct_pages(landed))
-    walk = page_walk(_decode(pages)).where(~F.col("kept")).select(*PAGE_KEY, "reason")
+    pages = parse_bodies(distinct_pages(landed))
+    walk = page_walk(page_facts(pages)).where(~F.col("kept")).select(*PAGE_KEY, "reason")
     return walk.join(pages, PAGE_KEY).select(*PAGE_KEY, "status", "reason", "body")
 
 
@@ -130,8 +132,8 @@ def flatten_postings(landed: DataFrame) -> DataFrame:
     Nested display names and the category label are lifted; other keys are dropped. An
     absent key or JSON null at either level gives NULL, as does a quoted salary.
     """
-    pages = _parsed(distinct_pages(landed))
-    read = walk_pages(_decode(pages)).select(*PAGE_KEY)
+    pages = parse_bodies(distinct_pages(landed))
+    read = walk_pages(page_facts(pages)).select(*PAGE_KEY)
     kept = pages.where(~F.col("failed")).join(read, PAGE_KEY, "left_semi")
     docs = kept.select(*PAGE_KEY, F.explode("doc.results").alias("d"))
     d = F.col("d")
