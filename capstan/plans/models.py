@@ -289,3 +289,20 @@ def approx_midpoint_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spine(spark: SparkSession, data_dir: str, start: date = metrics.SPINE_START) -> DataFrame:
     return metrics.time_spine(spark, start)
+
+
+# Learned fill-ins -------------------------------------------------------------------------
+
+
+def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated salary midpoint of every posting without a complete published range."""
+    from capstan.operators.learn import estimate_salaries
+
+    return estimate_salaries(latest(spark, data_dir))
+
+
+def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted category of every posting that arrives without one."""
+    from capstan.operators.learn import classify_categories
+
+    return classify_categories(latest(spark, data_dir))
