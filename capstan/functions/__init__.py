@@ -10,12 +10,14 @@ from capstan.functions.salary import (
     unrounded_midpoint,
 )
 from capstan.functions.text import description_preview
-from capstan.functions.timestamps import parse_created, time_grain, to_day
+from capstan.functions.timestamps import micros_since_epoch, ntz_literal, parse_created, time_grain, to_day
 
 __all__ = [
     "clean_salary",
     "description_preview",
     "experience_level",
+    "micros_since_epoch",
+    "ntz_literal",
     "parse_created",
     "round_whole",
     "row_changed",

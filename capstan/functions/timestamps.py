@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,17 @@ def time_grain(c: str | Column, grain: str) -> Column:
         raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
     day = to_day(c)
     return day if grain == "day" else F.trunc(day, grain)
+
+
+def ntz_literal(t: datetime | str) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time, whatever the session zone."""
+    text = t.isoformat(sep=" ") if isinstance(t, datetime) else str(t)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def micros_since_epoch(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, computed without any zone."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), _col(c))

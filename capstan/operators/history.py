@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capstan.functions import clean_salary, parse_created, row_changed, scd_id
+from capstan.functions import clean_salary, ntz_literal, parse_created, row_changed, scd_id
 from capstan.operators.dedup import TIEBREAK_COLUMNS, dedup_latest
 from capstan.schemas import HISTORY_COLUMNS, MODEL_COLUMNS
 
@@ -24,7 +24,7 @@ TRACKED = ("salary_min", "salary_max", "description")
 def _ts(t: datetime | str | Column) -> Column:
     if isinstance(t, Column):
         return t.cast("timestamp_ntz")
-    return F.lit(t if isinstance(t, datetime) else datetime.fromisoformat(t)).cast("timestamp_ntz")
+    return ntz_literal(t)
 
 
 def typed_history(stored: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def version_counts(history: DataFrame, key: str = KEY) -> DataFrame:
 
 def integrity_issues(history: DataFrame, key: str = KEY) -> DataFrame:
     """One row per key and shape problem: several_open, overlap, empty_interval, bad_scd_id."""
-    end = F.coalesce(F.col("valid_to"), F.lit(datetime(9999, 12, 31)).cast("timestamp_ntz"))
+    end = F.coalesce(F.col("valid_to"), ntz_literal(datetime(9999, 12, 31)))
     nonempty = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     w = Window.partitionBy(key).orderBy("valid_from", end)
     prior_end = F.max(F.when(nonempty, end)).over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capstan.functions import ntz_literal
+
 
 def not_null_failures(relation: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: the number of NULLs (empty text is not NULL) and whether it passed.
@@ -59,8 +61,7 @@ def check_freshness(
 ) -> DataFrame:
     """Age of the newest load in whole seconds (rounded down) against warn and error thresholds."""
     newest = df.agg(F.max(column).alias("max_loaded_at"))
-    now_col = F.lit(now).cast("timestamp_ntz")
-    micros = F.unix_micros(now_col.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), ntz_literal(now))
     age = F.floor(micros / 1_000_000).cast("bigint")
     status = (
         F.when(F.col("age_seconds") > int(error_after.total_seconds()), F.lit("error"))

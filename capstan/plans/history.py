@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan.functions import ntz_literal
 from capstan.operators import history, marts, quality
 from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.staging import typed_captures
@@ -37,7 +38,7 @@ def snapshot_into(store: TableStore, name: str, prior: DataFrame, source: DataFr
     Returns the history as published afterwards (the prior one when nothing changed).
     """
     stepped = history.scd2_snapshot_step(prior, source, t)
-    opened = stepped.where(F.col("valid_from") == F.lit(t).cast("timestamp_ntz")).select(KEY)
+    opened = stepped.where(F.col("valid_from") == ntz_literal(t)).select(KEY)
     if opened.isEmpty():
         return prior
     store.publish(name, stepped)

@@ -303,3 +303,10 @@ cur AS (SELECT {CURRENT_COLS} FROM stepped WHERE valid_to IS NULL),
 {ENRICHED_CTE}
 SELECT * FROM enriched"""
 )
+
+METRICS_BY_CATEGORY_AND_WEEK = (
+    _FACT
+    + """SELECT category, CAST(date_trunc('week', created) AS DATE) AS metric_time__week,
+       avg((salary_min + salary_max) / 2) AS avg_salary, count(posting_id)::BIGINT AS active_postings
+FROM enriched GROUP BY 1, 2"""
+)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan.functions import micros_since_epoch
 from capstan.operators import captures as capture_reports
 from capstan.operators.dedup import TIEBREAK_COLUMNS
 from capstan.operators.history import scd2_history
@@ -27,14 +28,23 @@ from capstan.sources.tables import TableStore
 KEY = "posting_id"
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet") -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Read the Parquet files of `folder` matching `file_glob` as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _newest_first_key(ts: str = "loaded_at", tiebreak: Sequence[str] = TIEBREAK_COLUMNS) -> Column:
     """One ascending sort key: newest run first, then the tie-break columns with NULL last."""
-    parts: list[Column] = [(-F.unix_micros(F.col(ts).cast("timestamp"))).alias("_ts")]
+    parts: list[Column] = [(-micros_since_epoch(ts)).alias("_ts")]
     for c in tiebreak:
         parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
     return F.struct(*parts)
