@@ -60,25 +60,32 @@ def scd2_snapshot_step(
     New keys open a version; a key whose open version differs in a tracked column has it
     closed at t and a new version opened at t; everything else is returned unchanged.
     Closed versions never meet the join: only open versions and the source are shuffled.
+    Each open version that differs is closed; a key gets at most one new version.
     """
     at = _ts(t)
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
-    h = open_.select(F.col(key).alias("_key"), F.struct(*HISTORY_COLUMNS).alias("h"))
+    # One row per key: a well-formed history has one open version per key; should there be
+    # several, each is compared on its own and the key still yields one new version. The
+    # grouping shuffles open versions by key, which the join below reuses.
+    h = open_.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct(*HISTORY_COLUMNS)).alias("hs"))
     s = source.select(F.col(key).alias("_key"), F.struct(*MODEL_COLUMNS).alias("s"))
     j = h.join(s, "_key", "full_outer")
 
-    has_h, has_s = F.col("h").isNotNull(), F.col("s").isNotNull()
-    changed = has_h & has_s & row_changed([F.col(f"h.{c}") for c in check_cols], [F.col(f"s.{c}") for c in check_cols])
-    old_version = F.when(
-        has_h,
-        F.struct(
-            *[F.col(f"h.{c}").alias(c) for c in HISTORY_COLUMNS if c != "valid_to"],
-            F.when(changed, at).otherwise(F.col("h.valid_to")).alias("valid_to"),
+    has_s = F.col("s").isNotNull()
+    def differs(v: Column) -> Column:
+        return has_s & row_changed([v[c] for c in check_cols], [F.col(f"s.{c}") for c in check_cols])
+
+    old_versions = F.transform(
+        F.col("hs"),
+        lambda v: F.struct(
+            *[v[c].alias(c) for c in HISTORY_COLUMNS if c != "valid_to"],
+            F.when(differs(v), at).otherwise(v["valid_to"]).alias("valid_to"),
         ),
     )
+    opens_new = has_s & (F.col("hs").isNull() | F.exists(F.col("hs"), differs))
     new_version = F.when(
-        has_s & (~has_h | changed),
+        opens_new,
         F.struct(
             *[F.col(f"s.{c}").alias(c) for c in MODEL_COLUMNS],
             scd_id(F.col(f"s.{key}"), at).alias("scd_id"),
@@ -87,7 +94,8 @@ def scd2_snapshot_step(
             F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         ),
     )
-    stepped = j.select(F.inline(F.filter(F.array(old_version, new_version), lambda v: v.isNotNull())))
+    both = F.concat(F.coalesce(old_versions, F.array()), F.filter(F.array(new_version), lambda v: v.isNotNull()))
+    stepped = j.select(F.inline(both))
     return closed.select(*HISTORY_COLUMNS).unionByName(stepped.select(*HISTORY_COLUMNS))
 
 

@@ -280,13 +280,14 @@ def _snapshot(source_table: str, t: str) -> str:
 {STORED_HISTORY_CTE},
 src AS (SELECT * FROM latest WHERE posting_id IS NOT NULL),
 opn AS (SELECT * FROM hist WHERE valid_to IS NULL),
-chg AS (
-  SELECT o.posting_id FROM opn o JOIN src s USING (posting_id)
+diff AS (
+  SELECT o.scd_id, o.posting_id FROM opn o JOIN src s USING (posting_id)
   WHERE o.salary_min IS DISTINCT FROM s.salary_min OR o.salary_max IS DISTINCT FROM s.salary_max
      OR o.description IS DISTINCT FROM s.description),
+chg AS (SELECT DISTINCT posting_id FROM diff),
 stepped AS (
   SELECT {MODEL_COLS}, scd_id, updated_at, valid_from,
-         CASE WHEN valid_to IS NULL AND posting_id IN (SELECT posting_id FROM chg) THEN {ts} ELSE valid_to END AS valid_to
+         CASE WHEN valid_to IS NULL AND scd_id IN (SELECT scd_id FROM diff) THEN {ts} ELSE valid_to END AS valid_to
   FROM hist
   UNION ALL
   SELECT {MODEL_COLS}, md5(posting_id || '|' || strftime({ts}, '%Y-%m-%d %H:%M:%S.%f')), {ts}, {ts}, NULL
