@@ -42,6 +42,23 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def failing_rows(checks: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Every row failing any not-null test, tagged with the test, as JSON; one pass per relation."""
+    parts = []
+    for relation, (df, columns) in checks.items():
+        failed = F.filter(
+            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull()
+        )
+        parts.append(
+            df.where(F.size(failed) > 0).select(
+                F.lit(relation).alias("relation"),
+                F.explode(failed).alias("column_name"),
+                F.to_json(F.struct(*df.columns)).alias("row"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_unique(df: DataFrame, key: str) -> DataFrame:
     """Every non-null key value present on more than one row, with its row count."""
     return (

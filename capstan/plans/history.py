@@ -35,14 +35,16 @@ def snapshot_source(captures: DataFrame) -> DataFrame:
 def snapshot_into(store: TableStore, name: str, prior: DataFrame, source: DataFrame, t: datetime) -> DataFrame:
     """Apply one snapshot at t and publish the new history version, unless nothing changed.
 
+    The new version is written once; it is published only if it opened a version at t,
+    so a source without changes leaves the published history as it was.
     Returns the history as published afterwards (the prior one when nothing changed).
     """
-    stepped = history.scd2_snapshot_step(prior, source, t)
-    opened = stepped.where(F.col("valid_from") == ntz_literal(t)).select(KEY)
-    if opened.isEmpty():
+    version = store.write_version(name, history.scd2_snapshot_step(prior, source, t))
+    written = store.read_version(name, version, HISTORY_SCHEMA)
+    if written.where(F.col("valid_from") == ntz_literal(t)).isEmpty():
         return prior
-    store.publish(name, stepped)
-    return store.read_published(name, HISTORY_SCHEMA)
+    store.mark_published(name, version)
+    return written
 
 
 def scd2_snapshot_step(spark: SparkSession, data_dir: str, t: datetime = SNAPSHOT_AT) -> DataFrame:
@@ -57,8 +59,7 @@ def scd2_history_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole history from the capture log in one pass and write it as the history table."""
     store = TableStore(spark, workspace(spark, "history"))
     rebuilt = history.scd2_history(typed_captures(read_input(spark, data_dir, "raw_postings")))
-    store.publish("posting_history", rebuilt)
-    return store.read_published("posting_history", HISTORY_SCHEMA)
+    return store.publish_and_read("posting_history", rebuilt)
 
 
 # Replay, one snapshot per capture run -----------------------------------------------------
@@ -179,19 +180,14 @@ def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t:
     read back by the snapshot and both dimensions instead of being recomputed.
     """
     store = TableStore(spark, root)
-    latest = latest_capture_per_posting(typed_captures(raw))
-    store.publish("int_postings_deduplicated", latest)
-    latest = store.read_published("int_postings_deduplicated", latest.schema)
+    latest = store.publish_and_read("int_postings_deduplicated", latest_capture_per_posting(typed_captures(raw)))
 
     prior = history.typed_history(stored)
     new_history = snapshot_into(store, "snap_postings", prior, latest.where(F.col(KEY).isNotNull()), t)
     if store.current_version("snap_postings") is None:
-        store.publish("snap_postings", new_history)
-        new_history = store.read_published("snap_postings", HISTORY_SCHEMA)
+        new_history = store.publish_and_read("snap_postings", new_history)
 
-    fact = marts.enrich_postings(marts.current_postings(new_history))
-    store.publish("fct_postings", fact)
-    fact = store.read_published("fct_postings", fact.schema)
+    fact = store.publish_and_read("fct_postings", marts.enrich_postings(marts.current_postings(new_history)))
 
     outputs = {
         "dim_companies": marts.dim_companies(latest),

@@ -67,8 +67,7 @@ def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_pages_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages the walk did not read, with the reason, written to their own table for refetching."""
     store = TableStore(spark, workspace(spark, "quarantine"))
-    store.publish("quarantined_pages", pages.quarantined_pages(_landed(spark, data_dir)))
-    return store.read_published("quarantined_pages", pages.QUARANTINE_SCHEMA)
+    return store.publish_and_read("quarantined_pages", pages.quarantined_pages(_landed(spark, data_dir)))
 
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,7 @@ def materialize(
         kind = "table" if name in ALWAYS_TABLES else chosen[name]
         view = f"{layer}__{name}"
         if kind == "table":
-            store.publish(f"{layer}/{name}", df)
-            df = store.read_published(f"{layer}/{name}", df.schema)
+            df = store.publish_and_read(f"{layer}/{name}", df)
         elif kind != "view":
             raise ValueError(f"unknown materialization {kind!r} for {name}")
         df.createOrReplaceTempView(view)

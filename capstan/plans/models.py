@@ -54,9 +54,7 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Publish `df` as a new version of table `name` in a fresh workspace; return it read back."""
-    store = TableStore(spark, workspace(spark, "published"))
-    store.publish(name, df)
-    return store.read_published(name, df.schema)
+    return TableStore(spark, workspace(spark, "published")).publish_and_read(name, df)
 
 
 # Marts ------------------------------------------------------------------------------------
@@ -253,12 +251,10 @@ def not_null_checks(spark: SparkSession, data_dir: str) -> dict:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven not-null tests; the failing rows of each are written for inspection."""
+    """The seven not-null tests; the failing rows of every check are written for inspection."""
     checks = not_null_checks(spark, data_dir)
     store = TableStore(spark, workspace(spark, "data_tests"))
-    for relation, (df, columns) in checks.items():
-        for c in columns:
-            store.append(f"not_null_{relation}_{c}", quality.null_rows(df, c))
+    store.publish("not_null_failures", quality.failing_rows(checks))
     return quality.check_not_null(checks)
 
 

@@ -67,16 +67,35 @@ class TableStore:
 
     # Versioned tables: history, fact table, marts.
 
-    def publish(self, name: str, df: DataFrame) -> str:
-        """Write `df` as a new version of `name` and publish it once the write has committed."""
+    def write_version(self, name: str, df: DataFrame) -> str:
+        """Write `df` as a new, not yet published version of `name`; returns the version."""
         version = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{version}")
+        df.write.mode("errorifexists").parquet(self.version_path(name, version))
+        return version
+
+    def mark_published(self, name: str, version: str) -> None:
+        """Publish a written version: readers of `name` see it from now on."""
         log = self.spark.createDataFrame([(version,)], "version string").select(
             "version", F.localtimestamp().alias("published_at")
         )
         log.write.mode("append").parquet(f"{self.path(name)}/_published")
+
+    def publish(self, name: str, df: DataFrame) -> str:
+        """Write `df` as a new version of `name` and publish it once the write has committed."""
+        version = self.write_version(name, df)
+        self.mark_published(name, version)
         return version
 
+    def version_path(self, name: str, version: str) -> str:
+        return f"{self.path(name)}/{version}"
+
+    def read_version(self, name: str, version: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.version_path(name, version))
+
+    def publish_and_read(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish `df` and return the published rows, read back from the written files."""
+        return self.read_version(name, self.publish(name, df), df.schema)
+
     def current_version(self, name: str) -> str | None:
         """The most recently published version of `name`, or None if none was published."""
         try:

@@ -130,8 +130,7 @@ def keep_history(captures: DataFrame, store: TableStore, checkpoint: str, name:
         folded = _published_or_empty(store, "captures_folded", model)
         keys = changed.select(F.col(KEY).alias("_k"), F.col("loaded_at").alias("_t"))
         same = (folded[KEY] == F.col("_k")) & (folded["loaded_at"] == F.col("_t"))
-        store.publish("captures_folded", folded.join(keys, same, "left_anti").unionByName(changed))
-        folded = store.read_published("captures_folded", model)
+        folded = store.publish_and_read("captures_folded", folded.join(keys, same, "left_anti").unionByName(changed))
         touched = changed.select(KEY).distinct()
         hist = _published_or_empty(store, name, HISTORY_SCHEMA)
         rebuilt = scd2_history(folded.join(touched, KEY, "left_semi"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -18,15 +19,21 @@ def plan(df) -> str:
     return out.getvalue()
 
 
+def operators(text: str, name: str) -> int:
+    """How many physical operators of this kind the formatted plan lists."""
+    return len(re.findall(rf"^\(\d+\) {name}\b", text, re.M))
+
+
 def test_latest_capture_limits_each_key_before_the_shuffle(spark, sf001):
     text = plan(models.latest(spark, sf001))
-    assert text.count("WindowGroupLimit") >= 2
-    assert text.count("Exchange") == 1
+    assert operators(text, "WindowGroupLimit") == 2
+    assert operators(text, "Exchange") == 1
 
 
 def test_history_rebuild_shuffles_the_log_once(spark, sf001):
     text = plan(history.scd2_history(models.typed(spark, sf001)))
-    assert text.count("Exchange") == 1
+    assert operators(text, "Exchange") == 1
+    assert operators(text, "Window") == 3
     assert "PushedFilters: [IsNotNull(posting_id)]" in text
 
 
