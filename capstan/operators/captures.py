@@ -94,3 +94,37 @@ def stale_open_titles(history: DataFrame, latest: DataFrame) -> DataFrame:
         KEY, F.col("title").alias("latest_title"), F.col("loaded_at").alias("latest_loaded_at")
     )
     return open_.join(newest, KEY).where(~F.col("history_title").eqNullSafe(F.col("latest_title")))
+
+
+def company_share_by_run(raw: DataFrame) -> DataFrame:
+    """Per run and company (NULL its own group): captures and their share of the run's captures.
+
+    Counts are folded map-side per (run, company), so the staffing company that dominates
+    the log costs one partial count per task; the run totals come from that folded table.
+    """
+    per_company = raw.groupBy("loaded_at", "company").agg(F.count(F.lit(1)).alias("captures"))
+    totals = per_company.groupBy("loaded_at").agg(F.sum("captures").alias("_run_captures"))
+    return per_company.join(totals, "loaded_at").select(
+        "loaded_at", "company", "captures", (F.col("captures") / F.col("_run_captures")).alias("share")
+    )
+
+
+def untracked_changes(typed: DataFrame) -> DataFrame:
+    """Postings whose title, company or category changed between captures.
+
+    These columns are not tracked by the history, so a version keeps the values of its first
+    capture; this report lists, per posting and column, how many distinct values were seen.
+    """
+    watched = ("title", "company", "category")
+    counts = (
+        typed.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(*[F.count_distinct(F.coalesce(F.col(c), F.lit("\u0000null"))).alias(c) for c in watched])
+    )
+    stacked = counts.select(
+        KEY,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("values_seen")) for c in watched])).alias(
+            "r"
+        ),
+    )
+    return stacked.select(KEY, "r.column_name", "r.values_seen").where(F.col("values_seen") > 1)

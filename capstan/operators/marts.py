@@ -104,3 +104,18 @@ def experience_level_mix(enriched: DataFrame) -> DataFrame:
     counts = enriched.groupBy("category", "experience_level").agg(F.count(F.lit(1)).alias("postings"))
     total = F.sum("postings").over(Window.partitionBy("category"))
     return counts.withColumn("share", F.col("postings") / total)
+
+
+def salary_by_location(enriched: DataFrame) -> DataFrame:
+    """Per location (NULL its own group): postings, mean and spread of the unrounded midpoint.
+
+    Aggregates are partial on the map side, so a hot location is folded per task.
+    """
+    mid = (F.col("salary_min") + F.col("salary_max")) / 2
+    return enriched.groupBy("location").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.avg(mid).alias("avg_midpoint"),
+        F.stddev_samp(mid).alias("stddev_midpoint"),
+        F.min(mid).alias("min_midpoint"),
+        F.max(mid).alias("max_midpoint"),
+    )

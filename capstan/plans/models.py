@@ -302,3 +302,18 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from capstan.operators.learn import classify_categories
 
     return classify_categories(latest(spark, data_dir))
+
+
+# Further reports --------------------------------------------------------------------------
+
+
+def company_share_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captures.company_share_by_run(raw(spark, data_dir))
+
+
+def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captures.untracked_changes(typed(spark, data_dir))
+
+
+def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.salary_by_location(enriched(spark, data_dir))

@@ -311,3 +311,26 @@ METRICS_BY_CATEGORY_AND_WEEK = (
        avg((salary_min + salary_max) / 2) AS avg_salary, count(posting_id)::BIGINT AS active_postings
 FROM enriched GROUP BY 1, 2"""
 )
+
+COMPANY_SHARE_BY_RUN = """WITH c AS (SELECT loaded_at, company, count(*)::BIGINT AS captures FROM raw_postings GROUP BY ALL)
+SELECT loaded_at, company, captures, captures / sum(captures) OVER (PARTITION BY loaded_at) AS share FROM c"""
+
+UNTRACKED_CHANGES = f"""WITH {TYPED_CTE},
+c AS (
+  SELECT posting_id, count(DISTINCT coalesce(title, chr(0) || 'null'))::BIGINT AS title,
+         count(DISTINCT coalesce(company, chr(0) || 'null'))::BIGINT AS company,
+         count(DISTINCT coalesce(category, chr(0) || 'null'))::BIGINT AS category
+  FROM typed WHERE posting_id IS NOT NULL GROUP BY posting_id)
+SELECT posting_id, column_name, values_seen FROM (
+  SELECT posting_id, 'title' AS column_name, title AS values_seen FROM c
+  UNION ALL SELECT posting_id, 'company', company FROM c
+  UNION ALL SELECT posting_id, 'category', category FROM c)
+WHERE values_seen > 1"""
+
+SALARY_BY_LOCATION = (
+    _FACT
+    + """SELECT location, count(*)::BIGINT AS postings, avg((salary_min + salary_max) / 2) AS avg_midpoint,
+       stddev_samp((salary_min + salary_max) / 2) AS stddev_midpoint,
+       min((salary_min + salary_max) / 2) AS min_midpoint, max((salary_min + salary_max) / 2) AS max_midpoint
+FROM enriched GROUP BY location"""
+)

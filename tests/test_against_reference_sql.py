@@ -69,6 +69,9 @@ CASES = {
     "ensure_raw_tables": (ingest.ensure_raw_tables, isql.ENSURE_RAW_TABLES),
     "merge_staged_insert_new": (ingest.merge_staged_insert_new, isql.MERGE_STAGED_INSERT_NEW),
     "merge_staged_append": (ingest.merge_staged_append, isql.MERGE_STAGED_APPEND),
+    "company_share_by_run": (models.company_share_by_run, msql.COMPANY_SHARE_BY_RUN),
+    "untracked_changes": (models.untracked_changes, msql.UNTRACKED_CHANGES),
+    "salary_by_location": (models.salary_by_location, msql.SALARY_BY_LOCATION),
     "stream_latest_postings": (streams.stream_latest_postings, msql.LATEST_CAPTURE_PER_POSTING),
     "stream_captures_per_run": (streams.stream_captures_per_run, msql.CAPTURES_PER_RUN),
     "stream_scd2_history": (streams.stream_scd2_history, msql.SCD2_HISTORY_FROM_CAPTURES),
