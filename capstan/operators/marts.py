@@ -119,3 +119,8 @@ def salary_by_location(enriched: DataFrame) -> DataFrame:
         F.min(mid).alias("min_midpoint"),
         F.max(mid).alias("max_midpoint"),
     )
+
+
+def order_by_count(mart: DataFrame, key: str) -> DataFrame:
+    """A mart as published for reading: largest posting_count first, ties by key, NULL key last."""
+    return mart.orderBy(F.col("posting_count").desc(), F.col(key).asc_nulls_last())

@@ -35,3 +35,10 @@ def unparsed_created(raw: DataFrame) -> DataFrame:
 
 def raw_columns(df: DataFrame) -> DataFrame:
     return df.select(*RAW_COLUMNS)
+
+
+def normalize_columns(df: DataFrame, case: str = "upper") -> DataFrame:
+    """Rename every column to upper or lower case, for sinks that expect one case."""
+    if case not in ("upper", "lower"):
+        raise ValueError(f"case must be 'upper' or 'lower', not {case!r}")
+    return df.toDF(*[c.upper() if case == "upper" else c.lower() for c in df.columns])
