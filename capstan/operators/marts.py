@@ -14,6 +14,11 @@ def current_postings(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNull()).select(*CURRENT_COLUMNS)
 
 
+def drop_null_key(df: DataFrame, key: str) -> DataFrame:
+    """Remove the NULL group ahead of a dimension."""
+    return df.where(F.col(key).isNotNull())
+
+
 def with_salary(df: DataFrame) -> DataFrame:
     """Rows with both bounds present; zero and inverted ranges pass."""
     return df.where(F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull())
@@ -36,7 +41,7 @@ def _rounded_avg(c: str):
 def dim_companies(deduped: DataFrame) -> DataFrame:
     """Per non-null company: postings, distinct categories and rounded mean bounds."""
     return (
-        deduped.where(F.col("company").isNotNull())
+        drop_null_key(deduped, "company")
         .groupBy("company")
         .agg(
             F.count(F.lit(1)).alias("posting_count"),
@@ -50,7 +55,7 @@ def dim_companies(deduped: DataFrame) -> DataFrame:
 def dim_categories(deduped: DataFrame) -> DataFrame:
     """Per non-null category: postings, distinct companies and rounded mean bounds."""
     return (
-        deduped.where(F.col("category").isNotNull())
+        drop_null_key(deduped, "category")
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("posting_count"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capstan.functions import ntz_literal
 from capstan.schemas import PAGE_BODY_SCHEMA, RAW_COLUMNS
 
 PAGE_KEY = ["loaded_at", "term", "page"]
@@ -154,6 +155,19 @@ def flatten_postings(landed: DataFrame) -> DataFrame:
     )
 
 
+def stamp_batch(docs: DataFrame, loaded_at) -> DataFrame:
+    """Give every capture of one fetch the run's time, taken once before fetching."""
+    return docs.withColumn("loaded_at", ntz_literal(loaded_at))
+
+
+def union_terms(*batches: DataFrame) -> DataFrame:
+    """Bag union of the captures of several search terms or pages; a posting found twice stays twice."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def raw_rows(flat: DataFrame) -> DataFrame:
     """Flattened captures in the 11 raw columns, as the raw table stores them."""
     return flat.select(*RAW_COLUMNS)
