@@ -90,9 +90,7 @@ class HistoryReplay:
 
     def _progress(self) -> DataFrame:
         try:
-            df = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
-            df.schema  # resolve now so a missing folder fails here
-            return df
+            return self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], _PROGRESS_SCHEMA)

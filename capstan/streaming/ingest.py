@@ -52,9 +52,7 @@ class IncrementalIngest:
 
     def _read(self, folder: str, schema: T.StructType) -> DataFrame:
         try:
-            df = self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-            df.schema
-            return df
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
         except Exception as exc:
             if _missing(exc):
                 return self.spark.createDataFrame([], schema)
