@@ -37,7 +37,18 @@ def query_metrics(
     grain: str | None = None,
     time_dimension: str = TIME_DIMENSION,
 ) -> DataFrame:
-    """Aggregate the requested metrics per requested entity and, optionally, time grain."""
+    """Aggregate the requested metrics per requested entity and, optionally, time grain.
+
+    A group-by name `metric_time__<grain>` asks for the time grain, as the metrics command
+    line writes it, e.g. group_by=["category", "metric_time__month"].
+    """
+    for g in group_by:
+        if g.startswith("metric_time__"):
+            asked = g.removeprefix("metric_time__")
+            if grain is not None and grain != asked:
+                raise ValueError(f"two time grains requested: {grain!r} and {asked!r}")
+            grain = asked
+    group_by = [g for g in group_by if not g.startswith("metric_time__")]
     known = metric_columns()
     unknown = [m for m in metrics if m not in known]
     if unknown:

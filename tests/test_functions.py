@@ -86,3 +86,15 @@ def test_time_grains_start_weeks_on_monday(spark):
     df = spark.createDataFrame([(datetime(2026, 5, 14, 23, 59),)], "created timestamp_ntz")
     row = df.select(*[time_grain("created", g).alias(g) for g in ("day", "week", "month", "quarter", "year")]).first()
     assert [str(v) for v in row] == ["2026-05-14", "2026-05-11", "2026-05-01", "2026-04-01", "2026-01-01"]
+
+
+def test_metric_requests_take_the_grain_from_the_group_by(spark):
+    from capstan.operators.metrics import query_metrics
+
+    fact = spark.createDataFrame(
+        [("1", "IT", 10.0, 20.0, datetime(2026, 5, 14)), ("2", "IT", 20.0, 30.0, datetime(2026, 6, 2))],
+        "posting_id string, category string, salary_min double, salary_max double, created timestamp_ntz",
+    )
+    got = query_metrics(fact, ["active_postings"], ["category", "metric_time__month"])
+    assert got.columns == ["category", "metric_time__month", "active_postings"]
+    assert got.count() == 2
