@@ -17,10 +17,12 @@ KEY = "posting_id"
 def insert_new(batch: DataFrame, target: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
     """The rows of `batch` an insert-only merge on `key` adds to `target`, run by run.
 
-    The anti-join needs only the target's key column; Spark broadcasts it when its measured
-    size allows and shuffles both sides by key otherwise. NULL keys skip the run window.
+    The anti-join needs only the target's distinct keys. They are folded map-side before the
+    shuffle (a posting captured on every run sends one key per task), and the join reuses
+    that partitioning, so only the batch is shuffled besides; Spark broadcasts the keys
+    instead when their measured size allows. NULL keys skip the run window.
     """
-    fresh = batch.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(*batch.columns)
+    fresh = batch.join(known_keys(target, key), key, "left_anti").select(*batch.columns)
     nulls = fresh.where(F.col(key).isNull())
     first_run = F.min(ts).over(Window.partitionBy(key))
     firsts = (
@@ -34,4 +36,9 @@ def insert_new(batch: DataFrame, target: DataFrame, key: str = KEY, ts: str = "l
 
 def insert_new_single_batch(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """Insert-only merge of one staging batch taken as a whole: every row with a new or NULL id."""
-    return batch.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(*batch.columns)
+    return batch.join(known_keys(target, key), key, "left_anti").select(*batch.columns)
+
+
+def known_keys(target: DataFrame, key: str = KEY) -> DataFrame:
+    """The distinct non-null keys of a table: all an insert-only merge needs to know of it."""
+    return target.select(key).where(F.col(key).isNotNull()).distinct()

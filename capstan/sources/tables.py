@@ -8,6 +8,7 @@ log, so readers never see a half-written version. The store assumes a single wri
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,8 @@ class TableStore:
 
     def write_version(self, name: str, df: DataFrame) -> str:
         """Write `df` as a new, not yet published version of `name`; returns the version."""
-        version = f"v-{uuid.uuid4().hex}"
+        # Names sort by write time, so the publish log can break timestamp ties by name.
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(self.version_path(name, version))
         return version
 

@@ -7,8 +7,9 @@ is handled by one idempotent foreachBatch step:
    pages land over several batches can be walked again with all of its pages;
 2. the runs of the batch are walked over all their buffered pages, and only postings on
    pages new in this batch are taken, so a page delivered twice adds nothing;
-3. the insert-only merge compares them with the raw log as committed before this batch;
-   across the runs of one batch an id goes in only for its earliest run;
+3. the insert-only merge compares them with the ids the raw log held before this batch
+   (the existing log's distinct ids, folded once, plus earlier increments); across the
+   runs of one batch an id goes in only for its earliest run;
 4. the increment is written under the batch id, replacing any partial earlier attempt,
    and recorded as committed; readers of the raw log see committed increments only.
 
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.operators.loading import load_audit
-from capstan.operators.merge import insert_new
+from capstan.operators.merge import insert_new, known_keys
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from capstan.sources.pages import PAGE_KEY, decode_pages, flatten_postings, page_walk
 
 _EPOCH = T.StructField("epoch", T.LongType())
+_ID_SCHEMA = T.StructType([T.StructField("posting_id", T.StringType())])
 _COMMITTED_SCHEMA = T.StructType([_EPOCH, T.StructField("rows", T.LongType())])
 
 
@@ -71,6 +73,29 @@ class IncrementalIngest:
     def raw(self, before_epoch: int | None = None) -> DataFrame:
         return self.existing_raw.unionByName(self.appended(before_epoch))
 
+    def known_ids(self, before_epoch: int) -> DataFrame:
+        """Ids the raw log held before a batch: the existing log's ids, folded once, plus increments.
+
+        The existing log holds one row per capture; its distinct ids are written once so
+        that a micro-batch compares with one row per posting instead of rescanning the log.
+        """
+        path = f"{self.root}/known_ids"
+        base = self._read("known_ids", _ID_SCHEMA)
+        if not self._has_known_ids():
+            known_keys(self.existing_raw).write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}_ready")
+            base = self._read("known_ids", _ID_SCHEMA)
+        return base.unionByName(self.appended(before_epoch).select("posting_id"))
+
+    def _has_known_ids(self) -> bool:
+        try:
+            self.spark.read.schema("done int").parquet(f"{self.root}/known_ids_ready")
+            return True
+        except Exception as exc:
+            if _missing(exc):
+                return False
+            raise
+
     def audit(self) -> DataFrame:
         return self._read("audit", T.StructType(_AUDIT_FIELDS + [_EPOCH]))
 
@@ -90,7 +115,7 @@ class IncrementalIngest:
         flat = flatten_postings(pages).join(fresh_pages, PAGE_KEY, "left_semi").select(*RAW_COLUMNS)
         written = 0
         if not flat.isEmpty():
-            rows = insert_new(flat, self.raw(before_epoch=epoch))
+            rows = insert_new(flat, self.known_ids(before_epoch=epoch))
             target = f"{self.root}/increments/epoch={epoch}"
             rows.write.mode("overwrite").parquet(target)
             written = self.spark.read.schema(RAW_SCHEMA).parquet(target).count()
