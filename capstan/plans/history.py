@@ -174,27 +174,26 @@ def scd2_replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t: datetime, root: str) -> dict:
     """Type and deduplicate captures, snapshot into history, rebuild the models and marts.
 
-    Every output is written below `root`; the deduplicated captures are written once and
-    read back by the snapshot and both dimensions instead of being recomputed.
+    Every output is written below `root` first and all of them are published together at
+    the end, so readers never see a fact table from one run beside marts from another. The
+    deduplicated captures are written once and read back by the snapshot and both
+    dimensions instead of being recomputed.
     """
     store = TableStore(spark, root)
-    latest = store.publish_and_read("int_postings_deduplicated", latest_capture_per_posting(typed_captures(raw)))
+    written: dict[str, str] = {}
 
-    prior = history.typed_history(stored)
-    new_history = snapshot_into(store, "snap_postings", prior, latest.where(F.col(KEY).isNotNull()), t)
-    if store.current_version("snap_postings") is None:
-        new_history = store.publish_and_read("snap_postings", new_history)
-
-    fact = store.publish_and_read("fct_postings", marts.enrich_postings(marts.current_postings(new_history)))
+    def write(name: str, df: DataFrame) -> DataFrame:
+        written[name] = store.write_version(name, df)
+        return store.read_version(name, written[name], df.schema)
 
-    outputs = {
-        "dim_companies": marts.dim_companies(latest),
-        "dim_categories": marts.dim_categories(latest),
-        "agg_postings_by_category": marts.agg_postings_by_category(fact),
-        "metricflow_time_spine": time_spine(spark),
-    }
-    for name, df in outputs.items():
-        store.publish(name, df)
+    latest = write("int_postings_deduplicated", latest_capture_per_posting(typed_captures(raw)))
+    prior = history.typed_history(stored)
+    new_history = write("snap_postings", history.scd2_snapshot_step(prior, latest.where(F.col(KEY).isNotNull()), t))
+    fact = write("fct_postings", marts.enrich_postings(marts.current_postings(new_history)))
+    write("dim_companies", marts.dim_companies(latest))
+    write("dim_categories", marts.dim_categories(latest))
+    write("agg_postings_by_category", marts.agg_postings_by_category(fact))
+    write("metricflow_time_spine", time_spine(spark))
 
     checks = quality.check_not_null(
         {
@@ -210,7 +209,8 @@ def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t:
             F.lit(False).alias("passed"),
         )
     )
-    store.publish("data_tests", checks)
+    write("data_tests", checks)
+    store.mark_published_many(written)
     return {"fct_postings": fact, "history": new_history}
 
 

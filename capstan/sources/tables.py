@@ -2,8 +2,9 @@
 
 Tables are folders of Parquet files under one root. Appends and overwrites go through
 Spark's file commit protocol, so a failed job leaves no visible part files. Versioned
-tables are written to a fresh folder first and only then recorded in a small publish
-log, so readers never see a half-written version. The store assumes a single writer.
+tables are written to a fresh folder first and only then recorded in the store's small
+publish log, so readers never see a half-written version; several tables can be
+published by one log append. The store assumes a single writer.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import types as T
 from capstan.schemas import TABLE_SCHEMAS
 
 _PUBLISH_LOG_SCHEMA = T.StructType(
-    [T.StructField("version", T.StringType()), T.StructField("published_at", T.TimestampNTZType())]
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("published_at", T.TimestampNTZType()),
+    ]
 )
 
 
@@ -77,10 +82,18 @@ class TableStore:
 
     def mark_published(self, name: str, version: str) -> None:
         """Publish a written version: readers of `name` see it from now on."""
-        log = self.spark.createDataFrame([(version,)], "version string").select(
-            "version", F.localtimestamp().alias("published_at")
+        self.mark_published_many({name: version})
+
+    def mark_published_many(self, versions: dict[str, str]) -> None:
+        """Publish written versions of several tables with one append to the store's publish log.
+
+        The append commits as one job, so readers see all of the new versions or none.
+        """
+        rows = sorted(versions.items())
+        log = self.spark.createDataFrame(rows, "table string, version string").select(
+            "table", "version", F.localtimestamp().alias("published_at")
         )
-        log.write.mode("append").parquet(f"{self.path(name)}/_published")
+        log.write.mode("append").parquet(f"{self.root}/_published")
 
     def publish(self, name: str, df: DataFrame) -> str:
         """Write `df` as a new version of `name` and publish it once the write has committed."""
@@ -101,8 +114,9 @@ class TableStore:
     def current_version(self, name: str) -> str | None:
         """The most recently published version of `name`, or None if none was published."""
         try:
-            log = self.spark.read.schema(_PUBLISH_LOG_SCHEMA).parquet(f"{self.path(name)}/_published")
-            row = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
+            log = self.spark.read.schema(_PUBLISH_LOG_SCHEMA).parquet(f"{self.root}/_published")
+            mine = log.where(F.col("table") == name)
+            row = mine.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
         except Exception as exc:  # a table never published has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
