@@ -193,7 +193,7 @@ def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t:
     write("dim_companies", marts.dim_companies(latest))
     write("dim_categories", marts.dim_categories(latest))
     write("agg_postings_by_category", marts.agg_postings_by_category(fact))
-    write("metricflow_time_spine", time_spine(spark))
+    write("time_spine", time_spine(spark))
 
     checks = quality.check_not_null(
         {

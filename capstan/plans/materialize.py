@@ -28,9 +28,9 @@ DEFAULT_MATERIALIZATION = {
     "dim_companies": ("marts", "view"),
     "dim_categories": ("marts", "view"),
     "agg_postings_by_category": ("marts", "view"),
-    "metricflow_time_spine": ("marts", "table"),
+    "time_spine": ("marts", "table"),
 }
-ALWAYS_TABLES = ("snap_postings", "metricflow_time_spine")
+ALWAYS_TABLES = ("snap_postings", "time_spine")
 
 
 def build_models(spark: SparkSession, raw: DataFrame, stored_history: DataFrame) -> dict[str, DataFrame]:
@@ -49,7 +49,7 @@ def build_models(spark: SparkSession, raw: DataFrame, stored_history: DataFrame)
         "dim_companies": marts.dim_companies(dedup),
         "dim_categories": marts.dim_categories(dedup),
         "agg_postings_by_category": marts.agg_postings_by_category(enriched),
-        "metricflow_time_spine": time_spine(spark),
+        "time_spine": time_spine(spark),
     }
 
 

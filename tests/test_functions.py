@@ -98,3 +98,4 @@ def test_metric_requests_take_the_grain_from_the_group_by(spark):
     got = query_metrics(fact, ["active_postings"], ["category", "metric_time__month"])
     assert got.columns == ["category", "metric_time__month", "active_postings"]
     assert got.count() == 2
+
