@@ -3,8 +3,8 @@
 The loader requests pages 1, 2, ... of every search term in a run and stops before a page
 that fails (timeout, HTTP error, invalid JSON), and after a page whose number reaches the
 page count the API reports. The walk here replays that decision for every (run, term) at
-once. Only small per-page facts (a few numbers) are shuffled for the walk; page bodies stay
-where they are read and are joined back by their full page key, which has no hot values.
+once with aggregates over small per-page facts (a few numbers each); page bodies stay where
+they are read and are joined back by their full page key, which has no hot values.
 """
 
 from __future__ import annotations
@@ -76,30 +76,42 @@ def page_facts(doc: DataFrame) -> DataFrame:
 def page_walk(decoded: DataFrame) -> DataFrame:
     """Replay the page walk on decoded pages; adds `kept` and, for pages not read, `reason`.
 
-    The walk stops before the first missing page number ('after_gap') or failed page
-    ('after_failure'), and after the first page whose number reaches its page count
-    ('after_last_page'). A page not read that failed itself reports its own failure.
-    The earliest stopping page decides the reason of the pages behind it.
-    """
-    ordered = Window.partitionBy(*RUN_TERM).orderBy("page")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    The loader reads pages 1, 2, ... and stops before the first missing page number
+    ('after_gap') or failed page ('after_failure'), and after the first page whose number
+    reaches its page count ('after_last_page'). So per (run, term) three numbers decide
+    everything: the first missing page, the first failed page and the first last page. A
+    page is read when it lies before all three (on or before the last page); a page not
+    read reports its own failure, or else the earliest of the three events.
 
+    The three numbers are plain aggregates and the missing numbers come from an anti-join
+    on the full page key, so no step gathers one (run, term) into a single task: a search
+    term holding a third of all pages is folded map-side like any other.
+    """
     page = F.col("page")
-    stop_here = F.when(F.col("failed"), F.struct(page.alias("at"), F.lit("after_failure").alias("why"))).when(
-        page >= F.col("pagecount"), F.struct(page.alias("at"), F.lit("after_last_page").alias("why"))
+    facts = decoded.where(page >= 1)
+    landed = facts.select(*PAGE_KEY)
+    # The first missing number is 1 or follows a landed page: test those candidates.
+    firsts = landed.select(*RUN_TERM).distinct().withColumn("page", F.lit(1))
+    followers = landed.select(*RUN_TERM, (page + 1).alias("page"))
+    missing = firsts.unionByName(followers).join(landed, PAGE_KEY, "left_anti")
+    gaps = missing.groupBy(*RUN_TERM).agg(F.min("page").alias("_gap"))
+    events = facts.groupBy(*RUN_TERM).agg(
+        F.min(F.when(F.col("failed"), page)).alias("_fail"),
+        F.min(F.when(~F.col("failed") & (page >= F.col("pagecount")), page)).alias("_last"),
+    )
+    bounds = events.join(gaps, RUN_TERM, "left")
+
+    def event(at: str, why: str) -> Column:
+        return F.when(F.col(at).isNotNull(), F.struct(F.col(at).alias("at"), F.lit(why).alias("why")))
+
+    first_stop = F.least(
+        event("_gap", "after_gap"), event("_fail", "after_failure"), event("_last", "after_last_page")
     )
-    position = F.row_number().over(ordered)
-    # The first missing number equals the position of the first page landed after the gap.
-    gap_here = F.when(position != page, F.struct(position.alias("at"), F.lit("after_gap").alias("why")))
-
-    walked = (
-        decoded.where(page >= 1)
-        .withColumn("_stop", stop_here)
-        .withColumn("_gap", gap_here)
-        .withColumn("_first_stop", F.min("_stop").over(before))
-        .withColumn("_first_gap", F.min("_gap").over(upto))
-        .withColumn("_blocker", F.least("_first_stop", "_first_gap"))
+    kept = (
+        ~F.col("failed")
+        & (page < F.col("_gap"))
+        & (F.col("_fail").isNull() | (page < F.col("_fail")))
+        & (F.col("_last").isNull() | (page <= F.col("_last")))
     )
     own = (
         F.when(F.col("status") == "timeout", F.lit("timeout"))
@@ -107,11 +119,11 @@ def page_walk(decoded: DataFrame) -> DataFrame:
         .when(F.col("status") == "ok", F.lit("invalid_json"))
         .otherwise(F.col("status"))
     )
-    kept = ~F.col("failed") & F.col("_blocker").isNull()
+    walked = facts.join(bounds, RUN_TERM)
     return walked.select(
         *decoded.columns,
         kept.alias("kept"),
-        F.when(~kept, F.when(F.col("failed"), own).otherwise(F.col("_blocker.why"))).alias("reason"),
+        F.when(~kept, F.when(F.col("failed"), own).otherwise(first_stop["why"])).alias("reason"),
     )
 
 

@@ -64,3 +64,8 @@ def test_metrics_read_only_the_columns_they_need(spark, sf001):
 def test_no_python_udf_in_the_hot_path(spark, sf001, job):
     text = plan(job(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_page_walk_gathers_no_term_into_one_window(spark, sf001):
+    text = plan(ingest.walk_pages(spark, sf001))
+    assert operators(text, "Window") == 0
