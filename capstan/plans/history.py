@@ -64,9 +64,7 @@ def scd2_history_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Replay, one snapshot per capture run -----------------------------------------------------
 
-_STEP_SCHEMA = T.StructType(
-    HISTORY_SCHEMA.fields + [T.StructField("part", T.StringType()), T.StructField("seq", T.IntegerType())]
-)
+_STEP_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
 _RUN_SOURCE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[:11])
 _PROGRESS_SCHEMA = T.StructType(
     [T.StructField("seq", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())]
@@ -78,7 +76,7 @@ class HistoryReplay:
 
     Layout below `root`:
       runs/seq=N/        the snapshot source of run N (latest capture per posting in that run)
-      steps/seq=N/part=closed|open/   versions closed by step N, and the open set after it
+      steps/seq=N/       versions closed by step N and the open set after it (NULL valid_to)
       _progress/         one row per completed step; a step counts only once recorded here
     A stopped replay resumes after the last recorded step. A step is rewritten whole when
     repeated, so a step interrupted during its write leaves nothing behind.
@@ -127,26 +125,23 @@ class HistoryReplay:
         if upto <= 0:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         steps = self._steps()
-        keep = ((F.col("part") == "closed") & (F.col("seq") <= upto)) | (
-            (F.col("part") == "open") & (F.col("seq") == upto)
-        )
+        closed = F.col("valid_to").isNotNull()
+        keep = (closed & (F.col("seq") <= upto)) | (~closed & (F.col("seq") == upto))
         return steps.where(keep).select(*HISTORY_COLUMNS)
 
     def _open_after(self, seq: int) -> DataFrame:
         if seq <= 0:
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/steps/seq={seq}/part=open")
+        step = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/steps/seq={seq}")
+        return step.where(F.col("valid_to").isNull())
 
     def step(self, seq: int, run_at: datetime) -> None:
-        """Snapshot run `seq` into the open set left by the step before; write both parts at once."""
+        """Snapshot run `seq` into the open set left by the step before; write the result once."""
         source = self.spark.read.schema(_RUN_SOURCE_SCHEMA).parquet(
             f"{self.root}/runs/seq={seq}"
         )
         stepped = history.scd2_snapshot_step(self._open_after(seq - 1), source, run_at)
-        part = F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed"))
-        stepped.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(
-            f"{self.root}/steps/seq={seq}"
-        )
+        stepped.write.mode("overwrite").parquet(f"{self.root}/steps/seq={seq}")
         self._record(seq, run_at)
 
     def run(self, captures: DataFrame, stop_after: int | None = None) -> DataFrame:
