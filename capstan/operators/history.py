@@ -60,7 +60,6 @@ def scd2_snapshot_step(
     New keys open a version; a key whose open version differs in a tracked column has it
     closed at t and a new version opened at t; everything else is returned unchanged.
     Closed versions never meet the join: only open versions and the source are shuffled.
-    Each open version that differs is closed; a key gets at most one new version.
     """
     at = _ts(t)
     closed = history.where(F.col("valid_to").isNotNull())
@@ -73,6 +72,7 @@ def scd2_snapshot_step(
     j = h.join(s, "_key", "full_outer")
 
     has_s = F.col("s").isNotNull()
+
     def differs(v: Column) -> Column:
         return has_s & row_changed([v[c] for c in check_cols], [F.col(f"s.{c}") for c in check_cols])
 

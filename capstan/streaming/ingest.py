@@ -32,7 +32,7 @@ from capstan.sources.pages import PAGE_KEY, decode_pages, flatten_postings, page
 
 _EPOCH = T.StructField("epoch", T.LongType())
 _ID_SCHEMA = T.StructType([T.StructField("posting_id", T.StringType())])
-_COMMITTED_SCHEMA = T.StructType([_EPOCH, T.StructField("rows", T.LongType())])
+_COMMITTED_SCHEMA = T.StructType([_EPOCH, T.StructField("wrote_rows", T.BooleanType())])
 
 
 def _missing(exc: Exception) -> bool:
@@ -113,12 +113,12 @@ class IncrementalIngest:
         audit.write.mode("overwrite").parquet(f"{self.root}/audit/epoch={epoch}")
 
         flat = flatten_postings(pages).join(fresh_pages, PAGE_KEY, "left_semi").select(*RAW_COLUMNS)
-        written = 0
+        written = False
         if not flat.isEmpty():
             rows = insert_new(flat, self.known_ids(before_epoch=epoch))
             target = f"{self.root}/increments/epoch={epoch}"
             rows.write.mode("overwrite").parquet(target)
-            written = self.spark.read.schema(RAW_SCHEMA).parquet(target).count()
+            written = True
         if after_write is not None:
             after_write(epoch)
         record = self.spark.createDataFrame([(epoch, written)], _COMMITTED_SCHEMA)
