@@ -38,7 +38,7 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
     Executors and the driver must all reach it, so it is never a machine-local temp folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return f"{base.rstrip('/')}/capstan/{purpose}/{uuid.uuid4().hex}"

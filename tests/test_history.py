@@ -5,7 +5,6 @@ The captures below are made up for the tests; each row exercises one rule.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 import pytest
@@ -17,6 +16,7 @@ from capstan.operators.merge import insert_new
 from capstan.operators.staging import typed_captures
 from capstan.plans.history import HistoryReplay
 from capstan.schemas import RAW_SCHEMA
+from capstan.sources.tables import workspace
 
 R1, R2, R3 = datetime(2026, 1, 1), datetime(2026, 1, 2), datetime(2026, 1, 3)
 DESC = "Same description"
@@ -111,9 +111,9 @@ def test_snapshot_closes_changed_and_opens_new_keys(spark, edge):
     assert history.integrity_issues(stepped).count() == 0
 
 
-def test_replay_equals_one_pass_and_resumes_after_a_stop(spark, edge, tmp_path):
+def test_replay_equals_one_pass_and_resumes_after_a_stop(spark, edge):
     one_pass = rows(history.scd2_history(typed_captures(edge)), "*")
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/replay-{uuid.uuid4().hex}"
+    root = workspace(spark, "tests-replay")
     first = HistoryReplay(spark, root)
     first.run(edge, stop_after=1)
     assert first.last_step() == 1

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import functions as F
 
 from capstan.plans.ingest import RawLog, load_pages, merge_staging
 from capstan.schemas import RAW_SCHEMA
-from capstan.sources.tables import TableStore, read_input
+from capstan.sources.tables import TableStore, read_input, workspace
 
 
 def _store(spark, name):
-    return TableStore(spark, f"{spark.conf.get('spark.checkpoint.dir')}/tests/{name}-{uuid.uuid4().hex}")
+    return TableStore(spark, workspace(spark, f"tests-{name}"))
 
 
 def test_rerunning_the_load_inserts_only_null_ids(spark, sf001):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 
 import pytest
 from conftest import duck, same_bag
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from capstan.plans import ingest_sql as isql
 from capstan.plans import models_sql as msql
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_SCHEMA
-from capstan.sources.tables import TableStore, read_input
+from capstan.sources.tables import TableStore, read_input, workspace
 from capstan.streaming import captures as streams
 from capstan.streaming.ingest import IncrementalIngest
 
@@ -19,7 +18,7 @@ from capstan.streaming.ingest import IncrementalIngest
 @pytest.fixture
 def landing(spark, sf001):
     """The sf0.01 capture log as five files; the last holds rows of the earliest runs (late rows)."""
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/stream-{uuid.uuid4().hex}"
+    root = workspace(spark, "tests-stream")
     raw = read_input(spark, sf001, "raw_postings")
     runs = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
     cut = runs[len(runs) // 4]
@@ -63,7 +62,7 @@ def test_history_and_run_counts_streams_match_batch(spark, sf001, landing):
 
 
 def test_incremental_ingest_over_several_deliveries(spark, sf001):
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/ingest-{uuid.uuid4().hex}"
+    root = workspace(spark, "tests-ingest")
     pages = read_input(spark, sf001, "landed_pages")
     runs = sorted(r[0] for r in pages.select("loaded_at").distinct().collect())
     for i, run in enumerate(runs):
@@ -77,7 +76,7 @@ def test_incremental_ingest_over_several_deliveries(spark, sf001):
 
 
 def test_load_audit_stream_counts_a_page_landed_twice_once(spark, sf001):
-    root = f"{spark.conf.get('spark.checkpoint.dir')}/tests/audit-{uuid.uuid4().hex}"
+    root = workspace(spark, "tests-audit")
     pages = read_input(spark, sf001, "landed_pages")
     pages.write.parquet(f"{root}/pages/a")
     pages.limit(3).write.parquet(f"{root}/pages/b")
