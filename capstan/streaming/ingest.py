@@ -3,8 +3,9 @@
 Every micro-batch (all files landed since the last one when triggered with availableNow)
 is handled by one idempotent foreachBatch step:
 
-1. the batch's page rows are kept in a page buffer under the batch id, so a run whose
-   pages land over several batches can be walked again with all of its pages;
+1. the batch's page rows are kept in a page buffer partitioned by run date and batch id,
+   so a run whose pages land over several batches can be walked again with all of its
+   pages, reading only the dates of the batch's runs;
 2. the runs of the batch are walked over all their buffered pages, and only postings on
    pages new in this batch are taken, so a page delivered twice adds nothing;
 3. the insert-only merge compares them with the ids the raw log held before this batch
@@ -32,6 +33,7 @@ from capstan.sources.pages import PAGE_KEY, decode_pages, flatten_postings, page
 
 _EPOCH = T.StructField("epoch", T.LongType())
 _ID_SCHEMA = T.StructType([T.StructField("posting_id", T.StringType())])
+_BUFFER_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("run_date", T.DateType()), _EPOCH])
 _COMMITTED_SCHEMA = T.StructType([_EPOCH, T.StructField("wrote_rows", T.BooleanType())])
 
 
@@ -100,12 +102,23 @@ class IncrementalIngest:
         return self._read("audit", T.StructType(_AUDIT_FIELDS + [_EPOCH]))
 
     def step(self, batch: DataFrame, epoch: int, after_write: Callable[[int], None] | None = None) -> None:
-        batch.select(*LANDED_PAGES_SCHEMA.names).write.mode("overwrite").parquet(f"{self.root}/buffer/epoch={epoch}")
-        buffer = self._read("buffer", T.StructType(LANDED_PAGES_SCHEMA.fields + [_EPOCH]))
+        # The buffer is partitioned by run date and batch: a batch replaces only its own
+        # partitions, and reading back the pages of its runs prunes every other date.
+        (
+            batch.select(*LANDED_PAGES_SCHEMA.names)
+            .withColumn("run_date", F.to_date("loaded_at"))
+            .withColumn("epoch", F.lit(epoch).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date", "epoch")
+            .parquet(f"{self.root}/buffer")
+        )
         runs = [r[0] for r in batch.select("loaded_at").distinct().collect()]
         if not runs:
             return
-        pages = buffer.where((F.col("epoch") <= epoch) & F.col("loaded_at").isin(runs)).drop("epoch")
+        dates = sorted({r.date() for r in runs})
+        buffer = self._read("buffer", _BUFFER_SCHEMA).where(F.col("run_date").isin(dates))
+        pages = buffer.where((F.col("epoch") <= epoch) & F.col("loaded_at").isin(runs)).select(*LANDED_PAGES_SCHEMA.names)
         earlier = buffer.where(F.col("epoch") < epoch).select(*PAGE_KEY)
         fresh_pages = batch.select(*PAGE_KEY).distinct().join(earlier, PAGE_KEY, "left_anti")
 
