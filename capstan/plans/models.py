@@ -6,12 +6,12 @@ posting_history -> current -> enriched (the fact rows) -> category mart, metrics
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.operators import captures, history, marts, metrics, quality
+from capstan.operators import captures, history, learn, marts, metrics, quality
 from capstan.operators.approx import approx_distinct_per_group, approx_quantiles_per_group
 from capstan.operators.dedup import duplicate_captures, first_captures, latest_capture_per_posting
 from capstan.operators.staging import typed_captures, unparsed_created
@@ -283,25 +283,17 @@ def approx_midpoint_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles_per_group(fact, "category", "_mid", {"p50": 0.5, "p90": 0.9}, "postings")
 
 
-def spine(spark: SparkSession, data_dir: str, start: date = metrics.SPINE_START) -> DataFrame:
-    return metrics.time_spine(spark, start)
-
-
 # Learned fill-ins -------------------------------------------------------------------------
 
 
 def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated salary midpoint of every posting without a complete published range."""
-    from capstan.operators.learn import estimate_salaries
-
-    return estimate_salaries(latest(spark, data_dir))
+    return learn.estimate_salaries(latest(spark, data_dir))
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of every posting that arrives without one."""
-    from capstan.operators.learn import classify_categories
-
-    return classify_categories(latest(spark, data_dir))
+    return learn.classify_categories(latest(spark, data_dir))
 
 
 # Further reports --------------------------------------------------------------------------
