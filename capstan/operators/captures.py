@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = "posting_id"
+MICROS_PER_DAY = 86_400_000_000
 
 
 CAPTURES_PER_RUN_SCHEMA = T.StructType(
@@ -128,3 +129,32 @@ def untracked_changes(typed: DataFrame) -> DataFrame:
         ),
     )
     return stacked.select(KEY, "r.column_name", "r.values_seen").where(F.col("values_seen") > 1)
+
+
+def last_seen_per_run(raw: DataFrame) -> DataFrame:
+    """Per run: postings whose last capture was in it; in the newest run these are still live."""
+    lifecycle = raw.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max("loaded_at").alias("loaded_at"))
+    return lifecycle.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("postings_last_seen"))
+
+
+def listing_duration_by_category(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per category of each posting's latest capture (NULL its own group): how long postings stay listed.
+
+    Days listed is the time from a posting's first to its last capture, in days (fractional).
+    Both inputs are folded to one row per posting before they meet.
+    """
+    span = (
+        raw.where(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.timestamp_diff("MICROSECOND", F.min("loaded_at"), F.max("loaded_at")).alias("_micros"),
+            F.count_distinct("loaded_at").alias("_runs"),
+        )
+    )
+    per_posting = latest.where(F.col(KEY).isNotNull()).select(KEY, "category").join(span, KEY)
+    return per_posting.groupBy("category").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.avg(F.col("_micros") / MICROS_PER_DAY).alias("avg_days_listed"),
+        F.max(F.col("_micros") / MICROS_PER_DAY).alias("max_days_listed"),
+        F.avg("_runs").alias("avg_runs_seen"),
+    )

@@ -80,6 +80,8 @@ JOBS: dict[str, Job] = {
     "approx_midpoint_quantiles": models.approx_midpoint_quantiles,
     "company_share_by_run": models.company_share_by_run,
     "salary_by_location": models.salary_by_location,
+    "last_seen_per_run": models.last_seen_per_run,
+    "listing_duration_by_category": models.listing_duration_by_category,
     # streams and learned fill-ins
     "stream_latest_postings": streams.stream_latest_postings,
     "stream_captures_per_run": streams.stream_captures_per_run,

@@ -309,3 +309,11 @@ def untracked_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.salary_by_location(enriched(spark, data_dir))
+
+
+def last_seen_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captures.last_seen_per_run(raw(spark, data_dir))
+
+
+def listing_duration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captures.listing_duration_by_category(raw(spark, data_dir), latest(spark, data_dir))

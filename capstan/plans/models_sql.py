@@ -334,3 +334,18 @@ SALARY_BY_LOCATION = (
        min((salary_min + salary_max) / 2) AS min_midpoint, max((salary_min + salary_max) / 2) AS max_midpoint
 FROM enriched GROUP BY location"""
 )
+
+LAST_SEEN_PER_RUN = """SELECT loaded_at, count(*)::BIGINT AS postings_last_seen FROM (
+  SELECT posting_id, max(loaded_at) AS loaded_at FROM raw_postings WHERE posting_id IS NOT NULL GROUP BY 1)
+GROUP BY loaded_at"""
+
+LISTING_DURATION_BY_CATEGORY = f"""WITH {TYPED_CTE},
+{LATEST_CTE},
+span AS (
+  SELECT posting_id, epoch_us(max(loaded_at) - min(loaded_at)) AS micros,
+         count(DISTINCT loaded_at) AS runs
+  FROM raw_postings WHERE posting_id IS NOT NULL GROUP BY posting_id)
+SELECT l.category, count(*)::BIGINT AS postings, avg(micros / 86400000000) AS avg_days_listed,
+       max(micros / 86400000000) AS max_days_listed, avg(runs) AS avg_runs_seen
+FROM latest l JOIN span s USING (posting_id)
+GROUP BY l.category"""

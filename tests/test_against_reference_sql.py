@@ -72,6 +72,8 @@ CASES = {
     "company_share_by_run": (models.company_share_by_run, msql.COMPANY_SHARE_BY_RUN),
     "untracked_changes": (models.untracked_changes, msql.UNTRACKED_CHANGES),
     "salary_by_location": (models.salary_by_location, msql.SALARY_BY_LOCATION),
+    "last_seen_per_run": (models.last_seen_per_run, msql.LAST_SEEN_PER_RUN),
+    "listing_duration_by_category": (models.listing_duration_by_category, msql.LISTING_DURATION_BY_CATEGORY),
     "stream_latest_postings": (streams.stream_latest_postings, msql.LATEST_CAPTURE_PER_POSTING),
     "stream_captures_per_run": (streams.stream_captures_per_run, msql.CAPTURES_PER_RUN),
     "stream_scd2_history": (streams.stream_scd2_history, msql.SCD2_HISTORY_FROM_CAPTURES),
