@@ -51,3 +51,14 @@ def test_ensure_leaves_existing_rows_alone(spark, sf001):
     store.append("raw", read_input(spark, sf001, "staged_postings"))
     store.ensure("raw", RAW_SCHEMA)
     assert store.read("raw", RAW_SCHEMA).count() == read_input(spark, sf001, "staged_postings").count()
+
+
+def test_failing_rows_of_not_null_checks_match_their_counts(spark, odd):
+    from capstan.operators import quality
+    from capstan.plans.models import not_null_checks
+
+    checks = not_null_checks(spark, odd)
+    counts = {(r.relation, r.column_name): r.failing_rows for r in quality.check_not_null(checks).collect()}
+    rows = quality.failing_rows(checks).groupBy("relation", "column_name").count().collect()
+    written = {(r.relation, r.column_name): r["count"] for r in rows}
+    assert written == {k: v for k, v in counts.items() if v > 0}
