@@ -66,6 +66,9 @@ def scd2_history_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STEP_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
 _RUN_SOURCE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[:11])
+_RUN_LIST_SCHEMA = T.StructType(
+    [T.StructField("seq", T.IntegerType()), T.StructField("loaded_at", T.TimestampNTZType())]
+)
 _PROGRESS_SCHEMA = T.StructType(
     [T.StructField("seq", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())]
 )
@@ -75,6 +78,7 @@ class HistoryReplay:
     """Replays one snapshot per run into a history kept as closed versions plus the open set.
 
     Layout below `root`:
+      run_list/          the runs to replay, numbered in run order when the replay started
       runs/seq=N/        the snapshot source of run N (latest capture per posting in that run)
       steps/seq=N/       versions closed by step N and the open set after it (NULL valid_to)
       _progress/         one row per completed step; a step counts only once recorded here
@@ -99,18 +103,22 @@ class HistoryReplay:
         return -1 if done is None else int(done)
 
     def stage_runs(self, captures: DataFrame) -> list[tuple[int, datetime]]:
-        """Write each run's snapshot source once, numbered in run order; step 0 records it."""
+        """Write each run's snapshot source once, numbered in run order; step 0 records it.
+
+        A resumed replay keeps the run list it staged first, so its numbering never shifts.
+        """
+        if self.last_step() >= 0:
+            staged_runs = self.spark.read.schema(_RUN_LIST_SCHEMA).parquet(f"{self.root}/run_list")
+            return sorted((r.seq, r.loaded_at) for r in staged_runs.collect())
         runs = sorted(r[0] for r in captures.select("loaded_at").distinct().collect())
-        if self.last_step() < 0:
-            numbered = self.spark.createDataFrame(list(enumerate(runs, start=1)), "seq int, loaded_at timestamp_ntz")
-            typed = typed_captures(captures).where(F.col(KEY).isNotNull())
-            per_run = history.dedup_per_key_and_run(typed)
-            # The run list is one row per capture run, a calendar-sized table.
-            staged = per_run.join(F.broadcast(numbered), "loaded_at")
-            staged.select(*MODEL_COLUMNS, "seq").write.mode("overwrite").partitionBy("seq").parquet(
-                f"{self.root}/runs"
-            )
-            self._record(0, None)
+        numbered = self.spark.createDataFrame(list(enumerate(runs, start=1)), _RUN_LIST_SCHEMA)
+        numbered.write.mode("overwrite").parquet(f"{self.root}/run_list")
+        typed = typed_captures(captures).where(F.col(KEY).isNotNull())
+        per_run = history.dedup_per_key_and_run(typed)
+        # The run list is one row per capture run, a calendar-sized table.
+        staged = per_run.join(F.broadcast(numbered), "loaded_at")
+        staged.select(*MODEL_COLUMNS, "seq").write.mode("overwrite").partitionBy("seq").parquet(f"{self.root}/runs")
+        self._record(0, None)
         return list(enumerate(runs, start=1))
 
     def _record(self, seq: int, run_at: datetime | None) -> None:
