@@ -107,3 +107,20 @@ def test_insert_only_load_equals_run_by_run_merge(spark):
         return sorted(repr(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)) for r in rs)
 
     assert canon(tuple(r) for r in got.collect()) == canon(want)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from capstan.operators.dedup import latest_capture_per_posting
+
+    rows = random_log(23)
+    base = spark.createDataFrame(rows, RAW_SCHEMA)
+    shuffled = base.repartition(13, F.rand(5)).sortWithinPartitions(F.rand(9))
+
+    def canon(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    typed, typed_shuffled = typed_captures(base), typed_captures(shuffled)
+    assert canon(latest_capture_per_posting(typed)) == canon(latest_capture_per_posting(typed_shuffled))
+    assert canon(scd2_history(typed)) == canon(scd2_history(typed_shuffled))
