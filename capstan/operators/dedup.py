@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstan.operators.merge import spread_null_key
 from capstan.schemas import MODEL_COLUMNS, RAW_COLUMNS
 
 KEY = "posting_id"
@@ -47,10 +48,9 @@ def duplicate_captures(raw: DataFrame) -> DataFrame:
 def first_captures(raw: DataFrame) -> DataFrame:
     """What the insert-only load would have kept: each id's first run with all its copies.
 
-    Rows with a NULL id are always kept, as the insert-only merge never matches them; they
-    bypass the window so that they never pile up in one partition.
+    Rows with a NULL id are always kept, as the insert-only merge never matches them; their
+    window partitions are spread by row content so that they never pile up in one task.
     """
-    known = raw.where(F.col(KEY).isNotNull())
-    first_run = F.min("loaded_at").over(Window.partitionBy(KEY))
-    firsts = known.withColumn("_first", first_run).where(F.col("loaded_at") == F.col("_first"))
-    return firsts.select(*RAW_COLUMNS).unionByName(raw.where(F.col(KEY).isNull()).select(*RAW_COLUMNS))
+    first_run = F.min("loaded_at").over(Window.partitionBy(spread_null_key(raw, KEY)))
+    kept = F.col(KEY).isNull() | (F.col("loaded_at") == F.col("_first"))
+    return raw.withColumn("_first", first_run).where(kept).select(*RAW_COLUMNS)

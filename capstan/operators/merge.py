@@ -8,30 +8,34 @@ is what merging the runs one after another in run order gives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "posting_id"
 
 
+def spread_null_key(df: DataFrame, key: str) -> Column:
+    """A window partition key equal to `key`, except that NULL keys are spread by row content.
+
+    Rows with a NULL key never match anything, so they need no common partition; hashing
+    the whole row keeps copies of one row together and spreads the rest over all tasks.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string")))
+
+
 def insert_new(batch: DataFrame, target: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
     """The rows of `batch` an insert-only merge on `key` adds to `target`, run by run.
 
     The anti-join needs only the target's distinct keys. They are folded map-side before the
     shuffle (a posting captured on every run sends one key per task), and the join reuses
     that partitioning, so only the batch is shuffled besides; Spark broadcasts the keys
-    instead when their measured size allows. NULL keys skip the run window.
+    instead when their measured size allows. The earliest-run window runs over the joined
+    rows in one pass, with NULL keys spread so that they never share one partition.
     """
     fresh = batch.join(known_keys(target, key), key, "left_anti").select(*batch.columns)
-    nulls = fresh.where(F.col(key).isNull())
-    first_run = F.min(ts).over(Window.partitionBy(key))
-    firsts = (
-        fresh.where(F.col(key).isNotNull())
-        .withColumn("_first_run", first_run)
-        .where(F.col(ts) == F.col("_first_run"))
-        .drop("_first_run")
-    )
-    return firsts.unionByName(nulls)
+    first_run = F.min(ts).over(Window.partitionBy(spread_null_key(fresh, key)))
+    kept = F.col(key).isNull() | (F.col(ts) == F.col("_first_run"))
+    return fresh.withColumn("_first_run", first_run).where(kept).drop("_first_run")
 
 
 def insert_new_single_batch(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
