@@ -2,7 +2,8 @@
 
     python -m capstan jobs
     python -m capstan run nightly_transform_run /data/postings --out /data/out/fact
-    python -m capstan metrics /data/postings --metrics avg_salary --group-by category,metric_time__month
+    python -m capstan metrics /data/postings --metrics avg_salary --group-by category,metric_time__month \\
+        --order=-avg_salary
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     metrics.add_argument("data_dir")
     metrics.add_argument("--metrics", default="active_postings,avg_salary")
     metrics.add_argument("--group-by", default="")
+    metrics.add_argument("--order", default="", help="columns to sort by, '-' prefix for descending")
     for p in (run, metrics):
         p.add_argument("--out", help="write the result as Parquet to this new folder")
         p.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -54,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
 
         names = [m for m in args.metrics.split(",") if m]
         group_by = [g for g in args.group_by.split(",") if g]
-        _emit(query_metrics(enriched(spark, args.data_dir), names, group_by), args.out, args.show)
+        order = [o for o in args.order.split(",") if o]
+        result = query_metrics(enriched(spark, args.data_dir), names, group_by, order_by=order)
+        _emit(result, args.out, args.show)
     return 0
 
 

@@ -36,11 +36,13 @@ def query_metrics(
     group_by: Sequence[str] = (),
     grain: str | None = None,
     time_dimension: str = TIME_DIMENSION,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate the requested metrics per requested entity and, optionally, time grain.
 
     A group-by name `metric_time__<grain>` asks for the time grain, as the metrics command
-    line writes it, e.g. group_by=["category", "metric_time__month"].
+    line writes it, e.g. group_by=["category", "metric_time__month"]. `order_by` names
+    output columns to sort by, a leading `-` for descending; NULLs sort last.
     """
     for g in group_by:
         if g.startswith("metric_time__"):
@@ -60,7 +62,15 @@ def query_metrics(
     if grain is not None:
         keys.append(time_grain(time_dimension, grain).alias(time_column(grain)))
     aggs = [known[m].alias(m) for m in metrics]
-    return fact.groupBy(*keys).agg(*aggs) if keys else fact.agg(*aggs)
+    result = fact.groupBy(*keys).agg(*aggs) if keys else fact.agg(*aggs)
+    if order_by:
+        missing = [o for o in order_by if o.lstrip("-") not in result.columns]
+        if missing:
+            raise ValueError(f"cannot order by {missing}; columns: {result.columns}")
+        result = result.orderBy(
+            *[F.col(o[1:]).desc_nulls_last() if o.startswith("-") else F.col(o).asc_nulls_last() for o in order_by]
+        )
+    return result
 
 
 SPINE_START = date(2020, 1, 1)

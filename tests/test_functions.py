@@ -99,3 +99,14 @@ def test_metric_requests_take_the_grain_from_the_group_by(spark):
     assert got.columns == ["category", "metric_time__month", "active_postings"]
     assert got.count() == 2
 
+
+
+def test_metric_requests_can_be_ordered(spark):
+    from capstan.operators.metrics import query_metrics
+
+    fact = spark.createDataFrame(
+        [("1", "IT", 10.0, 20.0, None), ("2", "Ops", 20.0, 30.0, None), ("3", "Ops", 40.0, 60.0, None)],
+        "posting_id string, category string, salary_min double, salary_max double, created timestamp_ntz",
+    )
+    got = query_metrics(fact, ["active_postings", "avg_salary"], ["category"], order_by=["-avg_salary"]).collect()
+    assert [r.category for r in got] == ["Ops", "IT"]
