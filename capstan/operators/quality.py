@@ -59,6 +59,20 @@ def failing_rows(checks: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
+def counts_from_failures(failures: DataFrame, checks: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """The not-null report from written failing rows: every check listed, 0 where none failed.
+
+    The checks are a short list given by the caller; the failing rows are usually few, so
+    the report costs one small aggregation instead of another pass over the relations.
+    """
+    listed = [(rel, c) for rel, (_, cols) in checks.items() for c in cols]
+    expected = failures.sparkSession.createDataFrame(listed, "relation string, column_name string")
+    found = failures.groupBy("relation", "column_name").agg(F.count(F.lit(1)).alias("_n"))
+    report = expected.join(found, ["relation", "column_name"], "left")
+    failing = F.coalesce(F.col("_n"), F.lit(0))
+    return report.select("relation", "column_name", failing.alias("failing_rows"), (failing == 0).alias("passed"))
+
+
 def check_unique(df: DataFrame, key: str) -> DataFrame:
     """Every non-null key value present on more than one row, with its row count."""
     return (

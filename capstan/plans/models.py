@@ -254,8 +254,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven not-null tests; the failing rows of every check are written for inspection."""
     checks = not_null_checks(spark, data_dir)
     store = TableStore(spark, workspace(spark, "data_tests"))
-    store.publish("not_null_failures", quality.failing_rows(checks))
-    return quality.check_not_null(checks)
+    failures = store.publish_and_read("not_null_failures", quality.failing_rows(checks))
+    return quality.counts_from_failures(failures, checks)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
