@@ -6,4 +6,4 @@ table, dimensions, category mart, metrics and data-quality reports on top of it.
 Every job is a plain DataFrame transformation, so Catalyst plans it end to end.
 """
 
-__all__ = ["schemas"]
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]
