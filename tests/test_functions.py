@@ -110,3 +110,13 @@ def test_metric_requests_can_be_ordered(spark):
     )
     got = query_metrics(fact, ["active_postings", "avg_salary"], ["category"], order_by=["-avg_salary"]).collect()
     assert [r.category for r in got] == ["Ops", "IT"]
+
+
+def test_column_case_and_count_ordering(spark):
+    from capstan.operators.marts import order_by_count
+    from capstan.operators.staging import normalize_columns
+
+    mart = spark.createDataFrame([("b", 2), (None, 5), ("a", 2)], "category string, posting_count bigint")
+    assert [r.category for r in order_by_count(mart, "category").collect()] == [None, "a", "b"]
+    assert normalize_columns(mart).columns == ["CATEGORY", "POSTING_COUNT"]
+    assert normalize_columns(normalize_columns(mart), "lower").columns == mart.columns

@@ -148,3 +148,12 @@ def test_walk_keeps_numbers_one_to_k(spark):
     walked = page_walk(decode_pages(pages)).collect()
     kept = sorted(r.page for r in walked if r.kept)
     assert kept == list(range(1, len(kept) + 1)) == [1, 2, 3]
+
+
+def test_stamping_and_term_union_keep_every_copy(spark):
+    from capstan.sources.pages import stamp_batch, union_terms
+
+    a = spark.createDataFrame([("1",), ("2",)], "posting_id string")
+    b = spark.createDataFrame([("1",)], "posting_id string")
+    both = stamp_batch(union_terms(a, b), RUN)
+    assert sorted((r.posting_id, r.loaded_at) for r in both.collect()) == [("1", RUN), ("1", RUN), ("2", RUN)]
