@@ -9,6 +9,8 @@ published by one log append. The store assumes a single writer.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -36,9 +38,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run under the shared folder named by spark.checkpoint.dir.
 
-    Executors and the driver must all reach it, so it is never a machine-local temp folder.
+    Executors and the driver must all reach it, so on a cluster the setting is required. In
+    local mode everything runs on one machine, where a folder of the session's own will do.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="capstan-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return f"{base.rstrip('/')}/capstan/{purpose}/{uuid.uuid4().hex}"
