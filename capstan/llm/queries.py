@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.llm import bpe, language, mixing, quality, simhash
+from capstan.llm import archives, bpe, language, main_text, mixing, near_vectors, quality, simhash, top_k, url_filter, vectors
 from capstan.llm.tables import read_table, stored
+from capstan.sources.tables import workspace
 
 #: Documents of at least this quality are kept.
 QUALITY_CUT = 0.3
@@ -73,3 +74,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stored(documents.select("doc_id", "source", mixing.n_words("text").alias("size")), "mixing")
     shares = mixing.with_shares(sized, mixing.budgets(sized))
     return shares.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+#: Verdict, host and path of the rules that decide URLs before the language models do.
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    judged = url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    found = main_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every page into an ARC archive, convert it to WARC, and list what the result holds."""
+    folder = workspace(spark, "archives")
+    archives.write_arc(read_table(spark, data_dir, "pages"), f"{folder}/arc")
+    archives.write_warc(archives.read_arc(spark, f"{folder}/arc"), f"{folder}/warc", least=0)
+    entries = stored(archives.read_warc(spark, f"{folder}/warc", payloads=False).drop("payload"), "archives")
+    originals = entries.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to")).distinct()
+    revisits = entries.where("record_type = 'revisit'").join(originals, "refers_to_id", "left")
+    whole = entries.where("record_type <> 'revisit'").withColumn("refers_to", F.lit(None).cast("long"))
+    return whole.unionByName(revisits).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.95 or more; the first of each group is kept."""
+    found = near_vectors.near_duplicates(read_table(spark, data_dir, "embeddings"), least=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by whole-number weights."""
+    weights = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = read_table(spark, data_dir, "embeddings").where(vectors.is_finite("embedding"))
+    rows = finite.select("vec_id", weights.alias("embedding"))
+    return top_k.top_k(rows, rows.where("vec_id % 50 = 0"), k=5)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -58,6 +58,33 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFr
         yield pd.concat(waiting)
 
 
+def search_shards(
+    members: DataFrame, queries: DataFrame, index: Callable[[pd.DataFrame], Callable[[pd.DataFrame], pd.DataFrame]], schema: str
+) -> DataFrame:
+    """Ask every query of its shard's members.
+
+    Both tables have the same columns, among them `shard`. Where a shard lands, its members
+    come first and are handed to `index` together, so a shard must be of bounded size; its
+    queries then stream through what `index` returned, in frames of any number.
+    """
+    both = members.withColumn("_asks", F.lit(False)).unionByName(queries.withColumn("_asks", F.lit(True)))
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, waiting, ask = None, [], None
+        for frame in frames:
+            for (at, asks), rows in frame.groupby(["shard", "_asks"], sort=True):
+                if at != shard:
+                    shard, waiting, ask = at, [], None
+                if not asks:
+                    waiting.append(rows)
+                elif waiting or ask:
+                    if ask is None:
+                        ask, waiting = index(pd.concat(waiting, ignore_index=True)), []
+                    yield ask(rows)
+
+    return both.repartition("shard").sortWithinPartitions("shard", "_asks").mapInPandas(search, schema)
+
+
 def text_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Texts in groups of about `GROUP_CHARS` characters, NULL as empty; this bounds a task's memory."""
     group, chars = [], 0
