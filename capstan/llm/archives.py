@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capstan.llm.tables import stored
+
 #: A file ends after this many bytes, and so does a batch of records that is read.
 FILE_BYTES = 16_000_000
 BATCH_BYTES = 8_000_000
@@ -178,12 +180,13 @@ def write_warc(records: DataFrame, path: str, least: int = 0) -> None:
     """Write ARC records as WARC.
 
     Of records with equal payloads of `least` bytes or more, the one with the smallest key is
-    written whole and the others revisit it. Only payloads that occur more than once take part
-    in that lookup, so payloads are shuffled only when the repeated ones are many. Records
-    without a key are always written whole.
+    written whole and the others revisit it. The payloads that occur more than once are listed
+    first; while that list is small, Spark sees its size and sends it to the records, which
+    then stay where they are. Records without a key are always written whole.
     """
     narrow = records.where((F.octet_length("payload") >= least) & F.col("key").isNotNull())
-    firsts = narrow.groupBy("payload_digest").agg(F.min(F.struct("key", "url", "date")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = narrow.groupBy("payload_digest").agg(F.min(F.struct("key", "url", "date")).alias("first"), F.count("*").alias("n"))
+    firsts = stored(firsts.where("n > 1").drop("n"), "repeated-payloads")
     small = F.when((F.octet_length("payload") >= least) & F.col("key").isNotNull(), F.col("first"))
     marked = records.join(firsts, "payload_digest", "left").withColumn("first", small)
 
