@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capstan.llm.tables import stored
+
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_EPOCHS = 3
 
@@ -58,11 +60,12 @@ def budgets(sized: DataFrame, key: str = "doc_id", source: str = "source", size:
     """One row per source: its size and target, full epochs, and where the last epoch ends.
 
     The last epoch takes all documents before `_cut`, and `_part` of the `_block` words that
-    stand at that place.
+    stand at that place. The small tables are written as they are made: Spark then knows their
+    size and sends them to the documents, so a source with a third of all rows stays spread.
     """
     rows = sized.select(F.col(source).alias("source"), _place(key).alias("_place"), F.col(size).alias("_size"))
     rows = rows.withColumn("_range", F.shiftrightunsigned("_place", 63 - RANGE_BITS))
-    ranges = rows.groupBy("source", "_range").agg(F.sum("_size").alias("_in_range"))
+    ranges = stored(rows.groupBy("source", "_range").agg(F.sum("_size").alias("_in_range")), "mixing-ranges")
     plan = targets(ranges.groupBy("source").agg(F.sum("_in_range").alias("source_size")), **how)
     budget = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
@@ -73,13 +76,14 @@ def budgets(sized: DataFrame, key: str = "doc_id", source: str = "source", size:
     rest = plan.select(F.col("source").alias("_of"), "_rest")
     last = ends.join(rest, _same_source()).where("_rest >= _before and _rest < _before + _in_range")
     last = last.select(F.col("source").alias("_of"), F.col("_range").alias("_at"), (F.col("_rest") - F.col("_before")).alias("_left"))
+    last = stored(last, "mixing-ends")
 
     near = rows.join(last, _same_source() & (F.col("_range") == F.col("_at")))
     blocks = near.groupBy("source", "_place", "_left").agg(F.sum("_size").alias("_block"))
     start = F.sum("_block").over(Window.partitionBy("source").orderBy("_place")) - F.col("_block")
     cut = blocks.withColumn("_part", F.col("_left") - start).where("_part >= 0 and _part < _block")
     cut = cut.select(F.col("source").alias("_of"), F.col("_place").alias("_cut"), "_part", "_block")
-    return plan.join(cut, _same_source(), "left").drop("_of", "_rest")
+    return stored(plan.join(cut, _same_source(), "left").drop("_of", "_rest"), "mixing-plan")
 
 
 def _same_source(source: str = "source") -> Column:
