@@ -110,7 +110,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     driver sees one row per language and word of a bounded sample. Rows with a NULL language
     are left out.
     """
-    sample = bounded_sample(labelled.select(key, lang, text), lang, key, per_language)
+    chosen = bounded_sample(labelled, lang, key, per_language)
+    sample = labelled.select(key, lang, text).join(F.broadcast(chosen), [key, lang])
     word = F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"\p{L}+"), F.lit(0)))
     counted = sample.select(F.col(lang).alias("lang"), word.alias("word")).groupBy("lang", "word").count()
     rows = counted.where(F.col("count") >= KNOWN_FROM).toPandas().sort_values(["lang", "word"])

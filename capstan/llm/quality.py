@@ -88,18 +88,18 @@ def _as_features(share: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(share)), share])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_class: int = TRAINING_DOCUMENTS) -> QualityModel:
+def train(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_class: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Fit the line model on about `per_class` documents of each label (0 bad, 1 good).
 
     The sample is drawn by a hash of `key`, so a rerun learns the same. Rows without a label
-    are left out. Without any labelled row every document scores 0.5.
+    or key are left out. Without any labelled document every text scores 0.5.
     """
-    sample = bounded_sample(labelled.select(key, label, text).where(F.col(label).isin(0, 1)), label, key, per_class)
-    rows = sample.select(key, label, text).toPandas().sort_values([key, label], kind="stable")
+    sample = bounded_sample(labels.where(F.col(label).isin(0, 1)), label, key, per_class).withColumnRenamed(label, "_label")
+    rows = documents.select(key, text).join(F.broadcast(sample), key).toPandas().sort_values([key, "_label"], kind="stable")
     if not len(rows):
         width = line_features([""])[0].shape[1]
         return QualityModel(LinearChainCRF(np.zeros((width, 2)), np.zeros((2, 2))), LinearChainCRF(np.zeros((2, 2)), np.zeros((2, 2))))
-    texts, labels = [t or "" for t in rows[text]], rows[label].to_numpy(int)
+    texts, labels = [t or "" for t in rows[text]], rows["_label"].to_numpy(int)
     features, lengths, _ = line_features(texts)
     lines = LinearChainCRF.fit(features, np.repeat(labels, lengths), lengths)
     return QualityModel(lines, LinearChainCRF.fit(_as_features(_good_share(lines, texts)), labels, np.ones(len(texts), int), rounds=400))

@@ -31,10 +31,8 @@ def _key_hash(key: str, parts: int):
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality model learned from labelled documents outside the held-out fifth."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("_quality"))
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = documents.join(labels, "doc_id").where(_key_hash("doc_id", 5) != 0)
-    return quality.train(labelled, label="_quality")
+    labels = read_table(spark, data_dir, "labels").where(_key_hash("doc_id", 5) != 0)
+    return quality.train(read_table(spark, data_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

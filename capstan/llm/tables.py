@@ -31,15 +31,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, group: str, key: str, per_group: int) -> DataFrame:
-    """About `per_group` rows of each group, chosen by a hash of `key`: the same on every run.
+    """`key`, `group` of about `per_group` rows of each group, the same on every run.
 
-    One pass counts the groups, a second keeps the rows whose hash lies under their group's
-    cut, so nothing is sorted and the result stays the same size however large the input is.
-    Rows whose group is NULL are left out.
+    A row is chosen when a hash of its key lies under its group's cut, so nothing is sorted and
+    the result stays the same size however large the input is. Only the two columns are read;
+    what else a sampled row holds is joined to this small result. Rows whose group or key is
+    NULL are left out. There should be few groups, such as labels or languages.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    narrow = rows.select(key, group).dropna()
+    sizes = narrow.groupBy(group).agg(F.count("*").alias("_size"))
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_003)) / 1_000_003
-    return rows.join(sizes, group).where(place * F.col("_size") < per_group).drop("_size")
+    chosen = narrow.join(F.broadcast(sizes), group).where(place * F.col("_size") < per_group)
+    return chosen.select(key, group).distinct()
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
