@@ -44,7 +44,7 @@ def _grams(word: str, size: int) -> list[str]:
 
 def _log_shares(counts: dict[str, np.ndarray], n_languages: int) -> np.ndarray:
     """Log frequency of each entry in each language, with half a count added to all."""
-    seen = np.array(list(counts.values())).reshape(-1, n_languages)
+    seen = np.array(list(counts.values())).reshape(len(counts), n_languages)
     return np.log((seen + 0.5) / (seen.sum(0) + 0.5 * max(len(seen), 1))).astype(np.float32)
 
 

@@ -130,6 +130,6 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url"
         F.percentile_approx(F.when(F.col("accepted"), F.col("score")), TAIL, 10_000).alias("accepted"),
         F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), 1 - TAIL, 10_000).alias("rejected"),
     ).first()
-    cut = float("-inf") if None in tails else (tails["accepted"] + tails["rejected"]) / 2
+    cut = float("-inf") if None in tuple(tails) else (tails["accepted"] + tails["rejected"]) / 2
     judged = parts.drop("score").join(scored.select(F.col("shape").alias("_shape"), "score"), "_shape", "left").drop("_shape")
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") >= cut, "allow").otherwise("block")))
