@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of created: a calendar date, optionally a clock time with a fraction,
 # optionally a trailing Z or +hh:mm / -hh:mm offset that is dropped without shifting.
-CREATED_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?$"
+CREATED_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def _col(c: str | Column) -> Column:

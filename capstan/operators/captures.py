@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,25 +31,21 @@ def captures_per_run(raw: DataFrame) -> DataFrame:
 
 
 def captures_per_run_from_pairs(pairs: DataFrame) -> DataFrame:
-    """captures_per_run from a table of (loaded_at, posting_id, _n) capture counts."""
-    per_run = pairs.groupBy("loaded_at").agg(
-        F.sum("_n").alias("captures"),
-        F.count(KEY).alias("postings"),
-        F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_n"))), F.lit(0)).alias("null_ids"),
-    )
-    firsts = (
-        pairs.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(F.min("loaded_at").alias("loaded_at"))
+    """captures_per_run from a table of (loaded_at, posting_id, _n) capture counts.
+
+    A posting is new in its first run. NULL ids are spread over the runs, as they have none.
+    """
+    posting = Window.partitionBy(F.coalesce(KEY, F.concat(F.lit("\u0000"), F.col("loaded_at").cast("string"))))
+    first = F.col("loaded_at") == F.col("_first")
+    return (
+        pairs.withColumn("_first", F.min("loaded_at").over(posting))
         .groupBy("loaded_at")
-        .agg(F.count(F.lit(1)).alias("new_postings"))
-    )
-    return per_run.join(firsts, "loaded_at", "left").select(
-        "loaded_at",
-        "captures",
-        "postings",
-        F.coalesce("new_postings", F.lit(0)).alias("new_postings"),
-        "null_ids",
+        .agg(
+            F.sum("_n").alias("captures"),
+            F.count(KEY).alias("postings"),
+            F.count_if(F.col(KEY).isNotNull() & first).alias("new_postings"),
+            F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_n"))), F.lit(0)).alias("null_ids"),
+        )
     )
 
 

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capstan.functions import ntz_literal
+
 KEY = "posting_id"
 NUM_FEATURES = 1 << 18
 
@@ -103,54 +106,35 @@ def salary_holdout_mae(latest: DataFrame, holdout: float = 0.2, seed: int = 7) -
 # Category ---------------------------------------------------------------------------------
 
 CATEGORY_FIELDS = ("title", "company", "description")
+LABEL_KEY = "label_id"
 
 
 def _category_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="error"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
+            NGram(n=2, inputCol="tokens", outputCol="pairs"),
+            HashingTF(inputCol="tokens", outputCol="words", numFeatures=NUM_FEATURES),
+            HashingTF(inputCol="pairs", outputCol="phrases", numFeatures=NUM_FEATURES),
+            VectorAssembler(inputCols=["words", "phrases"], outputCol="features"),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
         ]
     )
 
 
-def category_examples(latest: DataFrame) -> DataFrame:
-    return latest.where(F.col(KEY).isNotNull()).select(KEY, "category", field_tokens(CATEGORY_FIELDS).alias("tokens"))
-
-
-def _predicted_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    labels = model.stages[0].labels
-    scored = PipelineModel(stages=model.stages[1:]).transform(rows)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels)
-    return to_text.transform(scored)
-
-
-def classify_categories(latest: DataFrame) -> DataFrame:
-    """Predicted category for every posting that arrives without one; always a seen label."""
-    examples = category_examples(latest)
-    model = _category_pipeline().fit(examples.where(F.col("category").isNotNull()))
-    unlabelled = examples.where(F.col("category").isNull())
-    return _predicted_labels(model, unlabelled).select(KEY, "predicted_category")
-
-
-@dataclass
-class HoldoutAccuracy:
-    model: float
-    majority_share: float
-    rows: int
-
-
-def category_holdout_accuracy(latest: DataFrame, holdout: float = 0.2, seed: int = 7) -> HoldoutAccuracy:
-    """Accuracy on a random held-out share of labelled postings, against the majority share there."""
-    labelled = category_examples(latest).where(F.col("category").isNotNull())
-    train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    model = _category_pipeline().fit(train)
-    truth = test.select(KEY, F.col("category").alias("truth"), "tokens")
-    scored = _predicted_labels(model, truth)
-    row = scored.agg(
-        F.avg((F.col("predicted_category") == F.col("truth")).cast("double")).alias("acc"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    top = truth.groupBy("truth").count().agg(F.max("count")).first()[0]
-    return HoldoutAccuracy(row["acc"], top / row["rows"], row["rows"])
+def classify_categories(labelled: DataFrame, postings: DataFrame, until: datetime) -> DataFrame:
+    """`label_id`, `posting_id`, `predicted_category`: a category learned from labelled postings.
+
+    Labels given before `until` are learned from. Predicted are all labelled postings from then
+    on, to measure on, and every posting with an id that has no category. Words and pairs of
+    words count, as telling phrases are longer than one word.
+    """
+    tokens = field_tokens(CATEGORY_FIELDS).alias("tokens")
+    early = F.col("labelled_at") < ntz_literal(until)
+    model = _category_pipeline().fit(labelled.where(early & F.col("category").isNotNull()).select("category", tokens))
+    held_out = labelled.where(~early).select(LABEL_KEY, F.lit(None).cast("string").alias(KEY), tokens)
+    without = postings.where(F.col(KEY).isNotNull() & F.col("category").isNull())
+    asked = held_out.unionByName(without.select(F.lit(None).cast("long").alias(LABEL_KEY), KEY, tokens))
+    scored = PipelineModel(stages=model.stages[1:]).transform(asked)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
+    return names.transform(scored).select(LABEL_KEY, KEY, "predicted_category")

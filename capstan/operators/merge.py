@@ -15,7 +15,7 @@ KEY = "posting_id"
 
 
 def spread_null_key(df: DataFrame, key: str) -> Column:
-    """A window partition key equal to `key`, except that NULL keys are spread by row content.
+    """A partitioning key equal to `key`, except that NULL keys are spread by row content.
 
     Rows with a NULL key never match anything, so they need no common partition; hashing
     the whole row keeps copies of one row together and spreads the rest over all tasks.
@@ -23,24 +23,30 @@ def spread_null_key(df: DataFrame, key: str) -> Column:
     return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(*df.columns).cast("string")))
 
 
+def _unknown(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The rows of `batch` whose key is NULL or not in `target`, with their spread key `_spread`."""
+    known = known_keys(target, key).select(F.col(key).alias("_spread"))
+    return batch.withColumn("_spread", spread_null_key(batch, key)).join(known, "_spread", "left_anti")
+
+
 def insert_new(batch: DataFrame, target: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
     """The rows of `batch` an insert-only merge on `key` adds to `target`, run by run.
 
     The anti-join needs only the target's distinct keys. They are folded map-side before the
-    shuffle (a posting captured on every run sends one key per task), and the join reuses
-    that partitioning, so only the batch is shuffled besides; Spark broadcasts the keys
-    instead when their measured size allows. The earliest-run window runs over the joined
-    rows in one pass, with NULL keys spread so that they never share one partition.
+    shuffle (a posting captured on every run sends one key per task), and Spark broadcasts
+    them instead when their measured size allows. The join and the earliest-run window use
+    the same key, in which NULLs are spread, so the batch is shuffled once and no task gets
+    all rows without an id.
     """
-    fresh = batch.join(known_keys(target, key), key, "left_anti").select(*batch.columns)
-    first_run = F.min(ts).over(Window.partitionBy(spread_null_key(fresh, key)))
+    fresh = _unknown(batch, target, key)
+    first_run = F.min(ts).over(Window.partitionBy("_spread"))
     kept = F.col(key).isNull() | (F.col(ts) == F.col("_first_run"))
-    return fresh.withColumn("_first_run", first_run).where(kept).drop("_first_run")
+    return fresh.withColumn("_first_run", first_run).where(kept).select(*batch.columns)
 
 
 def insert_new_single_batch(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """Insert-only merge of one staging batch taken as a whole: every row with a new or NULL id."""
-    return batch.join(known_keys(target, key), key, "left_anti").select(*batch.columns)
+    return _unknown(batch, target, key).select(*batch.columns)
 
 
 def known_keys(target: DataFrame, key: str = KEY) -> DataFrame:

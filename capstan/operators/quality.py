@@ -90,16 +90,20 @@ def check_freshness(
     error_after: timedelta,
     column: str = "loaded_at",
 ) -> DataFrame:
-    """Age of the newest load in whole seconds (rounded down) against warn and error thresholds."""
+    """Age of the newest load in whole seconds (rounded down) against warn and error thresholds.
+
+    The exact age decides. A table that was never loaded is an error.
+    """
     newest = df.agg(F.max(column).alias("max_loaded_at"))
     micros = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), ntz_literal(now))
     age = F.floor(micros / 1_000_000).cast("bigint")
+    limit = lambda after: int(after / timedelta(microseconds=1))
     status = (
-        F.when(F.col("age_seconds") > int(error_after.total_seconds()), F.lit("error"))
-        .when(F.col("age_seconds") > int(warn_after.total_seconds()), F.lit("warn"))
+        F.when(micros.isNull() | (micros > limit(error_after)), F.lit("error"))
+        .when(micros > limit(warn_after), F.lit("warn"))
         .otherwise(F.lit("pass"))
     )
-    return newest.withColumn("age_seconds", age).withColumn("status", status)
+    return newest.select("max_loaded_at", age.alias("age_seconds"), status.alias("status"))
 
 
 SALARY_FLOOR = 1000

@@ -165,9 +165,12 @@ class HistoryReplay:
         return self.history(len(runs))
 
 
-def scd2_replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild history by replaying one snapshot per capture run from an empty history."""
-    replay = HistoryReplay(spark, workspace(spark, "replay"))
+def scd2_replay_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild history by replaying one snapshot per capture run from an empty history.
+
+    With `root`, a replay that was stopped goes on there after its last completed run.
+    """
+    replay = HistoryReplay(spark, workspace(spark, "replay", root))
     return replay.run(read_input(spark, data_dir, "raw_postings"))
 
 

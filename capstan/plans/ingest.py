@@ -7,6 +7,7 @@ Staging is a working table of the job, seeded with the folder's staged_postings.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,16 +171,15 @@ def load_pages(landed: DataFrame, raw: RawLog, mode: str = "insert_new") -> Data
     store.ensure("staging", RAW_SCHEMA)
     raw.ensure()
     store.append("load_audit", load_audit(pages.page_walk(pages.decode_pages(landed))))
-    flat = pages.raw_rows(pages.flatten_postings(landed))
-    store.overwrite("_batch", flat)
-    batch = store.read("_batch", RAW_SCHEMA)
-    if batch.isEmpty():
-        return batch
-    store.append("staging", batch)
+    store.append("staging", pages.raw_rows(pages.flatten_postings(landed)))
     staged = store.read("staging", RAW_SCHEMA)
+    if staged.isEmpty():
+        return staged
     rows = insert_new(staged, raw.read()) if mode == "insert_new" else staged
-    store.overwrite("_increment", rows)
-    increment = store.read("_increment", RAW_SCHEMA)
+    # Each increment has a folder of its own: its rows stay readable after later loads.
+    name = f"increments/{uuid.uuid4().hex}"
+    store.overwrite(name, rows)
+    increment = store.read(name, RAW_SCHEMA)
     raw.append(increment)
     store.truncate("staging", RAW_SCHEMA)
     return increment

@@ -21,6 +21,7 @@ from capstan.sources.tables import TableStore, read_input, workspace
 AS_OF = datetime(2026, 5, 1)
 MONTH_STARTS = (datetime(2026, 3, 1), datetime(2026, 4, 1), datetime(2026, 5, 1), datetime(2026, 6, 1))
 FRESHNESS_NOW = datetime(2026, 6, 1, 12, 0, 0)
+LABELS_UNTIL = datetime(2026, 5, 13)
 WARN_AFTER = timedelta(hours=24)
 ERROR_AFTER = timedelta(hours=48)
 
@@ -52,9 +53,9 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.enrich_postings(current(spark, data_dir))
 
 
-def publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Publish `df` as a new version of table `name` in a fresh workspace; return it read back."""
-    return TableStore(spark, workspace(spark, "published")).publish_and_read(name, df)
+def publish(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
+    """Publish `df` as the new version of table `name`, in `root` or a fresh workspace; return it read back."""
+    return TableStore(spark, workspace(spark, "published", root)).publish_and_read(name, df)
 
 
 # Marts ------------------------------------------------------------------------------------
@@ -68,17 +69,24 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, "dim_categories", marts.dim_categories(latest(spark, data_dir)))
 
 
-def agg_postings_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish(spark, "agg_postings_by_category", marts.agg_postings_by_category(enriched(spark, data_dir)))
+def agg_postings_by_category(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return publish(spark, "agg_postings_by_category", marts.agg_postings_by_category(enriched(spark, data_dir)), root)
 
 
-def fct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: enriched current postings, written in place of the previous version."""
-    return publish(spark, "fct_postings", enriched(spark, data_dir))
+def fct_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The fact table: enriched current postings, written in place of the previous version.
+
+    With `root`, the table lasts there: the next run replaces it, and readers find it by name.
+    """
+    return publish(spark, "fct_postings", enriched(spark, data_dir), root)
 
 
-def category_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.category_chart_series(marts.agg_postings_by_category(enriched(spark, data_dir)))
+def category_chart_series(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The chart's series from the category mart last published in `root`, or else from the history."""
+    mart = marts.agg_postings_by_category(enriched(spark, data_dir))
+    store = TableStore(spark, workspace(spark, "published", root)) if root else None
+    published = store and store.read_published("agg_postings_by_category", mart.schema)
+    return marts.category_chart_series(published or mart)
 
 
 def companies_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,8 +300,8 @@ def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted category of every posting that arrives without one."""
-    return learn.classify_categories(latest(spark, data_dir))
+    """Predicted category of postings that arrive without one, and of the newest labelled ones."""
+    return learn.classify_categories(read_input(spark, data_dir, "labelled_postings"), latest(spark, data_dir), LABELS_UNTIL)
 
 
 # Further reports --------------------------------------------------------------------------

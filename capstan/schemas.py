@@ -126,8 +126,19 @@ POSTING_DOCUMENT_SCHEMA = T.StructType(
 # A response page body: the postings and the page count the API reports.
 PAGE_BODY_SCHEMA = T.StructType(
     [
-        T.StructField("results", T.ArrayType(POSTING_DOCUMENT_SCHEMA)),
-        T.StructField("pagecount", T.LongType()),
+        T.StructField("results", T.ArrayType(T.StringType())),
+        T.StructField("pagecount", T.DoubleType()),
+    ]
+)
+
+LABELLED_SCHEMA = T.StructType(
+    [
+        T.StructField("label_id", T.LongType()),
+        T.StructField("labelled_at", T.TimestampNTZType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("company", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("category", T.StringType()),
     ]
 )
 
@@ -137,4 +148,5 @@ TABLE_SCHEMAS = {
     "staged_postings": RAW_SCHEMA,
     "posting_history": STORED_HISTORY_SCHEMA,
     "landed_pages": LANDED_PAGES_SCHEMA,
+    "labelled_postings": LABELLED_SCHEMA,
 }

@@ -3,8 +3,8 @@
 The loader requests pages 1, 2, ... of every search term in a run and stops before a page
 that fails (timeout, HTTP error, invalid JSON), and after a page whose number reaches the
 page count the API reports. The walk here replays that decision for every (run, term) at
-once with aggregates over small per-page facts (a few numbers each); page bodies stay where
-they are read and are joined back by their full page key, which has no hot values.
+once with aggregates over small per-page facts (a few numbers each). Only the bodies of the
+pages it chose are looked at again, found by their full page key, which has no hot values.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.functions import ntz_literal
-from capstan.schemas import PAGE_BODY_SCHEMA, RAW_COLUMNS
+from capstan.schemas import PAGE_BODY_SCHEMA, POSTING_DOCUMENT_SCHEMA, RAW_COLUMNS
 
 PAGE_KEY = ["loaded_at", "term", "page"]
 RUN_TERM = ["loaded_at", "term"]
@@ -30,35 +30,32 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-# A complete JSON document whose first non-blank character opens an object.
-_OBJECT_START = r"^\s*\{"
-
-
-def _valid_object(body: Column) -> Column:
-    return body.isNotNull() & body.rlike(_OBJECT_START) & F.try_parse_json(body).isNotNull()
-
-
-def distinct_pages(landed: DataFrame) -> DataFrame:
-    """One row per (loaded_at, term, page); a page delivered twice lands as identical rows."""
-    return landed.dropDuplicates(PAGE_KEY)
-
-
 def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Mark failed pages and parse the body of every other page; works on streams too."""
-    failed = (F.col("status") != F.lit("ok")) | ~_valid_object(F.col("body"))
-    parsed = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)
-    return pages.select(
+    """Mark failed pages and read the outer level of every other body; works on streams too.
+
+    A body is good when it is one JSON object and nothing else: put between brackets it must
+    parse as a list of exactly one element. Elements of `results` stay text, so that a
+    mistyped posting fails neither its page nor the postings beside it.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    whole = pages.select(*PAGE_KEY, "status", "body", listed.alias("_listed"))
+    good = (F.col("status") == "ok") & F.col("body").rlike(r"^\s*\{") & (F.size("_listed") == 1)
+    doc = F.from_json(F.get("_listed", F.lit(0)), PAGE_BODY_SCHEMA)
+    return whole.select(
         *PAGE_KEY,
         "status",
         "body",
-        failed.alias("failed"),
-        F.when(~failed, parsed).alias("doc"),
+        (~F.coalesce(good, F.lit(False))).alias("failed"),
+        F.when(good, doc).alias("doc"),
     )
 
 
 def decode_pages(landed: DataFrame) -> DataFrame:
-    """Per distinct page: failed flag, reported page count (1 if absent) and number of results."""
-    return page_facts(parse_bodies(distinct_pages(landed)))
+    """Per distinct page: failed flag, reported page count (1 if absent) and number of results.
+
+    A page delivered twice lands as identical rows, which fold once only their facts are left.
+    """
+    return page_facts(parse_bodies(landed)).distinct()
 
 
 def page_facts(doc: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def page_walk(decoded: DataFrame) -> DataFrame:
     term holding a third of all pages is folded map-side like any other.
     """
     page = F.col("page")
-    facts = decoded.where(page >= 1)
+    facts = decoded.where(page >= 1)  # the loader asks for no other numbers
     landed = facts.select(*PAGE_KEY)
     # The first missing number is 1 or follows a landed page: test those candidates.
     firsts = landed.select(*RUN_TERM).distinct().withColumn("page", F.lit(1))
@@ -109,6 +106,7 @@ def page_walk(decoded: DataFrame) -> DataFrame:
     )
     kept = (
         ~F.col("failed")
+        & (page >= 1)
         & (page < F.col("_gap"))
         & (F.col("_fail").isNull() | (page < F.col("_fail")))
         & (F.col("_last").isNull() | (page <= F.col("_last")))
@@ -119,7 +117,9 @@ def page_walk(decoded: DataFrame) -> DataFrame:
         .when(F.col("status") == "ok", F.lit("invalid_json"))
         .otherwise(F.col("status"))
     )
-    walked = facts.join(bounds, RUN_TERM)
+    first_stop = F.when(page < 1, F.struct(page.alias("at"), F.lit("before_first_page").alias("why"))).otherwise(first_stop)
+    kept = F.coalesce(kept, F.lit(False))
+    walked = decoded.join(bounds, RUN_TERM, "left")
     return walked.select(
         *decoded.columns,
         kept.alias("kept"),
@@ -132,23 +132,32 @@ def walk_pages(decoded: DataFrame) -> DataFrame:
     return page_walk(decoded).where("kept").select(*PAGE_KEY, "pagecount", "n_results")
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """Have a join look up these page keys by hash, so that page bodies need no sorting."""
+    return keys.hint("shuffle_hash")
+
+
 def quarantined_pages(landed: DataFrame) -> DataFrame:
     """Every distinct landed page the walk did not read, with the reason and the landed body."""
-    pages = parse_bodies(distinct_pages(landed))
-    walk = page_walk(page_facts(pages)).where(~F.col("kept")).select(*PAGE_KEY, "reason")
-    return walk.join(pages, PAGE_KEY).select(*PAGE_KEY, "status", "reason", "body")
+    walk = page_walk(decode_pages(landed)).where(~F.col("kept")).select(*PAGE_KEY, "reason")
+    bodies = landed.select(*PAGE_KEY, "status", "body").join(_few(walk), PAGE_KEY)
+    return bodies.select(*PAGE_KEY, "status", "reason", "body").distinct()
 
 
 def flatten_postings(landed: DataFrame) -> DataFrame:
-    """One flat capture row per posting document on a page the walk read.
+    """One flat capture row per element of `results` on a page the walk read.
 
     Nested display names and the category label are lifted; other keys are dropped. An
-    absent key or JSON null at either level gives NULL, as does a quoted salary.
+    absent key or JSON null at either level gives NULL, as does a quoted salary. Elements that
+    are no objects give rows of NULLs. Pages delivered twice fold after flattening, by the
+    place of each posting on its page.
     """
-    pages = parse_bodies(distinct_pages(landed))
-    read = walk_pages(page_facts(pages)).select(*PAGE_KEY)
-    kept = pages.where(~F.col("failed")).join(read, PAGE_KEY, "left_semi")
-    docs = kept.select(*PAGE_KEY, F.explode("doc.results").alias("d"))
+    pages = parse_bodies(landed)
+    read = walk_pages(page_facts(pages).distinct()).select(*PAGE_KEY)
+    kept = pages.where(~F.col("failed")).select(*PAGE_KEY, "doc.results").join(_few(read), PAGE_KEY, "left_semi")
+    texts = kept.select(*PAGE_KEY, F.posexplode("results").alias("_place", "_text"))
+    posting = F.from_json("_text", POSTING_DOCUMENT_SCHEMA, {"allowNonNumericNumbers": "false"})
+    docs = texts.select(*PAGE_KEY, "_place", posting.alias("d")).distinct()
     d = F.col("d")
     return docs.select(
         d["id"].alias("posting_id"),

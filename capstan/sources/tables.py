@@ -35,12 +35,23 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def workspace(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job run under the shared folder named by spark.checkpoint.dir.
+def table_source(data_dir: str, name: str) -> str:
+    """Where a stream reads the table `name`, be it a single file or a folder of part files.
 
+    As a pattern, the path is taken for whatever it names; a plain path must be a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def workspace(spark: SparkSession, purpose: str, root: str | None = None) -> str:
+    """Where a job keeps its tables: the lasting folder `root`/`purpose`, or a fresh one.
+
+    Without `root` the folder lies under the shared folder named by spark.checkpoint.dir.
     Executors and the driver must all reach it, so on a cluster the setting is required. In
     local mode everything runs on one machine, where a folder of the session's own will do.
     """
+    if root:
+        return f"{root.rstrip('/')}/{purpose}"
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
         base = tempfile.mkdtemp(prefix="capstan-")

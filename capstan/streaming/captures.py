@@ -30,16 +30,15 @@ KEY = "posting_id"
 
 def stream_table(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: T.StructType,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read the Parquet files of `folder` matching `file_glob` as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Read the Parquet files below `path` as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _newest_first_key(ts: str = "loaded_at", tiebreak: Sequence[str] = TIEBREAK_COLUMNS) -> Column:
@@ -110,7 +109,7 @@ def keep_captures_per_run(
         store.publish(name, capture_reports.captures_per_run_from_pairs(batch))
 
     _run_query(pairs, publish, checkpoint, "complete")
-    return store.read_published(name, capture_reports.CAPTURES_PER_RUN_SCHEMA)
+    return _published_or_empty(store, name, capture_reports.CAPTURES_PER_RUN_SCHEMA)
 
 
 def keep_history(captures: DataFrame, store: TableStore, checkpoint: str, name: str = "posting_history") -> DataFrame:
@@ -181,5 +180,5 @@ def keep_load_audit(pages: DataFrame, store: TableStore, checkpoint: str, name:
         store.publish(name, load_audit(page_walk(batch.select(*[f.name for f in _PAGE_FACT_SCHEMA.fields]))))
 
     _run_query(facts, publish, checkpoint, "complete")
-    return store.read_published(name, AUDIT_SCHEMA)
+    return _published_or_empty(store, name, AUDIT_SCHEMA)
 

@@ -1,21 +1,13 @@
 """Incremental load: landed page files are read as a stream and merged into the raw log.
 
-Every micro-batch (all files landed since the last one when triggered with availableNow)
-is handled by one idempotent foreachBatch step:
-
-1. the batch's page rows are kept in a page buffer partitioned by run date and batch id,
-   so a run whose pages land over several batches can be walked again with all of its
-   pages, reading only the dates of the batch's runs;
-2. the runs of the batch are walked over all their buffered pages, and only postings on
-   pages new in this batch are taken, so a page delivered twice adds nothing;
-3. the insert-only merge compares them with the ids the raw log held before this batch
-   (the existing log's distinct ids, folded once, plus earlier increments); across the
-   runs of one batch an id goes in only for its earliest run;
-4. the increment is written under the batch id, replacing any partial earlier attempt,
-   and recorded as committed; readers of the raw log see committed increments only.
-
-The stream's checkpoint records which files each batch took, so a stopped load restarted
-from the same checkpoint replays the unfinished batch and then continues.
+Pages may land late, twice, in any order and over any number of increments, and nothing says
+that a run is complete. So the loader keeps, by run date, the pages landed so far and the
+postings readable on them. An increment replaces both for the dates it touches and leaves the
+others alone. The rows added to the raw log follow from the readable postings: an id that the
+log did not hold before belongs to its earliest run, whichever run landed first.
+
+Every step replaces whole date partitions, so one that was stopped midway is simply repeated
+from the stream's checkpoint and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -29,23 +21,18 @@ from pyspark.sql import types as T
 from capstan.operators.loading import load_audit
 from capstan.operators.merge import insert_new, known_keys
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from capstan.sources.pages import PAGE_KEY, decode_pages, flatten_postings, page_walk
+from capstan.sources.pages import decode_pages, flatten_postings, page_walk
 
+_DATE = T.StructField("run_date", T.DateType())
 _EPOCH = T.StructField("epoch", T.LongType())
-_ID_SCHEMA = T.StructType([T.StructField("posting_id", T.StringType())])
-_BUFFER_SCHEMA = T.StructType(LANDED_PAGES_SCHEMA.fields + [T.StructField("run_date", T.DateType()), _EPOCH])
-_COMMITTED_SCHEMA = T.StructType([_EPOCH, T.StructField("wrote_rows", T.BooleanType())])
-
-
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
 class IncrementalIngest:
-    """Insert-only loading of landed pages into a raw log, one idempotent step per micro-batch.
+    """Insert-only loading of landed pages into a raw log.
 
-    `root` holds the loader's state: page buffer, increments, audit, commit log, checkpoint.
-    `existing_raw` is the raw log as it stood before this loader's first increment.
+    `root` holds the loader's state and outlives the session; a later loader on the same root
+    goes on where this one stopped. `existing_raw` is the raw log as it stood before the first
+    increment.
     """
 
     def __init__(self, spark: SparkSession, root: str, existing_raw: DataFrame):
@@ -54,103 +41,62 @@ class IncrementalIngest:
         self.existing_raw = existing_raw.select(*RAW_COLUMNS)
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
+    def _read(self, folder: str, *fields: T.StructField) -> DataFrame:
+        schema = T.StructType([*fields])
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
         except Exception as exc:
-            if _missing(exc):
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def committed_epochs(self) -> list[int]:
-        log = self._read("_committed", _COMMITTED_SCHEMA)
-        return sorted({int(r[0]) for r in log.select("epoch").distinct().collect()})
-
-    def appended(self, before_epoch: int | None = None) -> DataFrame:
-        """The rows this loader has committed to the raw log, optionally only earlier batches."""
-        epochs = [e for e in self.committed_epochs() if before_epoch is None or e < before_epoch]
-        increments = self._read("increments", T.StructType(RAW_SCHEMA.fields + [_EPOCH]))
-        return increments.where(F.col("epoch").isin(epochs)).select(*RAW_COLUMNS)
+    def _replace(self, folder: str, rows: DataFrame, *partitions: str) -> None:
+        """Write `rows`, replacing the partitions that they fall into."""
+        dated = rows.withColumn("run_date", F.to_date("loaded_at"))
+        writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("run_date", *partitions).parquet(f"{self.root}/{folder}")
 
-    def raw(self, before_epoch: int | None = None) -> DataFrame:
-        return self.existing_raw.unionByName(self.appended(before_epoch))
+    def appended(self) -> DataFrame:
+        """The rows that all increments so far have added to the raw log."""
+        readable = self._read("readable", *RAW_SCHEMA.fields, _DATE).select(*RAW_COLUMNS)
+        return insert_new(readable, self._read("known_ids", T.StructField("posting_id", T.StringType())))
 
-    def known_ids(self, before_epoch: int) -> DataFrame:
-        """Ids the raw log held before a batch: the existing log's ids, folded once, plus increments.
-
-        The existing log holds one row per capture; its distinct ids are written once so
-        that a micro-batch compares with one row per posting instead of rescanning the log.
-        """
-        path = f"{self.root}/known_ids"
-        base = self._read("known_ids", _ID_SCHEMA)
-        if not self._has_known_ids():
-            known_keys(self.existing_raw).write.mode("overwrite").parquet(path)
-            self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(f"{path}_ready")
-            base = self._read("known_ids", _ID_SCHEMA)
-        return base.unionByName(self.appended(before_epoch).select("posting_id"))
-
-    def _has_known_ids(self) -> bool:
-        try:
-            self.spark.read.schema("done int").parquet(f"{self.root}/known_ids_ready")
-            return True
-        except Exception as exc:
-            if _missing(exc):
-                return False
-            raise
+    def raw(self) -> DataFrame:
+        return self.existing_raw.unionByName(self.appended())
 
     def audit(self) -> DataFrame:
-        return self._read("audit", T.StructType(_AUDIT_FIELDS + [_EPOCH]))
+        """Pages landed, failed and read, and postings obtained, per run and term."""
+        return self._read("audit", *_AUDIT_FIELDS, _DATE).drop("run_date")
 
     def step(self, batch: DataFrame, epoch: int, after_write: Callable[[int], None] | None = None) -> None:
-        # The buffer is partitioned by run date and batch: a batch replaces only its own
-        # partitions, and reading back the pages of its runs prunes every other date.
-        (
-            batch.select(*LANDED_PAGES_SCHEMA.names)
-            .withColumn("run_date", F.to_date("loaded_at"))
-            .withColumn("epoch", F.lit(epoch).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "epoch")
-            .parquet(f"{self.root}/buffer")
-        )
-        runs = [r[0] for r in batch.select("loaded_at").distinct().collect()]
-        if not runs:
-            return
-        dates = sorted({r.date() for r in runs})
-        buffer = self._read("buffer", _BUFFER_SCHEMA).where(F.col("run_date").isin(dates))
-        pages = buffer.where((F.col("epoch") <= epoch) & F.col("loaded_at").isin(runs)).select(*LANDED_PAGES_SCHEMA.names)
-        earlier = buffer.where(F.col("epoch") < epoch).select(*PAGE_KEY)
-        fresh_pages = batch.select(*PAGE_KEY).distinct().join(earlier, PAGE_KEY, "left_anti")
-
-        audit = load_audit(page_walk(decode_pages(pages)))
-        audit.write.mode("overwrite").parquet(f"{self.root}/audit/epoch={epoch}")
-
-        flat = flatten_postings(pages).join(fresh_pages, PAGE_KEY, "left_semi").select(*RAW_COLUMNS)
-        written = False
-        if not flat.isEmpty():
-            rows = insert_new(flat, self.known_ids(before_epoch=epoch))
-            target = f"{self.root}/increments/epoch={epoch}"
-            rows.write.mode("overwrite").parquet(target)
-            written = True
+        landed = batch.select(*LANDED_PAGES_SCHEMA.names).withColumn("epoch", F.lit(epoch).cast("long"))
+        self._replace("pages", landed, "epoch")
+        dates = [r[0] for r in batch.select(F.to_date("loaded_at")).distinct().collect()]
+        if dates:
+            pages = self._read("pages", *LANDED_PAGES_SCHEMA.fields, _DATE, _EPOCH).where(F.col("run_date").isin(dates))
+            pages = pages.select(*LANDED_PAGES_SCHEMA.names)
+            self._replace("audit", load_audit(page_walk(decode_pages(pages))))
+            self._replace("readable", flatten_postings(pages).select(*RAW_COLUMNS))
         if after_write is not None:
             after_write(epoch)
-        record = self.spark.createDataFrame([(epoch, written)], _COMMITTED_SCHEMA)
-        record.write.mode("append").parquet(f"{self.root}/_committed")
 
     def run(
         self,
         landing: str,
-        file_glob: str = "*.parquet",
         after_write: Callable[[int], None] | None = None,
         max_files_per_trigger: int | None = None,
     ) -> DataFrame:
-        """Process every landed file not yet processed, then stop; returns all committed rows."""
-        reader = self.spark.readStream.schema(LANDED_PAGES_SCHEMA).option("pathGlobFilter", file_glob)
+        """Process every landed file not yet processed, then stop; returns all added rows.
+
+        The ids of the existing log are folded to one row each once, before the first increment.
+        """
+        known_keys(self.existing_raw).write.mode("ignore").parquet(f"{self.root}/known_ids")
+        reader = self.spark.readStream.schema(LANDED_PAGES_SCHEMA)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        pages = reader.parquet(landing)
         query = (
-            pages.writeStream.foreachBatch(lambda df, epoch: self.step(df, epoch, after_write))
+            reader.parquet(landing)
+            .writeStream.foreachBatch(lambda df, epoch: self.step(df, epoch, after_write))
             .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .start()

@@ -13,6 +13,11 @@ from pyspark.sql import SparkSession
 INPUT_TABLES = ("raw_postings", "staged_postings", "posting_history", "landed_pages")
 
 
+# Python workers import the library too, from whatever folder the tests are started.
+REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPOSITORY, os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

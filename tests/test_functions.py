@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from capstan.functions import (
     scd_id,
     time_grain,
 )
+from capstan.operators.quality import check_freshness
 
 
 def test_parse_created_accepts_iso_shapes_and_rejects_the_rest(spark):
@@ -120,3 +121,14 @@ def test_column_case_and_count_ordering(spark):
     assert [r.category for r in order_by_count(mart, "category").collect()] == [None, "a", "b"]
     assert normalize_columns(mart).columns == ["CATEGORY", "POSTING_COUNT"]
     assert normalize_columns(normalize_columns(mart), "lower").columns == mart.columns
+
+
+def test_created_followed_by_a_line_feed_is_no_timestamp(spark):
+    rows = spark.createDataFrame([("2026-01-01\n",), ("2026-01-01",)], "created string")
+    assert [r[0] is None for r in rows.select(parse_created("created")).collect()] == [True, False]
+
+
+def test_freshness_uses_the_exact_age_and_fails_an_empty_table(spark):
+    now, limits = datetime(2026, 6, 3, 12), (timedelta(hours=24), timedelta(hours=48))
+    loads = spark.createDataFrame([(now - timedelta(hours=48, milliseconds=500),)], "loaded_at timestamp_ntz")
+    assert [check_freshness(rows, now, *limits).first().status for rows in (loads, loads.limit(0))] == ["error", "error"]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import functions as F
 
+from capstan.operators.merge import insert_new, insert_new_single_batch
+from capstan.plans import models
 from capstan.plans.ingest import RawLog, load_pages, merge_staging
 from capstan.schemas import RAW_SCHEMA
 from capstan.sources.tables import TableStore, read_input, workspace
@@ -62,3 +63,29 @@ def test_failing_rows_of_not_null_checks_match_their_counts(spark, odd):
     rows = quality.failing_rows(checks).groupBy("relation", "column_name").count().collect()
     written = {(r.relation, r.column_name): r["count"] for r in rows}
     assert written == {k: v for k, v in counts.items() if v > 0}
+
+
+def test_rows_without_an_id_are_spread_over_tasks(spark):
+    rows = spark.range(2000).select(F.lit(None).cast("string").alias("posting_id"), F.col("id").alias("n"), F.current_date().alias("loaded_at"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for merge in (insert_new, insert_new_single_batch):
+            got = merge(rows, rows.where("n < 0"))
+            assert got.count() == 2000
+            assert got.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old[0])
+        spark.conf.set("spark.sql.adaptive.enabled", old[1])
+
+
+def test_a_second_publication_replaces_the_first_and_feeds_the_chart(spark, sf0001):
+    root = workspace(spark, "tests-lasting")
+    first = models.fct_postings(spark, sf0001, root).count()
+    assert models.fct_postings(spark, sf0001, root).count() == first
+    store = TableStore(spark, f"{root}/published")
+    assert store.read_published("fct_postings", models.enriched(spark, sf0001).schema).count() == first
+    models.agg_postings_by_category(spark, sf0001, root)
+    chart = models.category_chart_series(spark, sf0001, root).collect()
+    assert chart == models.category_chart_series(spark, sf0001).collect()

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import random
+from datetime import datetime
 
 import pytest
 from conftest import duck, same_bag
 from pyspark.sql import functions as F
 
+from capstan.operators.merge import insert_new
 from capstan.plans import ingest_sql as isql
 from capstan.plans import models_sql as msql
+from capstan.plans import streams as jobs_of
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_SCHEMA
+from capstan.sources.pages import flatten_postings, raw_rows
 from capstan.sources.tables import TableStore, read_input, workspace
 from capstan.streaming import captures as streams
 from capstan.streaming.ingest import IncrementalIngest
@@ -34,10 +40,6 @@ def landing(spark, sf001):
     return root
 
 
-def _files(spark, root):
-    return streams.stream_table(spark, f"{root}/raw", RAW_SCHEMA, "*.parquet", max_files_per_trigger=1)
-
-
 def test_latest_postings_stream_matches_batch(spark, sf001, landing):
     store = TableStore(spark, f"{landing}/latest")
     got = streams.keep_latest_postings(
@@ -75,6 +77,46 @@ def test_incremental_ingest_over_several_deliveries(spark, sf001):
     assert loader.run(f"{root}/landing").count() == got.count()
 
 
+def test_late_pages_load_what_the_whole_load_would(spark, sf001):
+    """Pages arrive one file at a time in random order; ids are shared by terms and runs."""
+    rng = random.Random(17)
+    runs = [datetime(2027, 1, day, 6) for day in (3, 4, 5)]
+    pages = []
+    for run in runs:
+        for term in ("a", "b"):
+            for number in (1, 2, 3):
+                found = [{"id": str(rng.randint(1, 14))} for _ in range(3)] + [{"title": "no id"}]
+                pages.append((run, term, number, "ok", json.dumps({"results": found, "pagecount": 3})))
+    raw = spark.createDataFrame([("3",)], "posting_id string").select(
+        *(F.col(f.name) if f.name == "posting_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields)
+    )
+    root = workspace(spark, "tests-late")
+    rng.shuffle(pages)
+    loader = IncrementalIngest(spark, f"{root}/loader", raw)
+    for upto in (7, 12, 18):
+        for row in pages[{7: 0, 12: 7, 18: 12}[upto] : upto]:
+            spark.createDataFrame([row], LANDED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = loader.run(f"{root}/landing", max_files_per_trigger=3)
+        whole = insert_new(raw_rows(flatten_postings(spark.createDataFrame(pages[:upto], LANDED_PAGES_SCHEMA))), raw)
+        same_bag(got.collect(), [tuple(r) for r in whole.collect()])
+
+
+def test_stream_jobs_read_tables_of_several_files_and_go_on_where_they_stopped(spark, sf0001):
+    root = workspace(spark, "tests-folders")
+    for name in ("raw_postings", "landed_pages"):
+        read_input(spark, sf0001, name).repartition(3).write.parquet(f"{root}/data/{name}.parquet")
+    jobs = {
+        jobs_of.stream_latest_postings: msql.LATEST_CAPTURE_PER_POSTING,
+        jobs_of.stream_captures_per_run: msql.CAPTURES_PER_RUN,
+        jobs_of.stream_scd2_history: msql.SCD2_HISTORY_FROM_CAPTURES,
+        jobs_of.stream_load_audit: isql.LOAD_AUDIT,
+        jobs_of.ingest_stream_available_now: isql.INGEST_PAGES_INSERT_NEW,
+    }
+    for job, sql in jobs.items():
+        for _ in range(2):
+            same_bag(job(spark, f"{root}/data", f"{root}/lasting").collect(), duck(sf0001, sql))
+
+
 def test_load_audit_stream_counts_a_page_landed_twice_once(spark, sf001):
     root = workspace(spark, "tests-audit")
     pages = read_input(spark, sf001, "landed_pages")
