@@ -2,7 +2,7 @@
 
 Both models are Spark ML pipelines over hashed word features, so training and scoring run
 distributed: tokens are built with JVM-side string functions, HashingTF needs no
-vocabulary pass, and the estimators (linear regression, naive Bayes) aggregate their
+vocabulary pass, and the estimators (linear and logistic regression) aggregate their
 statistics across partitions.
 """
 
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,15 +109,26 @@ CATEGORY_FIELDS = ("title", "company", "description")
 LABEL_KEY = "label_id"
 
 
+#: Buckets for words and for pairs of words, and how many of them a category may depend on.
+CATEGORY_BUCKETS = 1 << 14
+TELLING_BUCKETS = 200
+
+
 def _category_pipeline() -> Pipeline:
+    """Logistic regression over the words and phrases that a chi-squared test finds telling."""
+    words = HashingTF(inputCol="tokens", outputCol="words", numFeatures=CATEGORY_BUCKETS, binary=True)
+    phrases = HashingTF(inputCol="pairs", outputCol="phrases", numFeatures=CATEGORY_BUCKETS, binary=True)
+    telling = UnivariateFeatureSelector(featuresCol="all", outputCol="features", labelCol="label", selectionMode="numTopFeatures")
+    telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(TELLING_BUCKETS)
     return Pipeline(
         stages=[
             StringIndexer(inputCol="category", outputCol="label", handleInvalid="error"),
             NGram(n=2, inputCol="tokens", outputCol="pairs"),
-            HashingTF(inputCol="tokens", outputCol="words", numFeatures=NUM_FEATURES),
-            HashingTF(inputCol="pairs", outputCol="phrases", numFeatures=NUM_FEATURES),
-            VectorAssembler(inputCols=["words", "phrases"], outputCol="features"),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial"),
+            words,
+            phrases,
+            VectorAssembler(inputCols=["words", "phrases"], outputCol="all"),
+            telling,
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )
 

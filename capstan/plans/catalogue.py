@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capstan.plans import history, ingest, materialize, models, streams
+from capstan.plans import history, ingest, market, materialize, models, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -79,6 +79,10 @@ JOBS: dict[str, Job] = {
     "approx_postings_per_day": models.approx_postings_per_day,
     "approx_midpoint_quantiles": models.approx_midpoint_quantiles,
     "company_share_by_run": models.company_share_by_run,
+    "live_postings_by_run": market.live_postings_by_run,
+    "demand_and_pay_by_word": market.demand_and_pay_by_word,
+    "reposted_ads": market.reposted_ads,
+    "salary_outliers_by_company": market.salary_outliers_by_company,
     "salary_by_location": models.salary_by_location,
     "last_seen_per_run": models.last_seen_per_run,
     "listing_duration_by_category": models.listing_duration_by_category,
