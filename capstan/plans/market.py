@@ -36,7 +36,8 @@ picked AS (SELECT *, row_number() OVER (PARTITION BY posting_id, loaded_at ORDER
   category ASC NULLS LAST, redirect_url ASC NULLS LAST) AS k FROM typed),
 live AS (SELECT run, posting_id, (SELECT max(loaded_at) FROM typed t WHERE t.posting_id = life.posting_id AND t.loaded_at <= run) AS at
   FROM runs JOIN life ON run BETWEEN a AND b)
-SELECT run AS loaded_at, category, count(*)::BIGINT AS live_postings, avg((salary_min + salary_max) / 2) AS avg_salary
+SELECT run AS loaded_at, category, count(*)::BIGINT AS live_postings, 
+  sum(((salary_min + salary_max) / 2)::DECIMAL(28, 8))::DOUBLE / nullif(count(salary_min + salary_max), 0) AS avg_salary
 FROM live JOIN picked ON picked.posting_id = live.posting_id AND picked.loaded_at = live.at AND k = 1 GROUP BY ALL"""
 
 DEMAND_AND_PAY_BY_WORD = f"""WITH {STORED_HISTORY_CTE}, {CURRENT_CTE},
