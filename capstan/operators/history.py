@@ -59,44 +59,31 @@ def scd2_snapshot_step(
 
     New keys open a version; a key whose open version differs in a tracked column has it
     closed at t and a new version opened at t; everything else is returned unchanged.
-    Closed versions never meet the join: only open versions and the source are shuffled.
+    Closed versions never meet the joins: only open versions and the source are shuffled, both
+    by key. Should a malformed history have several open versions of a key, each is compared
+    on its own and the key still gets one new version.
     """
     at = _ts(t)
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
-    # One row per key: a well-formed history has one open version per key; should there be
-    # several, each is compared on its own and the key still yields one new version. The
-    # grouping shuffles open versions by key, which the join below reuses.
-    h = open_.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct(*HISTORY_COLUMNS)).alias("hs"))
     s = source.select(F.col(key).alias("_key"), F.struct(*MODEL_COLUMNS).alias("s"))
-    j = h.join(s, "_key", "full_outer")
-
-    has_s = F.col("s").isNotNull()
-
-    def differs(v: Column) -> Column:
-        return has_s & row_changed([v[c] for c in check_cols], [F.col(f"s.{c}") for c in check_cols])
-
-    old_versions = F.transform(
-        F.col("hs"),
-        lambda v: F.struct(
-            *[v[c].alias(c) for c in HISTORY_COLUMNS if c != "valid_to"],
-            F.when(differs(v), at).otherwise(v["valid_to"]).alias("valid_to"),
-        ),
+    changed = row_changed([F.col(c) for c in check_cols], [F.col(f"s.{c}") for c in check_cols])
+    compared = open_.join(s, F.col(key) == F.col("_key"), "left").withColumn("_changed", F.col("s").isNotNull() & changed)
+    old = compared.withColumn("valid_to", F.when(F.col("_changed"), at))
+    known = compared.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.bool_or("_changed").alias("_changed"))
+    opening = s.join(known, "_key", "left").where(F.coalesce("_changed", F.lit(True)))
+    new = opening.select(
+        *[F.col(f"s.{c}").alias(c) for c in MODEL_COLUMNS],
+        scd_id(F.col(f"s.{key}"), at).alias("scd_id"),
+        at.alias("updated_at"),
+        at.alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
-    opens_new = has_s & (F.col("hs").isNull() | F.exists(F.col("hs"), differs))
-    new_version = F.when(
-        opens_new,
-        F.struct(
-            *[F.col(f"s.{c}").alias(c) for c in MODEL_COLUMNS],
-            scd_id(F.col(f"s.{key}"), at).alias("scd_id"),
-            at.alias("updated_at"),
-            at.alias("valid_from"),
-            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        ),
+    return (
+        closed.select(*HISTORY_COLUMNS)
+        .unionByName(old.select(*HISTORY_COLUMNS))
+        .unionByName(new.select(*HISTORY_COLUMNS))
     )
-    both = F.concat(F.coalesce(old_versions, F.array()), F.filter(F.array(new_version), lambda v: v.isNotNull()))
-    stepped = j.select(F.inline(both))
-    return closed.select(*HISTORY_COLUMNS).unionByName(stepped.select(*HISTORY_COLUMNS))
 
 
 def dedup_per_key_and_run(typed: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
