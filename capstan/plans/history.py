@@ -1,9 +1,9 @@
 """History jobs over a data folder: snapshot steps, rebuilds, replays and the nightly transform.
 
-The stored history is a versioned table: each snapshot writes a complete new version and
-publishes it only after the write committed, so readers see either the old or the new one.
-The replay keeps closed versions and the open set apart, so a step rewrites only the open
-set (one row per posting) while closed versions are written once.
+A stored history keeps closed versions and the open set apart: a snapshot writes the versions
+that it closes and the new open set (one row per posting), and closed versions are never
+written again. A snapshot counts only once its writes have committed and it was recorded, so
+readers see the history either before it or after it.
 """
 
 from __future__ import annotations
@@ -32,27 +32,91 @@ def snapshot_source(captures: DataFrame) -> DataFrame:
     return latest_capture_per_posting(typed_captures(captures)).where(F.col(KEY).isNotNull())
 
 
-def snapshot_into(store: TableStore, name: str, prior: DataFrame, source: DataFrame, t: datetime) -> DataFrame:
-    """Apply one snapshot at t and publish the new history version, unless nothing changed.
+_STEP_SCHEMA = T.StructType(
+    HISTORY_SCHEMA.fields + [T.StructField("seq", T.IntegerType()), T.StructField("open", T.BooleanType())]
+)
+_PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("seq", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())]
+)
 
-    The new version is written once; it is published only if it opened a version at t,
-    so a source without changes leaves the published history as it was.
-    Returns the history as published afterwards (the prior one when nothing changed).
+
+class StoredHistory:
+    """A history that snapshots are taken into, one numbered step after the other.
+
+    `base` is the typed history before the first step; it is read in place and never changed.
+    Layout below `root`:
+      steps/seq=N/open=false   versions closed by step N
+      steps/seq=N/open=true    every open version after step N
+      _progress/               the completed steps; a step counts only once recorded here
+    Readers prune the open sets of earlier steps by their folders. A step is rewritten whole
+    when repeated, so one that was interrupted during its write leaves nothing behind.
     """
-    version = store.write_version(name, history.scd2_snapshot_step(prior, source, t))
-    written = store.read_version(name, version, HISTORY_SCHEMA)
-    if written.where(F.col("valid_from") == ntz_literal(t)).isEmpty():
-        return prior
-    store.mark_published(name, version)
-    return written
 
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = spark.createDataFrame([], HISTORY_SCHEMA) if base is None else base
 
-def scd2_snapshot_step(spark: SparkSession, data_dir: str, t: datetime = SNAPSHOT_AT) -> DataFrame:
-    """One snapshot of the staged captures into the stored history at t; the whole new history."""
-    store = TableStore(spark, workspace(spark, "history"))
+    def progress(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _PROGRESS_SCHEMA)
+            raise
+
+    def last_step(self) -> int:
+        """The last completed step, 0 for the base alone; -1 when nothing was recorded yet."""
+        done = self.progress().agg(F.max("seq")).first()[0]
+        return -1 if done is None else int(done)
+
+    def record(self, seq: int, *runs: datetime | None) -> None:
+        """Mark step `seq` as completed; `runs` are the capture runs that it took in."""
+        rows = self.spark.createDataFrame([(seq, run) for run in runs], _PROGRESS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress")
+
+    def history(self, upto: int) -> DataFrame:
+        """The history after step `upto`: every version closed so far plus the open set then."""
+        if upto <= 0:
+            return self.base
+        steps = self.spark.read.schema(_STEP_SCHEMA).parquet(f"{self.root}/steps")
+        keep = (~F.col("open") & (F.col("seq") <= upto)) | (F.col("open") & (F.col("seq") == upto))
+        closed_before = self.base.where(F.col("valid_to").isNotNull())
+        return closed_before.unionByName(steps.where(keep).select(*HISTORY_COLUMNS))
+
+    def _open_after(self, seq: int) -> DataFrame:
+        if seq <= 0:
+            return self.base.where(F.col("valid_to").isNull())
+        step = self.spark.read.schema(_STEP_SCHEMA).parquet(f"{self.root}/steps/seq={seq}")
+        return step.where("open").select(*HISTORY_COLUMNS)
+
+    def write_step(self, seq: int, source: DataFrame, t: datetime) -> None:
+        """Snapshot `source` into the open set left by the step before; the caller records the step."""
+        stepped = history.scd2_snapshot_step(self._open_after(seq - 1), source, t)
+        split = stepped.withColumn("open", F.col("valid_to").isNull())
+        split.write.mode("overwrite").partitionBy("open").parquet(f"{self.root}/steps/seq={seq}")
+
+    def snapshot(self, source: DataFrame, t: datetime) -> DataFrame:
+        """Take one snapshot and return the history; a source without changes leaves it as it was."""
+        last = max(self.last_step(), 0)
+        self.write_step(last + 1, source, t)
+        after = self.history(last + 1)
+        if after.where(F.col("valid_from") == ntz_literal(t)).isEmpty():
+            return self.history(last)
+        self.record(last + 1, t)
+        return after
+
+
+def scd2_snapshot_step(
+    spark: SparkSession, data_dir: str, t: datetime = SNAPSHOT_AT, root: str | None = None
+) -> DataFrame:
+    """One snapshot of the staged captures into the stored history at t; the whole new history.
+
+    With `root`, the snapshot adds to those taken there before.
+    """
     prior = history.typed_history(read_input(spark, data_dir, "posting_history"))
     source = snapshot_source(read_input(spark, data_dir, "staged_postings"))
-    return snapshot_into(store, "posting_history", prior, source, t)
+    return StoredHistory(spark, workspace(spark, "history", root), prior).snapshot(source, t)
 
 
 def scd2_history_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,44 +128,21 @@ def scd2_history_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Replay, one snapshot per capture run -----------------------------------------------------
 
-_STEP_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
 _RUN_SOURCE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[:11])
 _RUN_LIST_SCHEMA = T.StructType(
     [T.StructField("seq", T.IntegerType()), T.StructField("loaded_at", T.TimestampNTZType())]
 )
-_PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("seq", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())]
-)
 
 
-class HistoryReplay:
-    """Replays one snapshot per run into a history kept as closed versions plus the open set.
+class HistoryReplay(StoredHistory):
+    """Replays one snapshot per run, from an empty history.
 
-    Layout below `root`:
-      run_list/          the runs to replay, numbered in run order when the replay started
-      runs/seq=N/        the snapshot source of run N (latest capture per posting in that run)
-      steps/seq=N/       versions closed by step N and the open set after it (NULL valid_to)
-      _progress/         one row per completed step; a step counts only once recorded here
-    A stopped replay resumes after the last recorded step. A step is rewritten whole when
-    repeated, so a step interrupted during its write leaves nothing behind.
+    Beside the stored history, `root` holds
+      run_list/     the runs to replay, numbered in run order when the replay started
+      runs/seq=N/   the snapshot source of run N (latest capture per posting in that run)
+    A stopped replay resumes after the last recorded step.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _progress(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.root}/_progress")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _PROGRESS_SCHEMA)
-            raise
-
-    def last_step(self) -> int:
-        done = self._progress().agg(F.max("seq")).first()[0]
-        return -1 if done is None else int(done)
-
     def stage_runs(self, captures: DataFrame) -> list[tuple[int, datetime]]:
         """Write each run's snapshot source once, numbered in run order; step 0 records it.
 
@@ -118,39 +159,13 @@ class HistoryReplay:
         # The run list is one row per capture run, a calendar-sized table.
         staged = per_run.join(F.broadcast(numbered), "loaded_at")
         staged.select(*MODEL_COLUMNS, "seq").write.mode("overwrite").partitionBy("seq").parquet(f"{self.root}/runs")
-        self._record(0, None)
+        self.record(0, None)
         return list(enumerate(runs, start=1))
 
-    def _record(self, seq: int, run_at: datetime | None) -> None:
-        row = self.spark.createDataFrame([(seq, run_at)], _PROGRESS_SCHEMA)
-        row.write.mode("append").parquet(f"{self.root}/_progress")
-
-    def _steps(self) -> DataFrame:
-        return self.spark.read.schema(_STEP_SCHEMA).parquet(f"{self.root}/steps")
-
-    def history(self, upto: int) -> DataFrame:
-        """The history after step `upto`: every version closed so far plus the open set then."""
-        if upto <= 0:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        steps = self._steps()
-        closed = F.col("valid_to").isNotNull()
-        keep = (closed & (F.col("seq") <= upto)) | (~closed & (F.col("seq") == upto))
-        return steps.where(keep).select(*HISTORY_COLUMNS)
-
-    def _open_after(self, seq: int) -> DataFrame:
-        if seq <= 0:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        step = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/steps/seq={seq}")
-        return step.where(F.col("valid_to").isNull())
-
     def step(self, seq: int, run_at: datetime) -> None:
-        """Snapshot run `seq` into the open set left by the step before; write the result once."""
-        source = self.spark.read.schema(_RUN_SOURCE_SCHEMA).parquet(
-            f"{self.root}/runs/seq={seq}"
-        )
-        stepped = history.scd2_snapshot_step(self._open_after(seq - 1), source, run_at)
-        stepped.write.mode("overwrite").parquet(f"{self.root}/steps/seq={seq}")
-        self._record(seq, run_at)
+        """Snapshot run `seq` and record it."""
+        self.write_step(seq, self.spark.read.schema(_RUN_SOURCE_SCHEMA).parquet(f"{self.root}/runs/seq={seq}"), run_at)
+        self.record(seq, run_at)
 
     def run(self, captures: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Replay every run not yet done, in run order; `stop_after` ends early after that step."""
@@ -177,13 +192,30 @@ def scd2_replay_runs(spark: SparkSession, data_dir: str, root: str | None = None
 # Nightly transform ------------------------------------------------------------------------
 
 
+def data_tests(raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """The not-null tests of raw, typed and deduplicated captures, and ids that are not unique."""
+    repeated = quality.check_unique(latest, KEY).select(
+        F.lit("deduplicated").alias("relation"),
+        F.lit("posting_id unique").alias("column_name"),
+        F.col("n").alias("failing_rows"),
+        F.lit(False).alias("passed"),
+    )
+    checks = {
+        "raw": (raw, ["posting_id", "title", "loaded_at"]),
+        "typed": (typed_captures(raw), ["posting_id", "title"]),
+        "deduplicated": (latest, ["posting_id", "title"]),
+    }
+    return quality.check_not_null(checks).unionByName(repeated)
+
+
 def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t: datetime, root: str) -> dict:
     """Type and deduplicate captures, snapshot into history, rebuild the models and marts.
 
     Every output is written below `root` first and all of them are published together at
     the end, so readers never see a fact table from one run beside marts from another. The
     deduplicated captures are written once and read back by the snapshot and both
-    dimensions instead of being recomputed.
+    dimensions instead of being recomputed. A later run on the same `root` snapshots into the
+    history that this one leaves.
     """
     store = TableStore(spark, root)
     written: dict[str, str] = {}
@@ -193,40 +225,30 @@ def nightly_transform(spark: SparkSession, raw: DataFrame, stored: DataFrame, t:
         return store.read_version(name, written[name], df.schema)
 
     latest = write("int_postings_deduplicated", latest_capture_per_posting(typed_captures(raw)))
-    prior = history.typed_history(stored)
-    new_history = write("snap_postings", history.scd2_snapshot_step(prior, latest.where(F.col(KEY).isNotNull()), t))
+    snapshots = StoredHistory(spark, store.path("snap_postings"), history.typed_history(stored))
+    seq = max(snapshots.last_step(), 0) + 1
+    snapshots.write_step(seq, latest.where(F.col(KEY).isNotNull()), t)
+    new_history = snapshots.history(seq)
     fact = write("fct_postings", marts.enrich_postings(marts.current_postings(new_history)))
     write("dim_companies", marts.dim_companies(latest))
     write("dim_categories", marts.dim_categories(latest))
     write("agg_postings_by_category", marts.agg_postings_by_category(fact))
     write("time_spine", time_spine(spark))
-
-    checks = quality.check_not_null(
-        {
-            "raw": (raw, ["posting_id", "title", "loaded_at"]),
-            "typed": (typed_captures(raw), ["posting_id", "title"]),
-            "deduplicated": (latest, ["posting_id", "title"]),
-        }
-    ).unionByName(
-        quality.check_unique(latest, KEY).select(
-            F.lit("deduplicated").alias("relation"),
-            F.lit("posting_id unique").alias("column_name"),
-            F.col("n").alias("failing_rows"),
-            F.lit(False).alias("passed"),
-        )
-    )
-    write("data_tests", checks)
+    write("data_tests", data_tests(raw, latest))
     store.mark_published_many(written)
+    snapshots.record(seq, t)
     return {"fct_postings": fact, "history": new_history}
 
 
-def nightly_transform_run(spark: SparkSession, data_dir: str, t: datetime = NIGHTLY_AT) -> DataFrame:
+def nightly_transform_run(
+    spark: SparkSession, data_dir: str, t: datetime = NIGHTLY_AT, root: str | None = None
+) -> DataFrame:
     """The whole transform at t; returns the fact table it published."""
     out = nightly_transform(
         spark,
         read_input(spark, data_dir, "raw_postings"),
         read_input(spark, data_dir, "posting_history"),
         t,
-        workspace(spark, "nightly"),
+        workspace(spark, "nightly", root),
     )
     return out["fct_postings"]

@@ -5,6 +5,8 @@ The captures below are made up for the tests; each row exercises one rule.
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import datetime
 
 import pytest
@@ -14,7 +16,7 @@ from capstan.operators import history, marts, metrics
 from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.merge import insert_new
 from capstan.operators.staging import typed_captures
-from capstan.plans.history import HistoryReplay
+from capstan.plans.history import HistoryReplay, StoredHistory
 from capstan.schemas import RAW_SCHEMA
 from capstan.sources.tables import workspace
 
@@ -111,6 +113,24 @@ def test_snapshot_closes_changed_and_opens_new_keys(spark, edge):
     assert history.integrity_issues(stepped).count() == 0
 
 
+def test_snapshots_never_rewrite_closed_versions(spark, edge):
+    """Three snapshots into a lasting history: earlier files stay as they are, and the rows are right."""
+    root = workspace(spark, "tests-snapshots")
+    base = history.scd2_history(typed_captures(edge.where(F.col("loaded_at") == R1)))
+    stored = StoredHistory(spark, root, base)
+    want, files = base, {}
+    for t, salary in ((datetime(2026, 1, 5), 1.0), (datetime(2026, 1, 6), 2.0), (datetime(2026, 1, 7), 2.0)):
+        source = typed_captures(spark.createDataFrame([capture("a", t, "T1", "Acme", "IT", salary, 9.0)], RAW_SCHEMA))
+        got = StoredHistory(spark, root, base).snapshot(source, t)
+        want = history.scd2_snapshot_step(want, source, t)
+        assert rows(got, "*") == rows(want, "*")
+        now = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/steps/*/open=false/*.parquet")}
+        assert files.items() <= now.items()
+        files = now
+    assert files
+    assert stored.last_step() == 2  # the third source changed nothing
+
+
 def test_replay_equals_one_pass_and_resumes_after_a_stop(spark, edge):
     one_pass = rows(history.scd2_history(typed_captures(edge)), "*")
     root = workspace(spark, "tests-replay")
