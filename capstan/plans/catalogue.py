@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capstan.plans import history, ingest, market, materialize, models, streams
+from capstan.plans import daily, history, ingest, market, materialize, models, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -44,7 +44,9 @@ JOBS: dict[str, Job] = {
     "experience_level_mix": models.experience_level_mix,
     "category_report_from_captures": models.category_report_from_captures,
     "materialize_models": materialize.materialize_models,
+    "published_model_catalog": materialize.published_model_catalog,
     "nightly_transform_run": history.nightly_transform_run,
+    "daily_runs_end_to_end": daily.daily_runs_end_to_end,
     # history
     "scd2_snapshot_step": history.scd2_snapshot_step,
     "scd2_history_from_captures": history.scd2_history_from_captures,

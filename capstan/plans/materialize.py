@@ -1,4 +1,4 @@
-"""Publish every model in its layer, as a view or as a table, by configuration.
+"""Publish every model in its layer, as a view or as a table, and list what is published.
 
 Views are temporary views named `<layer>__<model>` that recompute when read; tables are
 published versions in the store, read back and registered under the same view name so
@@ -7,9 +7,11 @@ that readers use one name either way. The spine and the history are always table
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capstan.operators import history, marts
 from capstan.operators.dedup import latest_capture_per_posting
@@ -19,35 +21,35 @@ from capstan.sources.tables import TableStore, read_input, workspace
 
 # Layer of each model and how it is materialized unless configured otherwise.
 DEFAULT_MATERIALIZATION = {
-    "stg_postings": ("staging", "view"),
-    "int_postings_deduplicated": ("intermediate", "view"),
-    "snap_postings": ("snapshots", "table"),
-    "int_postings_current": ("intermediate", "view"),
-    "int_postings_enriched": ("intermediate", "view"),
+    "typed_captures": ("staging", "view"),
+    "latest_capture_per_posting": ("intermediate", "view"),
+    "posting_history": ("snapshots", "table"),
+    "current_postings": ("intermediate", "view"),
+    "enriched_postings": ("intermediate", "view"),
     "fct_postings": ("marts", "view"),
     "dim_companies": ("marts", "view"),
     "dim_categories": ("marts", "view"),
     "agg_postings_by_category": ("marts", "view"),
     "time_spine": ("marts", "table"),
 }
-ALWAYS_TABLES = ("snap_postings", "time_spine")
+ALWAYS_TABLES = ("posting_history", "time_spine")
 
 
 def build_models(spark: SparkSession, raw: DataFrame, stored_history: DataFrame) -> dict[str, DataFrame]:
-    stg = typed_captures(raw)
-    dedup = latest_capture_per_posting(stg)
-    snap = history.typed_history(stored_history)
-    current = marts.current_postings(snap)
+    typed = typed_captures(raw)
+    latest = latest_capture_per_posting(typed)
+    snapshots = history.typed_history(stored_history)
+    current = marts.current_postings(snapshots)
     enriched = marts.enrich_postings(current)
     return {
-        "stg_postings": stg,
-        "int_postings_deduplicated": dedup,
-        "snap_postings": snap,
-        "int_postings_current": current,
-        "int_postings_enriched": enriched,
+        "typed_captures": typed,
+        "latest_capture_per_posting": latest,
+        "posting_history": snapshots,
+        "current_postings": current,
+        "enriched_postings": enriched,
         "fct_postings": enriched,
-        "dim_companies": marts.dim_companies(dedup),
-        "dim_categories": marts.dim_categories(dedup),
+        "dim_companies": marts.dim_companies(latest),
+        "dim_categories": marts.dim_categories(latest),
         "agg_postings_by_category": marts.agg_postings_by_category(enriched),
         "time_spine": time_spine(spark),
     }
@@ -86,3 +88,76 @@ def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(r["model"], spark.table(r["view_name"]).count()) for r in listing.collect()]
     sizes = spark.createDataFrame(counts, "model string, row_count bigint")
     return listing.join(sizes, "model").select("layer", "model", "kind", "view_name", "row_count")
+
+
+# Lasting models ---------------------------------------------------------------------------
+
+
+def write_marts(write: Callable[[str, DataFrame], DataFrame], latest: DataFrame, current: DataFrame) -> None:
+    """Write the models that follow from the latest captures and the current postings.
+
+    `write` stores a model under its name and reads it back, so none is computed twice.
+    """
+    current = write("intermediate/current_postings", current)
+    enriched = write("intermediate/enriched_postings", marts.enrich_postings(current))
+    write("marts/fct_postings", enriched)
+    write("marts/dim_companies", marts.dim_companies(latest))
+    write("marts/dim_categories", marts.dim_categories(latest))
+    write("marts/agg_postings_by_category", marts.agg_postings_by_category(enriched))
+    write("marts/time_spine", time_spine(latest.sparkSession))
+
+
+def publish_models(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Publish every model as a table in its layer, all at once, in place of those before.
+
+    The capture log and the stored history are tables already, and are published where they lie.
+    """
+    versions = {
+        "raw/raw_postings": f"{data_dir.rstrip('/')}/raw_postings.parquet",
+        "snapshots/posting_history": f"{data_dir.rstrip('/')}/posting_history.parquet",
+    }
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        versions[name] = store.write_version(name, df)
+        return store.read_version(name, versions[name], df.schema)
+
+    typed = write("staging/typed_captures", typed_captures(read_input(spark, data_dir, "raw_postings")))
+    latest = write("intermediate/latest_capture_per_posting", latest_capture_per_posting(typed))
+    stored = history.typed_history(read_input(spark, data_dir, "posting_history"))
+    write_marts(write, latest, marts.current_postings(stored))
+    store.mark_published_many(versions)
+
+
+def catalog(store: TableStore) -> DataFrame:
+    """One row per column of every published table: its place, type, and how many rows are NULL.
+
+    Only the store is asked, so this is what any later session finds. Each table is read once.
+    """
+    parts = []
+    for name, version in sorted(store.current_versions().items()):
+        layer, model = name.split("/")
+        table = store.spark.read.parquet(store.version_path(name, version))
+        fields = list(enumerate(table.schema.fields, start=1))
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.col(f.name)).alias(f"c{k}") for k, f in fields])
+        columns = [
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(k).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col("rows").alias("row_count"),
+                (F.col("rows") - F.col(f"c{k}")).alias("null_count"),
+            )
+            for k, f in fields
+        ]
+        parts.append(counts.select(F.lit(layer).alias("layer"), F.lit(model).alias("model"), F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def published_model_catalog(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every model in its layer, then document what a later session finds there.
+
+    With `root`, the models last there, and publishing again replaces them.
+    """
+    store = TableStore(spark, workspace(spark, "models", root))
+    publish_models(spark, data_dir, store)
+    return catalog(TableStore(spark, store.root))

@@ -119,7 +119,8 @@ class TableStore:
         return version
 
     def version_path(self, name: str, version: str) -> str:
-        return f"{self.path(name)}/{version}"
+        """Where a version lies: in the store, or elsewhere if it is a path of its own."""
+        return version if "/" in version else f"{self.path(name)}/{version}"
 
     def read_version(self, name: str, version: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.version_path(name, version))
@@ -128,20 +129,21 @@ class TableStore:
         """Publish `df` and return the published rows, read back from the written files."""
         return self.read_version(name, self.publish(name, df), df.schema)
 
-    def current_version(self, name: str) -> str | None:
-        """The most recently published version of `name`, or None if none was published."""
+    def current_versions(self) -> dict[str, str]:
+        """The most recently published version of every table by name."""
         try:
             log = self.spark.read.schema(_PUBLISH_LOG_SCHEMA).parquet(f"{self.root}/_published")
-            mine = log.where(F.col("table") == name)
-            row = mine.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").first()
-        except Exception as exc:  # a table never published has no log folder
+            newest = log.groupBy("table").agg(F.max_by("version", F.struct("published_at", "version")).alias("version"))
+            return {r["table"]: r["version"] for r in newest.collect()}
+        except Exception as exc:  # a store that never published has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return {}
             raise
-        return None if row is None else row["version"]
+
+    def current_version(self, name: str) -> str | None:
+        """The most recently published version of `name`, or None if none was published."""
+        return self.current_versions().get(name)
 
     def read_published(self, name: str, schema: T.StructType) -> DataFrame | None:
         version = self.current_version(name)
-        if version is None:
-            return None
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/{version}")
+        return None if version is None else self.read_version(name, version, schema)
