@@ -78,6 +78,15 @@ class TableStore:
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def read_if_any(self, name: str, schema: T.StructType) -> DataFrame:
+        """A table that may not exist yet, empty in that case."""
+        try:
+            return self.read(name, schema)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], schema)
+            raise
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 

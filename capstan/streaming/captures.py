@@ -1,32 +1,38 @@
 """Models kept current while captures or landed pages arrive as a stream.
 
-Each job runs a Structured Streaming aggregation whose state store holds the compact
-per-key facts (latest capture per posting, captures per run and id, one capture per
-posting and run, decoded page facts). A foreachBatch sink turns the facts into the
-published table. Progress lives in the query's checkpoint, so a restarted job resumes
-where it stopped, and every sink is idempotent so a replayed batch changes nothing.
+A micro-batch changes few keys of a large table. So the tables are split, by a hash of the
+posting id or by run date, and a batch rewrites only the parts that it touches. What a batch
+adds is kept under the batch's number, and parts are worked out again from what is kept, so
+a batch that is repeated after a stop changes nothing. No stream holds state of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capstan.functions import micros_since_epoch
 from capstan.operators import captures as capture_reports
-from capstan.operators.dedup import TIEBREAK_COLUMNS
+from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.history import scd2_history
 from capstan.operators.loading import load_audit
 from capstan.operators.staging import typed_captures
-from capstan.schemas import HISTORY_SCHEMA, MODEL_COLUMNS
-from capstan.sources.pages import PAGE_KEY, page_facts, page_walk, parse_bodies
+from capstan.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, MODEL_COLUMNS, RAW_SCHEMA
+from capstan.sources.pages import page_facts, page_walk, parse_bodies
 from capstan.sources.tables import TableStore
 
 KEY = "posting_id"
 
+#: Parts that tables by posting are split into. A table keeps the number that it began with.
+BUCKETS = 16
+
+_MODEL_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[: len(MODEL_COLUMNS)])
+_BUCKET = T.StructField("bucket", T.IntegerType())
+_EPOCH = T.StructField("epoch", T.LongType())
+_RUN_DATE = T.StructField("run_date", T.DateType())
+
 
 def stream_table(
     spark: SparkSession,
@@ -41,25 +47,9 @@ def stream_table(
     return reader.parquet(path)
 
 
-def _newest_first_key(ts: str = "loaded_at", tiebreak: Sequence[str] = TIEBREAK_COLUMNS) -> Column:
-    """One ascending sort key: newest run first, then the tie-break columns with NULL last."""
-    parts: list[Column] = [(-micros_since_epoch(ts)).alias("_ts")]
-    for c in tiebreak:
-        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    return F.struct(*parts)
-
-
-def _tiebreak_key(tiebreak: Sequence[str] = TIEBREAK_COLUMNS) -> Column:
-    parts: list[Column] = []
-    for c in tiebreak:
-        parts += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    return F.struct(*parts)
-
-
-def _run_query(df: DataFrame, sink, checkpoint: str, mode: str) -> None:
+def _run_query(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
+        df.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,33 +57,42 @@ def _run_query(df: DataFrame, sink, checkpoint: str, mode: str) -> None:
     query.awaitTermination()
 
 
-def _published_or_empty(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
-    df = store.read_published(name, schema)
-    return df if df is not None else store.spark.createDataFrame([], schema)
+def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
+    return T.StructType([*schema.fields, *fields])
+
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
 
-def keep_latest_postings(captures: DataFrame, store: TableStore, checkpoint: str, name: str = "latest_postings") -> DataFrame:
+
+def _parts(df: DataFrame, part: str) -> list:
+    """The parts of a table that the rows of `df` fall into: few, as buckets or run dates are."""
+    return [r[0] for r in df.select(part).distinct().collect()]
+
+
+def _replace(store: TableStore, name: str, rows: DataFrame, *parts: str) -> None:
+    """Write `rows` in place of the parts that they fall into; other parts' files stay as they are."""
+    writer = rows.hint("rebalance", *parts[:1]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*parts).parquet(store.path(name))
+
+
+def keep_latest_postings(
+    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "latest_postings", buckets: int = BUCKETS
+) -> DataFrame:
     """Maintain the latest capture per posting in table `name` from a stream of raw captures.
 
-    The state store keeps one winning row per id; each batch upserts the ids it changed.
     A late capture never wins over one with a greater loaded_at, whatever the arrival order.
     """
-    typed = typed_captures(captures)
-    latest = typed.groupBy(KEY).agg(F.min_by(F.struct(*MODEL_COLUMNS), _newest_first_key()).alias("r"))
-    schema = _model_schema()
-
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select("r.*")
-        current = _published_or_empty(store, name, schema)
-        kept = current.join(changed.select(F.col(KEY).alias("_k")), current[KEY].eqNullSafe(F.col("_k")), "left_anti")
-        store.publish(name, kept.unionByName(changed))
+    schema = _with(_MODEL_SCHEMA, _BUCKET)
 
-    _run_query(latest, upsert, checkpoint, "update")
-    return _published_or_empty(store, name, schema)
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        new = typed_captures(batch).select(*MODEL_COLUMNS)
+        known = store.read_if_any(name, schema).where(F.col("bucket").isin(_parts(new.select(_bucket(buckets).alias("bucket")), "bucket")))
+        latest = latest_capture_per_posting(known.select(*MODEL_COLUMNS).unionByName(new))
+        _replace(store, name, latest.withColumn("bucket", _bucket(buckets)), "bucket")
 
-
-def _model_schema() -> T.StructType:
-    return T.StructType(HISTORY_SCHEMA.fields[:11])
+    _run_query(captures, upsert, checkpoint)
+    return store.read_if_any(name, schema).select(*MODEL_COLUMNS)
 
 
 def keep_captures_per_run(
@@ -101,55 +100,38 @@ def keep_captures_per_run(
 ) -> DataFrame:
     """Maintain captures per run from a stream; late rows update the run they belong to.
 
-    State holds one count per (run, id); each batch rebuilds the per-run counts from it.
+    Each batch adds its captures per run and posting; the report is made once, after the last.
     """
-    pairs = captures.groupBy("loaded_at", KEY).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = T.StructType([RAW_SCHEMA["loaded_at"], RAW_SCHEMA[KEY], T.StructField("_n", T.LongType())])
 
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.publish(name, capture_reports.captures_per_run_from_pairs(batch))
+    def count(batch: DataFrame, epoch: int) -> None:
+        store.overwrite(f"{name}_pairs/epoch={epoch}", batch.groupBy("loaded_at", KEY).agg(F.count(F.lit(1)).alias("_n")))
 
-    _run_query(pairs, publish, checkpoint, "complete")
-    return _published_or_empty(store, name, capture_reports.CAPTURES_PER_RUN_SCHEMA)
+    _run_query(captures, count, checkpoint)
+    counted = store.read_if_any(f"{name}_pairs", pairs).groupBy("loaded_at", KEY).agg(F.sum("_n").alias("_n"))
+    return store.publish_and_read(name, capture_reports.captures_per_run_from_pairs(counted))
 
 
-def keep_history(captures: DataFrame, store: TableStore, checkpoint: str, name: str = "posting_history") -> DataFrame:
+def keep_history(
+    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "posting_history", buckets: int = BUCKETS
+) -> DataFrame:
     """Maintain the type 2 history from a capture stream, one snapshot per arriving batch.
 
-    State keeps one capture per posting and run (the latest-capture tie-break winner).
-    Each batch upserts the changed (posting, run) captures into a folded capture table and
-    rebuilds the history of the postings it touched, so a row arriving after later runs
-    is placed by its loaded_at. Untouched postings keep their versions.
+    A batch rebuilds the history of the buckets it touches from all their captures, so a row
+    arriving after later runs is placed by its loaded_at.
     """
-    typed = typed_captures(captures).where(F.col(KEY).isNotNull())
-    per_run = typed.groupBy(KEY, "loaded_at").agg(F.min_by(F.struct(*MODEL_COLUMNS), _tiebreak_key()).alias("r"))
-    model = _model_schema()
-
-    def snapshot(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select("r.*")
-        folded = _published_or_empty(store, "captures_folded", model)
-        keys = changed.select(F.col(KEY).alias("_k"), F.col("loaded_at").alias("_t"))
-        same = (folded[KEY] == F.col("_k")) & (folded["loaded_at"] == F.col("_t"))
-        folded = store.publish_and_read("captures_folded", folded.join(keys, same, "left_anti").unionByName(changed))
-        touched = changed.select(KEY).distinct()
-        hist = _published_or_empty(store, name, HISTORY_SCHEMA)
-        rebuilt = scd2_history(folded.join(touched, KEY, "left_semi"))
-        store.publish(name, hist.join(touched, KEY, "left_anti").unionByName(rebuilt))
-
-    _run_query(per_run, snapshot, checkpoint, "update")
-    return _published_or_empty(store, name, HISTORY_SCHEMA)
-
-
-_PAGE_FACT_SCHEMA = T.StructType(
-    [
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("term", T.StringType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("failed", T.BooleanType()),
-        T.StructField("pagecount", T.LongType()),
-        T.StructField("n_results", T.IntegerType()),
-    ]
-)
+    log = f"{name}_captures"
+
+    def snapshot(batch: DataFrame, epoch: int) -> None:
+        new = typed_captures(batch).where(F.col(KEY).isNotNull()).select(*MODEL_COLUMNS)
+        new = new.withColumn("bucket", _bucket(buckets)).withColumn("epoch", F.lit(epoch).cast("long"))
+        _replace(store, log, new, "bucket", "epoch")
+        touched = store.read_if_any(log, _with(_MODEL_SCHEMA, _BUCKET, _EPOCH)).where(F.col("bucket").isin(_parts(new, "bucket")))
+        _replace(store, name, scd2_history(touched).withColumn("bucket", _bucket(buckets)), "bucket")
+
+    _run_query(captures, snapshot, checkpoint)
+    return store.read_if_any(name, _with(HISTORY_SCHEMA, _BUCKET)).select(*HISTORY_COLUMNS)
+
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -166,19 +148,17 @@ AUDIT_SCHEMA = T.StructType(
 def keep_load_audit(pages: DataFrame, store: TableStore, checkpoint: str, name: str = "load_audit") -> DataFrame:
     """Maintain the load audit while landed pages stream in, late or twice.
 
-    Bodies are decoded as they arrive and only small page facts enter the state store; a
-    page delivered twice folds into one fact. Each batch replays the walk over the facts.
+    Only small page facts are kept, by run date. A batch replays the walk over the dates it touches.
     """
-    facts = page_facts(parse_bodies(pages)).groupBy(*PAGE_KEY).agg(
-        F.max("status").alias("status"),
-        F.max("failed").alias("failed"),
-        F.max("pagecount").alias("pagecount"),
-        F.max("n_results").alias("n_results"),
-    )
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        store.publish(name, load_audit(page_walk(batch.select(*[f.name for f in _PAGE_FACT_SCHEMA.fields]))))
-
-    _run_query(facts, publish, checkpoint, "complete")
-    return _published_or_empty(store, name, AUDIT_SCHEMA)
-
+    facts = f"{name}_pages"
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        new = page_facts(parse_bodies(batch)).withColumn("run_date", F.to_date("loaded_at"))
+        _replace(store, facts, new.withColumn("epoch", F.lit(epoch).cast("long")), "run_date", "epoch")
+        dates = _parts(batch.select(F.to_date("loaded_at").alias("run_date")), "run_date")
+        landed = store.read_if_any(facts, _with(new.drop("run_date").schema, _RUN_DATE, _EPOCH)).where(F.col("run_date").isin(dates))
+        audit = load_audit(page_walk(landed.drop("run_date", "epoch").distinct()))
+        _replace(store, name, audit.withColumn("run_date", F.to_date("loaded_at")), "run_date")
+
+    _run_query(pages, publish, checkpoint)
+    return store.read_if_any(name, _with(AUDIT_SCHEMA, _RUN_DATE)).drop("run_date")

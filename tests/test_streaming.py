@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 import random
 from datetime import datetime
 
@@ -50,6 +52,23 @@ def test_latest_postings_stream_matches_batch(spark, sf001, landing):
     same_bag(got.collect(), duck(sf001, msql.LATEST_CAPTURE_PER_POSTING))
 
 
+def test_a_small_batch_leaves_other_buckets_alone(spark, sf0001):
+    root = workspace(spark, "tests-buckets")
+    raw = read_input(spark, sf0001, "raw_postings")
+    raw.write.parquet(f"{root}/raw")
+    files = {}
+    for _ in range(2):
+        for keep, name in ((streams.keep_latest_postings, "latest_postings"), (streams.keep_history, "posting_history")):
+            store = TableStore(spark, f"{root}/{name}")
+            keep(spark.readStream.schema(RAW_SCHEMA).parquet(f"{root}/raw"), store, store.path("_checkpoint"))
+            now = set(glob.glob(f"{store.path(name)}/bucket=*/*.parquet"))
+            parts = {os.path.dirname(f) for f in now}
+            changed = {os.path.dirname(f) for f in now - files.get(name, set())}
+            assert changed == parts if name not in files else len(changed) == 1 < len(parts)
+            files[name] = now
+        raw.where("posting_id is not null").limit(1).write.mode("append").parquet(f"{root}/raw")
+
+
 def test_history_and_run_counts_streams_match_batch(spark, sf001, landing):
     source = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/raw/*")
     store = TableStore(spark, f"{landing}/history")
