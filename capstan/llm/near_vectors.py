@@ -8,6 +8,8 @@ into one first.
 
 The pivots are a sample whose size grows with the square root of the vectors up to a bound, so
 lists grow slowly; a list that is still too long is split, and its vectors look into each part.
+Pivots keep a distance from each other: among many almost equal ones, the members of a dense
+group would each name others, and miss each other.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from capstan.llm.vectors import as_matrix, is_finite
 
 MOST_PIVOTS = 16_384
 
+#: Pivots have a lower cosine than this with each other.
+APART = 0.9
+
 #: Pivots that describe a vector, and how many of them two vectors must share to be compared.
 NAMED = 12
 SHARED = 3
@@ -41,9 +46,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def choose_pivots(classes: DataFrame, count: int) -> np.ndarray:
-    """`count` of the vectors, by a hash of their ids: at most `MOST_PIVOTS` rows reach the driver."""
+    """Of `count` vectors, taken by a hash of their ids, those that are `APART` from all chosen before.
+
+    At most `MOST_PIVOTS` rows reach the driver.
+    """
     rows = classes.orderBy(F.xxhash64("node"), "node").limit(count).select("vector").toPandas()
-    return _unit(as_matrix(rows["vector"])) if len(rows) else np.zeros((0, 0))
+    if not len(rows):
+        return np.zeros((0, 0))
+    sample = _unit(as_matrix(rows["vector"]))
+    free = np.ones(len(sample), bool)
+    for k in range(len(sample)):
+        if free[k]:
+            free[k + 1 :] &= sample[k + 1 :] @ sample[k] < APART
+    return sample[free]
 
 
 def describe(classes: DataFrame, pivots: np.ndarray) -> DataFrame:

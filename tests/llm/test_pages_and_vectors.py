@@ -113,6 +113,19 @@ def test_near_vectors_against_all_pairs(spark):
     assert near_vectors.near_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_near_vectors_within_a_large_group(spark):
+    """A third of the rows are distinct near copies, and so are hundreds of the vectors that pivots are taken from."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(2400, 64))
+    vectors[::3] = vectors[0] + 0.14 * rng.normal(size=(800, 64))
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)]
+    classes = spark.createDataFrame(rows, "node long, vector array<double>, copies long")
+    pairs = near_vectors.near_pairs(classes, near_vectors.choose_pivots(classes, 1200), 0.95)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links, wanted = sum(r.links for r in pairs.collect()), (unit @ unit.T >= 0.95).sum() - len(vectors)
+    assert 0.9 * wanted <= links <= wanted
+
+
 def test_top_k_against_all_scores(spark):
     vectors = np.floor(some_vectors(300) * 4).astype(int)
     vectors[::3, :8] = 0
