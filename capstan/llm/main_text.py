@@ -33,10 +33,15 @@ NAME_WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is not text of the page.
 RAW = frozenset("script style title textarea iframe noframes noembed xmp".split())
-HIDDEN = frozenset("head template svg math object select datalist".split())
+HIDDEN = frozenset("head template select datalist".split())
+
+#: Elements of formulas, which are read as part of the sentence around them.
+MATH = frozenset(
+    "math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 
 #: Elements within a block; all others end one.
-INLINE = frozenset(
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -87,13 +92,16 @@ def blocks(html: str) -> list[Block]:
         if not mark[2]:
             continue
         ends, tag = mark[1], mark[2].lower()
+        # In drawings, unlike in the rest of a page, a slash at its end makes a tag an empty element.
+        if mark[3].endswith("/") and tag not in EMPTY and (tag == "svg" or any(name == "svg" for name, _ in open_elements)):
+            continue
         if tag in RAW and not ends:
             close_tag = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.IGNORECASE).search(html, position)
             position = close_tag.end() if close_tag else len(html)
             continue
         if tag in INLINE:
             in_link = not ends if tag == "a" else in_link
-            if tag == "br":
+            if tag in ("br", "mtd"):
                 parts.append(" ")
             continue
         close()

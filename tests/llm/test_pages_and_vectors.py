@@ -90,6 +90,19 @@ def test_main_text_of_odd_pages(spark):
     assert found[2] == found[3] == found[5] == ""
 
 
+def test_main_text_with_formulas_objects_and_drawings():
+    first, last = "The first paragraph goes on for a while, as most of them do.", "The last paragraph is long enough to be read as well."
+    inner = {
+        "<p>We know that <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds for all of these.</p>": "We know that x=2 holds for all of these.",
+        "<p>An empty formula <math/> changes nothing in this sentence.</p>": "An empty formula changes nothing in this sentence.",
+        "<object data='a.pdf'><p>The report says that sales have grown in every year.</p></object>": "The report says that sales have grown in every year.",
+        "<svg><title/><path d='M0 0'/><text>Sales have grown in every year since the start.</text></svg>": "Sales have grown in every year since the start.",
+        "<p>An empty drawing <svg class='icon' /> changes nothing in this sentence.</p>": "An empty drawing changes nothing in this sentence.",
+    }
+    pages = [f"<html><body><article><h1>Title</h1><p>{first}</p>{html}<p>{last}</p></article></body></html>" for html in inner]
+    assert main_text.train().main_texts(pages) == ["\n\n".join(["Title", first, text, last]) for text in inner.values()]
+
+
 def some_vectors(count, seed=6):
     rng = np.random.default_rng(seed)
     base = rng.normal(size=(count, 16))
