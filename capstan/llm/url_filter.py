@@ -2,11 +2,12 @@
 
 Rules decide URLs by host and path. Their decisions are also the training data: one smoothed
 variable-order Markov model is counted over accepted URLs, one over rejected ones. A URL's
-score is the mean log-ratio of its characters under the two; the cut is calibrated on
-the URLs that rules decided. Everything is DataFrame functions.
+score is the mean log-ratio of its characters under the two, query included; the cut is
+calibrated on the URLs that rules decided. Everything is DataFrame functions.
 
 Characters are folded to a small alphabet, which bounds the model at `len(ALPHABET) ** 4`
-rows, whatever the number of URLs, so it may be broadcast.
+rows, whatever the number of URLs, so it may be broadcast. URLs that fold to the same text are
+scored once and counted as often as they occur.
 """
 
 from __future__ import annotations
@@ -32,15 +33,19 @@ SMOOTHING = 2.0
 #: rejected URLs stay above.
 TAIL = 0.01
 
+#: Decimals of the scores that the cut is worked out from, which bounds how many differ.
+DECIMALS = 4
 
-def url_parts(url: Column) -> tuple[Column, Column]:
-    """Host (A-Z lower-cased) and path of a URL; both empty for NULL and for text without `://`."""
+
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host (A-Z lower-cased), path, and query with its `?`; all empty for NULL and for text without `://`."""
     start = F.instr(url, "://")
     rest = F.when(start > 0, F.substr(url, start + 3)).otherwise("")
     rest = F.coalesce(rest, F.lit(""))
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     path = F.regexp_extract(F.substr(rest, F.length(host) + 1), r"^[^?#]*", 0)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
+    query = F.regexp_extract(rest, r"^[^?#]*(\?[^#]*)", 1)
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path, query
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
@@ -57,8 +62,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return rule, verdict
 
 
-def _folded(host: Column, path: Column) -> Column:
-    text = F.regexp_replace(F.lower(F.concat(host, path)), "[0-9]", "0")
+def _folded(*parts: Column) -> Column:
+    text = F.regexp_replace(F.lower(F.concat(*parts)), "[0-9]", "0")
     return F.concat(F.lit("^" * ORDER), F.regexp_replace(text, "[^a-z0./_-]", "~"), F.lit("$"))
 
 
@@ -71,14 +76,15 @@ def _ends() -> Column:
 
 
 def train(decided: DataFrame) -> DataFrame:
-    """`gram`, `ratio` from `shape` and `accepted` (boolean): how much likelier the gram's last
-    character is after the others in accepted URLs than in rejected ones, as a logarithm.
+    """`gram`, `ratio` from `shape` and how many URLs of it were `accepted` and `rejected`: how much
+    likelier the gram's last character is after the others in accepted URLs than in rejected
+    ones, as a logarithm.
 
     Each order is smoothed by the next shorter one.
     """
     grams = F.explode(F.array(*(_gram(size) for size in range(1, ORDER + 2))))
-    seen = decided.select("shape", "accepted", _ends().alias("_end")).select("accepted", grams.alias("gram"))
-    counts = stored(seen.groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")), "url-grams")
+    seen = decided.select("shape", "accepted", "rejected", _ends().alias("_end")).select("accepted", "rejected", grams.alias("gram"))
+    counts = stored(seen.groupBy("gram").agg(F.sum("accepted").alias("good"), F.sum("rejected").alias("bad")), "url-grams")
     levels, shorter = [], None
     for size in range(1, ORDER + 2):
         level = counts.where(F.length("gram") == size).withColumn("context", F.substring("gram", 1, size - 1))
@@ -119,16 +125,18 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url"
     allowed. NULL URLs and those without a host are judged as empty text. Columns that already
     have these names are replaced.
     """
-    host, path = url_parts(F.col(url))
-    parts = df.withColumns({"host": host, "path": path})
+    host, path, query = url_parts(F.col(url))
+    parts = df.withColumns({"host": host, "path": path, "_query": query})
     rule, ruled = fitting_rule(F.col("host"), F.col("path"), rules)
-    parts = parts.withColumns({"rule": rule, "verdict": ruled, "_shape": _folded(F.col("host"), F.col("path"))})
-    shapes = parts.groupBy(F.col("_shape").alias("shape")).agg(F.max(F.col("verdict") == "allow").alias("accepted"))
+    parts = parts.withColumns({"rule": rule, "verdict": ruled, "_shape": _folded(F.col("host"), F.col("path"), F.col("_query"))}).drop("_query")
+    shapes = parts.groupBy(F.col("_shape").alias("shape")).agg(
+        F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected")
+    )
     shapes = stored(shapes, "url-shapes")
-    scored = stored(shapes.join(score(shapes, train(shapes.where("accepted is not null"))), "shape"), "url-scores")
-    tails = scored.agg(
-        F.percentile_approx(F.when(F.col("accepted"), F.col("score")), TAIL, 10_000).alias("accepted"),
-        F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), 1 - TAIL, 10_000).alias("rejected"),
+    scored = stored(shapes.join(score(shapes, train(shapes.where("accepted + rejected > 0"))), "shape"), "url-scores")
+    levels = scored.groupBy(F.round("score", DECIMALS).alias("score")).agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    tails = levels.agg(
+        F.percentile("score", TAIL, F.col("accepted")).alias("accepted"), F.percentile("score", 1 - TAIL, F.col("rejected")).alias("rejected")
     ).first()
     cut = float("-inf") if None in tuple(tails) else (tails["accepted"] + tails["rejected"]) / 2
     judged = parts.drop("score").join(scored.select(F.col("shape").alias("_shape"), "score"), "_shape", "left").drop("_shape")

@@ -69,6 +69,20 @@ def test_urls_like_rejected_ones_are_rejected(spark):
     assert url_filter.judge(spark.createDataFrame([], "url string"), rules).count() == 0
 
 
+def test_every_url_counts_not_every_kind(spark):
+    urls = [f"http://a.good.org/tea/{k}" for k in range(100, 400)] + ["http://a.good.org/gin/100"]
+    urls += [f"http://a.bad.net/gin/{k}" for k in range(100, 400)] + ["http://a.bad.net/tea/100", "http://q.example/tea/700", "http://q.example/gin/700"]
+    found = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), (("allow", "good.org", "/"), ("block", "bad.net", "/")))
+    assert {r.path: r.verdict for r in found.where("rule is null").collect()} == {"/tea/700": "allow", "/gin/700": "block"}
+
+
+def test_the_query_of_a_url_is_scored(spark):
+    urls = [f"http://a.good.org/?s=news{k}#x" for k in range(40)] + [f"http://a.bad.net/?s=casino{k}" for k in range(40)]
+    urls += ["http://q.example/?s=news7", "http://q.example/?s=casino7#news"]
+    found = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), (("allow", "good.org", "/"), ("block", "bad.net", "/")))
+    assert {r.url: r.verdict for r in found.where("rule is null").collect()} == {urls[-2]: "allow", urls[-1]: "block"}
+
+
 def test_main_text_of_unseen_pages():
     model, pages = main_text.train(), labelled_pages(200, seed=11)
     wrong = total = 0
