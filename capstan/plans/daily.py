@@ -25,6 +25,13 @@ from capstan.sources import pages
 from capstan.sources.tables import TableStore, read_input, workspace
 
 LATEST = "intermediate/latest_capture_per_posting"
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("term", T.StringType()),
+        *(T.StructField(name, T.LongType()) for name in ("pages_landed", "pages_failed", "pages_read", "postings")),
+    ]
+)
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("loaded_at", T.TimestampNTZType()),
@@ -70,15 +77,24 @@ class DailyRuns:
         """The category mart as it was published after each run."""
         return self._added("category_reports", REPORT_SCHEMA)
 
+    def audits(self) -> DataFrame:
+        """Pages landed, failed and read per run and term, runs without postings included."""
+        return self.store.read("run_audit", AUDIT_SCHEMA)
+
+    def _audit(self, landed: DataFrame) -> None:
+        """Keep the load audit of each run in `landed`; one that was kept for the same run before is replaced."""
+        audit = load_audit(pages.page_walk(pages.decode_pages(landed))).repartition("loaded_at")
+        audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("loaded_at").parquet(self.store.path("run_audit"))
+
     def load(self, landed: DataFrame, runs: list[datetime]) -> bool:
         """Load the pages of `runs`, of which the last is the newest; False if they hold no posting."""
         done = max(self.history.last_step(), 0)
         seq, t = done + 1, runs[-1]
         landed = landed.where(F.col("loaded_at").isin(runs))
+        self._audit(landed)
         staged = self._write("staging", seq, pages.raw_rows(pages.flatten_postings(landed)))
         if staged.isEmpty():
             return False
-        self._write("load_audit", seq, load_audit(pages.page_walk(pages.decode_pages(landed))))
         batch = self._write("raw/raw_postings", seq, staged if done else self.staged_before.unionByName(staged))
 
         # The latest captures so far and the new ones decide: the raw log is not read again.

@@ -70,3 +70,18 @@ def test_late_and_empty_runs(spark):
     counts = {r.loaded_at.day: r.posting_count for r in daily.run(land(*pages)).collect()}
     assert counts == {3: 1, 4: 3}
     assert typed_captures(daily.raw()).count() == 4
+
+
+def test_runs_without_postings_are_audited(spark):
+    """Made-up pages: all pages of the first and the last run failed."""
+    page = lambda day, status, body: (datetime(2027, 1, day, 6), "a", 1, status, body)
+    landed = [page(1, "error", None), page(2, "ok", json.dumps({"results": [{"id": "x", "salary_min": 1, "salary_max": 3}], "pagecount": 1})), page(3, "error", None)]
+    none = [spark.createDataFrame([], s) for s in (RAW_SCHEMA, RAW_SCHEMA, STORED_HISTORY_SCHEMA)]
+    daily = DailyRuns(spark, workspace(spark, "tests-daily-audit"), *none)
+    for _ in range(2):
+        reports = daily.run(spark.createDataFrame(landed, LANDED_PAGES_SCHEMA))
+        assert [r.loaded_at.day for r in reports.collect()] == [2]
+        audits = daily.audits().collect()
+        assert sorted((r.loaded_at, r.term, r.pages_failed, r.postings) for r in audits) == [
+            (datetime(2027, 1, 1, 6), "a", 1, 0), (datetime(2027, 1, 2, 6), "a", 0, 1), (datetime(2027, 1, 3, 6), "a", 1, 0),
+        ]
