@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capstan.llm import archives, bpe, language, main_text, mixing, near_vectors, quality, simhash, top_k, url_filter, vectors
+from capstan.llm import (
+    archives,
+    bpe,
+    language,
+    main_text,
+    merkle,
+    mixing,
+    near_vectors,
+    packing,
+    quality,
+    ranked_search,
+    simhash,
+    top_k,
+    url_filter,
+    vectors,
+)
 from capstan.llm.tables import read_table, stored
 from capstan.sources.tables import workspace
 
@@ -119,3 +134,29 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = read_table(spark, data_dir, "embeddings").where(vectors.is_finite("embedding"))
     rows = finite.select("vec_id", weights.alias("embedding"))
     return top_k.top_k(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the corpus, and what the proofs say of an altered copy.
+
+    In the copy, about half of the documents have lost their line breaks. Only those that had any
+    no longer lead to the root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    joined = F.replace(F.col("text"), F.lit("\n"), F.lit(""))
+    altered = F.when(_key_hash("doc_id", 2) == 0, merkle.row_digest([*columns, joined]))
+    documents = read_table(spark, data_dir, "documents").withColumn("copy", altered)
+    proofs = merkle.manifest(documents, [*columns, "text"], keep=["copy"])
+    folded = merkle.fold(F.coalesce("copy", "leaf"), "proof").alias("folded_root")
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest("proof").alias("proof_sha256"), folded)
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in windows of 2,048, nearly without padding."""
+    return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to look for leaked test data."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
