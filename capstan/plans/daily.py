@@ -81,18 +81,18 @@ class DailyRuns:
         """Pages landed, failed and read per run and term, runs without postings included."""
         return self.store.read("run_audit", AUDIT_SCHEMA)
 
-    def _audit(self, landed: DataFrame) -> None:
-        """Keep the load audit of each run in `landed`; one that was kept for the same run before is replaced."""
-        audit = load_audit(pages.page_walk(pages.decode_pages(landed))).repartition("loaded_at")
+    def _audit(self, parsed: DataFrame) -> None:
+        """Keep the load audit of each run in `parsed`; one that was kept for the same run before is replaced."""
+        audit = load_audit(pages.page_walk(pages.page_facts(parsed))).repartition("loaded_at")
         audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("loaded_at").parquet(self.store.path("run_audit"))
 
     def load(self, landed: DataFrame, runs: list[datetime]) -> bool:
         """Load the pages of `runs`, of which the last is the newest; False if they hold no posting."""
         done = max(self.history.last_step(), 0)
         seq, t = done + 1, runs[-1]
-        landed = landed.where(F.col("loaded_at").isin(runs))
-        self._audit(landed)
-        staged = self._write("staging", seq, pages.raw_rows(pages.flatten_postings(landed)))
+        parsed = self._write("parsed_pages", seq, pages.parse_bodies(landed.where(F.col("loaded_at").isin(runs))))
+        self._audit(parsed)
+        staged = self._write("staging", seq, pages.raw_rows(pages.flatten_parsed(parsed)))
         if staged.isEmpty():
             return False
         batch = self._write("raw/raw_postings", seq, staged if done else self.staged_before.unionByName(staged))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capstan.operators.captures import term_overlap
+from capstan.operators.fields import posting_fields
 from capstan.operators.loading import load_audit
 from capstan.operators.merge import insert_new, insert_new_single_batch
 from capstan.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -53,30 +54,52 @@ def _raw_log(spark: SparkSession, data_dir: str, purpose: str) -> RawLog:
 # Pages ------------------------------------------------------------------------------------
 
 
+def _written(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Write an intermediate table of its own and read it back, so that branches share the work."""
+    name = f"{name}/{uuid.uuid4().hex}"
+    store.overwrite(name, rows)
+    return store.read(name, rows.schema)
+
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of every landed page, parsed once."""
+    return _written(TableStore(spark, workspace(spark, "pages")), "facts", pages.decode_pages(_landed(spark, data_dir)))
+
+
+def _flat(spark: SparkSession, landed: DataFrame) -> DataFrame:
+    """The flat captures of landed pages, whose bodies are parsed once."""
+    return pages.flatten_parsed(_written(TableStore(spark, workspace(spark, "pages")), "parsed", pages.parse_bodies(landed)))
+
+
 def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.decode_pages(_landed(spark, data_dir))
 
 
 def walk_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.walk_pages(pages.decode_pages(_landed(spark, data_dir)))
+    return pages.walk_pages(_facts(spark, data_dir))
 
 
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.flatten_postings(_landed(spark, data_dir))
+    return _flat(spark, _landed(spark, data_dir))
 
 
 def failed_pages_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages the walk did not read, with the reason, written to their own table for refetching."""
     store = TableStore(spark, workspace(spark, "quarantine"))
-    return store.publish_and_read("quarantined_pages", pages.quarantined_pages(_landed(spark, data_dir)))
+    return store.publish_and_read("quarantined_pages", pages.quarantined_pages(_landed(spark, data_dir), _facts(spark, data_dir)))
 
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_audit(pages.page_walk(pages.decode_pages(_landed(spark, data_dir))))
+    return load_audit(pages.page_walk(_facts(spark, data_dir)))
 
 
 def term_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return term_overlap(pages.flatten_postings(_landed(spark, data_dir)))
+    return term_overlap(_flat(spark, _landed(spark, data_dir)))
+
+
+def posting_fields_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the job board sends in each run, of which type and how often."""
+    return posting_fields(_landed(spark, data_dir))
 
 
 # Tables and staging -----------------------------------------------------------------------
@@ -101,7 +124,7 @@ def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append("staging", read_input(spark, data_dir, "staged_postings"))
     landed = _landed(spark, data_dir)
     newest = landed.select(F.max("loaded_at")).scalar()
-    batch = pages.raw_rows(pages.flatten_postings(landed.where(F.col("loaded_at") == newest)))
+    batch = pages.raw_rows(_flat(spark, landed.where(F.col("loaded_at") == newest)))
     if not batch.isEmpty():
         store.append("staging", batch)
     return store.read("staging", RAW_SCHEMA)
@@ -170,8 +193,9 @@ def load_pages(landed: DataFrame, raw: RawLog, mode: str = "insert_new") -> Data
     store = raw.store
     store.ensure("staging", RAW_SCHEMA)
     raw.ensure()
-    store.append("load_audit", load_audit(pages.page_walk(pages.decode_pages(landed))))
-    store.append("staging", pages.raw_rows(pages.flatten_postings(landed)))
+    parsed = _written(store, "parsed_pages", pages.parse_bodies(landed))
+    store.append("load_audit", load_audit(pages.page_walk(pages.page_facts(parsed))))
+    store.append("staging", pages.raw_rows(pages.flatten_parsed(parsed)))
     staged = store.read("staging", RAW_SCHEMA)
     if staged.isEmpty():
         return staged

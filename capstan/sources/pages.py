@@ -30,44 +30,61 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Mark failed pages and read the outer level of every other body; works on streams too.
+#: Only standard JSON counts, and its texts may be of any length.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
-    A body is good when it is one JSON object and nothing else: put between brackets it must
-    parse as a list of exactly one element. Elements of `results` stay text, so that a
-    mistyped posting fails neither its page nor the postings beside it.
+#: The largest page count kept: beyond it a number no longer fits, and no page comes near it anyway.
+MOST_PAGES = float(2**62)
+
+
+def _listed() -> tuple[Column, Column]:
+    """The body as a list with a mark of its own behind it, parsed, and that mark."""
+    mark = F.concat(F.lit("end of page "), F.xxhash64("body").cast("string"))
+    return F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT), mark
+
+
+def is_good_page() -> Column:
+    """Whether a landed page arrived and its body is one JSON object and nothing else.
+
+    To tell, the body is put in a list before a mark of its own: that list must have exactly two
+    elements, the last being the mark. So an object cut short, or text after it, never passes.
     """
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
-    whole = pages.select(*PAGE_KEY, "status", "body", listed.alias("_listed"))
-    good = (F.col("status") == "ok") & F.col("body").rlike(r"^\s*\{") & (F.size("_listed") == 1)
-    doc = F.from_json(F.get("_listed", F.lit(0)), PAGE_BODY_SCHEMA)
-    return whole.select(
+    listed, mark = _listed()
+    whole = F.col("body").rlike(r"^\s*\{") & (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == mark)
+    return F.coalesce((F.col("status") == "ok") & whole, F.lit(False))
+
+
+def parse_bodies(landed: DataFrame) -> DataFrame:
+    """Each landed page with its facts and the texts of its `results`; works on streams too.
+
+    Elements of `results` stay text: a mistyped posting fails neither its page nor the postings
+    beside it. A failed page has no page count and no results; a page count that is missing or
+    no number is 1.
+    """
+    parsed = landed.withColumn("failed", ~is_good_page())
+    doc = F.when(~F.col("failed"), F.from_json(F.get(_listed()[0], F.lit(0)), PAGE_BODY_SCHEMA, STRICT))
+    pagecount = F.greatest(F.least(F.coalesce("doc.pagecount", F.lit(1.0)), F.lit(MOST_PAGES)), F.lit(-MOST_PAGES))
+    return parsed.withColumn("doc", doc).select(
         *PAGE_KEY,
         "status",
-        "body",
-        (~F.coalesce(good, F.lit(False))).alias("failed"),
-        F.when(good, doc).alias("doc"),
+        "failed",
+        F.when(~F.col("failed"), pagecount.cast("bigint")).alias("pagecount"),
+        F.when(~F.col("failed"), F.coalesce(F.size("doc.results"), F.lit(0))).alias("n_results"),
+        F.col("doc.results").alias("results"),
     )
 
 
-def decode_pages(landed: DataFrame) -> DataFrame:
-    """Per distinct page: failed flag, reported page count (1 if absent) and number of results.
+def page_facts(parsed: DataFrame) -> DataFrame:
+    """One row per page with the small facts that the walk needs.
 
     A page delivered twice lands as identical rows, which fold once only their facts are left.
     """
-    return page_facts(parse_bodies(landed)).distinct()
+    return parsed.select(*PAGE_KEY, "status", "failed", "pagecount", "n_results").distinct()
 
 
-def page_facts(doc: DataFrame) -> DataFrame:
-    """The small per-page facts the walk needs: failed, page count, number of results."""
-    results = F.col("doc.results")
-    return doc.select(
-        *PAGE_KEY,
-        "status",
-        "failed",
-        F.when(~F.col("failed"), F.coalesce(F.col("doc.pagecount"), F.lit(1)).cast("bigint")).alias("pagecount"),
-        F.when(~F.col("failed"), F.when(results.isNull(), F.lit(0)).otherwise(F.size(results))).alias("n_results"),
-    )
+def decode_pages(landed: DataFrame) -> DataFrame:
+    """Per distinct page: failed flag, reported page count (1 if absent) and number of results."""
+    return page_facts(parse_bodies(landed))
 
 
 def page_walk(decoded: DataFrame) -> DataFrame:
@@ -137,14 +154,22 @@ def _few(keys: DataFrame) -> DataFrame:
     return keys.hint("shuffle_hash")
 
 
-def quarantined_pages(landed: DataFrame) -> DataFrame:
-    """Every distinct landed page the walk did not read, with the reason and the landed body."""
-    walk = page_walk(decode_pages(landed)).where(~F.col("kept")).select(*PAGE_KEY, "reason")
+def quarantined_pages(landed: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Every distinct landed page the walk did not read, with the reason and the landed body.
+
+    `facts` are those of `landed`, if they are at hand.
+    """
+    walk = page_walk(decode_pages(landed) if facts is None else facts).where(~F.col("kept")).select(*PAGE_KEY, "reason")
     bodies = landed.select(*PAGE_KEY, "status", "body").join(_few(walk), PAGE_KEY)
     return bodies.select(*PAGE_KEY, "status", "reason", "body").distinct()
 
 
 def flatten_postings(landed: DataFrame) -> DataFrame:
+    """The flat captures of landed pages, for input that is cheap to read several times."""
+    return flatten_parsed(parse_bodies(landed))
+
+
+def flatten_parsed(parsed: DataFrame) -> DataFrame:
     """One flat capture row per element of `results` on a page the walk read.
 
     Nested display names and the category label are lifted; other keys are dropped. An
@@ -152,11 +177,10 @@ def flatten_postings(landed: DataFrame) -> DataFrame:
     are no objects give rows of NULLs. Pages delivered twice fold after flattening, by the
     place of each posting on its page.
     """
-    pages = parse_bodies(landed)
-    read = walk_pages(page_facts(pages).distinct()).select(*PAGE_KEY)
-    kept = pages.where(~F.col("failed")).select(*PAGE_KEY, "doc.results").join(_few(read), PAGE_KEY, "left_semi")
+    read = walk_pages(page_facts(parsed)).select(*PAGE_KEY)
+    kept = parsed.where(~F.col("failed")).select(*PAGE_KEY, "results").join(_few(read), PAGE_KEY, "left_semi")
     texts = kept.select(*PAGE_KEY, F.posexplode("results").alias("_place", "_text"))
-    posting = F.from_json("_text", POSTING_DOCUMENT_SCHEMA, {"allowNonNumericNumbers": "false"})
+    posting = F.from_json("_text", POSTING_DOCUMENT_SCHEMA, STRICT)
     docs = texts.select(*PAGE_KEY, "_place", posting.alias("d")).distinct()
     d = F.col("d")
     return docs.select(

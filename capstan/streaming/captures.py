@@ -157,7 +157,7 @@ def keep_load_audit(pages: DataFrame, store: TableStore, checkpoint: str, name:
         _replace(store, facts, new.withColumn("epoch", F.lit(epoch).cast("long")), "run_date", "epoch")
         dates = _parts(batch.select(F.to_date("loaded_at").alias("run_date")), "run_date")
         landed = store.read_if_any(facts, _with(new.drop("run_date").schema, _RUN_DATE, _EPOCH)).where(F.col("run_date").isin(dates))
-        audit = load_audit(page_walk(landed.drop("run_date", "epoch").distinct()))
+        audit = load_audit(page_walk(page_facts(landed)))
         _replace(store, name, audit.withColumn("run_date", F.to_date("loaded_at")), "run_date")
 
     _run_query(pages, publish, checkpoint)

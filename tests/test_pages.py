@@ -9,6 +9,9 @@ import json
 from datetime import datetime
 
 from capstan.schemas import LANDED_PAGES_SCHEMA
+from pyspark.sql import functions as F
+
+from capstan.operators.fields import posting_fields
 from capstan.sources.pages import decode_pages, flatten_postings, page_walk, quarantined_pages, walk_pages
 from capstan.sources.tables import read_input
 
@@ -167,6 +170,35 @@ def test_only_one_whole_json_object_is_a_good_page(spark):
     assert (rows[9].pagecount, rows[9].n_results) == (3, 3)
 
 
+def test_odd_bodies_fail_alone_and_odd_page_counts_stop_nothing(spark):
+    """Each odd page stands beside a good one whose posting still loads."""
+    good = '{"results":[{"id":"1"}],"pagecount":1}'
+    cases = [
+        ('{"results":[]}] trailing', None), ("{'results':[]}", None), ('{"pagecount":NaN}', None), ('{"results":[]},"x"', None), ('{"results":[],}', None),
+        ('{"pagecount":1e30}', 2**62), ('{"pagecount":-1e30}', -(2**62)), ('{"pagecount":"3"}', 1), ('{"a":"\\"]","pagecount":2}', 2),
+    ]
+    rows = [page(str(k), n, text) for k, (body_text, _) in enumerate(cases) for n, text in ((1, good), (2, body_text))]
+    decoded = {int(r.term): r for r in decode_pages(landed(spark, rows)).where("page = 2").collect()}
+    assert [(decoded[k].failed, decoded[k].pagecount) for k in range(len(cases))] == [(count is None, count) for _, count in cases]
+    assert flatten_postings(landed(spark, rows)).where("posting_id = '1'").count() == len(cases)
+
+
+def test_a_text_of_any_length_keeps_its_page(spark):
+    long = spark.range(1).select(F.lit(RUN).cast("timestamp_ntz").alias("loaded_at"), F.lit("t").alias("term"), F.lit(1).alias("page"), F.lit("ok").alias("status"), F.concat(F.lit('{"results":[{"id":"1","description":"'), F.repeat(F.lit("x"), F.lit(21_000_000)), F.lit('"}]}')).alias("body"))
+    assert [r.n for r in flatten_postings(long).select(F.length("description").alias("n")).collect()] == [21_000_000]
+
+
+def test_fields_are_counted_by_run_and_type(spark):
+    """Made-up postings: nested, null and mistyped fields, a page delivered twice, one that failed."""
+    documents = [{"id": "1", "company": {"display_name": "a", "deep": {"x": 1}}, "tags": [{"no": 1}]}, {"id": 2, "company": None, "ok": True}, "text", '{"no": 1}', None]
+    pages = [page("t", 1, body(documents)), page("t", 1, body(documents)), page("t", 9, body([{"id": "3"}])), page("u", 1, '{"results":[{"id":1}]'), page("v", 1, '{"results":{"id":1}}')]
+    got = {(r.field, r.json_type): (r.postings, r.run_postings) for r in posting_fields(landed(spark, pages)).collect()}
+    assert got == {
+        ("id", "string"): (2, 3), ("id", "number"): (1, 3), ("company", "object"): (1, 3), ("company", "null"): (1, 3), ("company.display_name", "string"): (1, 3),
+        ("company.deep", "object"): (1, 3), ("company.deep.x", "number"): (1, 3), ("tags", "array"): (1, 3), ("ok", "boolean"): (1, 3),
+    }
+
+
 def test_every_element_of_results_gives_a_row(spark):
     text = '{"results":["x",{"id":"2","salary_min":"NaN","salary_max":"Infinity"},null]}'
     rows = flatten_postings(landed(spark, [page("t", 1, text), page("t", 1, text)])).collect()

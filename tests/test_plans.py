@@ -69,3 +69,8 @@ def test_no_python_udf_in_the_hot_path(spark, sf001, job):
 def test_page_walk_gathers_no_term_into_one_window(spark, sf001):
     text = plan(ingest.walk_pages(spark, sf001))
     assert operators(text, "Window") == 0
+
+
+@pytest.mark.parametrize("job", [ingest.flatten_postings, ingest.load_audit_job, ingest.walk_pages])
+def test_page_bodies_are_parsed_once_for_all_branches(spark, sf001, job):
+    assert "landed_pages" not in plan(job(spark, sf001))
