@@ -127,6 +127,35 @@ def scd2_history(
     )
 
 
+def changed_keys(history: DataFrame, new: DataFrame, key: str = KEY, check_cols: Sequence[str] = TRACKED) -> DataFrame:
+    """The keys whose history typed captures `new` may change, wherever in time they belong.
+
+    A capture changes nothing when it repeats the tracked columns of the version that was valid
+    then. At the start of a version it may, as the version has its other columns from there.
+    """
+    seen = dedup_per_key_and_run(new.where(F.col(key).isNotNull()), key).select(key, "loaded_at", F.struct(*check_cols).alias("_new"))
+    known = history.select(F.col(key).alias("_key"), "valid_from", "valid_to", F.struct(*check_cols).alias("_old"))
+    same = ~row_changed([F.col(f"_old.{c}") for c in check_cols], [F.col(f"_new.{c}") for c in check_cols])
+    within = (F.col("valid_from") < F.col("loaded_at")) & (F.col("valid_to").isNull() | (F.col("loaded_at") < F.col("valid_to")))
+    return seen.join(known, (F.col(key) == F.col("_key")) & within & same, "left_anti").select(key).distinct()
+
+
+HISTORY_CHANGES = "scd_id string, posting_id string, valid_from timestamp_ntz, change string, old_valid_to timestamp_ntz, new_valid_to timestamp_ntz"
+
+
+def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions that were added to a history, removed from it, or got another end."""
+    old = before.select("scd_id", F.struct(KEY, "valid_from", "valid_to").alias("_old"))
+    new = after.select("scd_id", F.struct(KEY, "valid_from", "valid_to").alias("_new"))
+    both = old.join(new, "scd_id", "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    version = F.coalesce("_new", "_old")
+    return both.select(
+        "scd_id", version[KEY].alias(KEY), version["valid_from"].alias("valid_from"), change.alias("change"),
+        F.col("_old.valid_to").alias("old_valid_to"), F.col("_new.valid_to").alias("new_valid_to"),
+    )
+
+
 def valid_at(t: Column) -> Column:
     return (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
 

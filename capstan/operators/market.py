@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capstan.functions import micros_since_epoch, ntz_literal
+from capstan.functions import micros_since_epoch
 from capstan.operators.history import dedup_per_key_and_run
+from capstan.operators.spans import groups_of_span, levels
 
 KEY = "posting_id"
 
@@ -16,9 +17,6 @@ WORD = r"[\p{L}\p{M}\p{Nd}]+"
 #: Bounds this many times above or below what the company usually pays are far out.
 FAR = 3
 
-#: Sums that salaries enter and leave must not gather rounding errors.
-EXACT = "decimal(28,8)"
-
 
 def _midpoint() -> Column:
     return (F.col("salary_min") + F.col("salary_max")) / 2
@@ -28,33 +26,22 @@ def live_postings_by_run(typed: DataFrame) -> DataFrame:
     """Postings live at each run and their mean midpoint, per category.
 
     A posting is live from its first to its last capture, with the values of its latest capture
-    so far. Captures become changes of a category's totals, which are summed up run by run; so
-    the work follows the captures, not postings times runs. The calendar has a row per run.
+    so far. Each capture counts for a span of runs, and spans are added up by few groups of runs;
+    so the work follows the captures, not postings times runs, and no sum is ever taken back.
     """
     runs = sorted(r[0] for r in typed.select("loaded_at").distinct().collect())
-    if not runs:
-        return typed.select("loaded_at", "category", F.lit(0).cast("long").alias("live_postings"), _midpoint().alias("avg_salary"))
-    following = dict(zip(runs, [*runs[1:], None], strict=True))
-    calendar = typed.sparkSession.createDataFrame(list(following.items()), "loaded_at timestamp_ntz, _after timestamp_ntz")
-    captures = dedup_per_key_and_run(typed.where(F.col(KEY).isNotNull()))
-    in_order = Window.partitionBy(KEY).orderBy("loaded_at")
-    spans = captures.withColumn("_next", F.lead("loaded_at").over(in_order)).join(F.broadcast(calendar), "loaded_at")
-    start, end = F.struct("loaded_at", F.lit(1).alias("n")), F.struct(F.coalesce("_next", "_after").alias("loaded_at"), F.lit(-1).alias("n"))
-    changes = spans.select("category", _midpoint().cast(EXACT).alias("_mid"), F.inline(F.array(start, end))).where("loaded_at IS NOT NULL")
-    totals = changes.groupBy("loaded_at", "category").agg(
-        F.sum("n").alias("live"), F.count_if(F.col("_mid").isNotNull() & (F.col("n") > 0)).alias("in"),
-        F.count_if(F.col("_mid").isNotNull() & (F.col("n") < 0)).alias("out"), F.coalesce(F.sum(F.col("n") * F.col("_mid")), F.lit(0)).cast(EXACT).alias("paid"),
-    )
-    every = totals.select("category").distinct().select("category", F.explode(F.array(*map(ntz_literal, runs))).alias("loaded_at"))
-    filled = every.select("loaded_at", "category", *(F.lit(0).alias(c) for c in ("live", "in", "out")), F.lit(0).cast(EXACT).alias("paid")).unionByName(totals)
-    so_far = Window.partitionBy("category").orderBy("loaded_at")
-    summed = filled.groupBy("loaded_at", "category").agg(*(F.sum(c).alias(c) for c in ("live", "in", "out", "paid")))
-    paying = F.sum(F.col("in") - F.col("out")).over(so_far)
-    live = summed.select(
-        "loaded_at", "category", F.sum("live").over(so_far).alias("live_postings"),
-        F.when(paying > 0, F.sum("paid").over(so_far).cast("double") / paying).alias("avg_salary"),
+    top = levels(len(runs))
+    calendar = typed.sparkSession.createDataFrame(list(enumerate(runs)), "_at int, loaded_at timestamp_ntz")
+    captures = dedup_per_key_and_run(typed.where(F.col(KEY).isNotNull())).join(F.broadcast(calendar), "loaded_at")
+    following = F.lead("_at").over(Window.partitionBy(KEY).orderBy("_at"))
+    spans = captures.select("category", _midpoint().alias("_mid"), "_at", F.coalesce(following, F.col("_at") + 1).alias("_end"))
+    totals = spans.select("category", "_mid", F.inline(groups_of_span(F.col("_at"), F.col("_end"), top))).groupBy("category", "level", "group").agg(
+        F.count("*").alias("_live"), F.sum("_mid").alias("_paid"), F.count("_mid").alias("_paying")
     )
-    return live.where("live_postings > 0")
+    size = F.pow(F.lit(2), F.col("level")).cast("int")
+    each = totals.select("*", F.explode(F.sequence(F.col("group") * size, (F.col("group") + 1) * size - 1)).alias("_at"))
+    live = each.groupBy("_at", "category").agg(F.sum("_live").alias("live_postings"), (F.sum("_paid") / F.nullif(F.sum("_paying"), F.lit(0))).alias("avg_salary"))
+    return live.join(F.broadcast(calendar), "_at").select("loaded_at", "category", "live_postings", "avg_salary")
 
 
 def demand_and_pay_by_word(postings: DataFrame) -> DataFrame:

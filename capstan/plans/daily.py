@@ -25,6 +25,7 @@ from capstan.sources import pages
 from capstan.sources.tables import TableStore, read_input, workspace
 
 LATEST = "intermediate/latest_capture_per_posting"
+MART = "marts/agg_postings_by_category"
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("loaded_at", T.TimestampNTZType()),
@@ -47,19 +48,19 @@ class DailyRuns:
     """The raw log, staging, history and models of a daily operation, below `root`.
 
     `raw`, `staged` and `stored_history` are the tables as they were before the first run. They
-    are read in place; what the runs add lies in `root`, in one folder per table and step.
+    are read in place; what the runs add lies in `root`, in one folder per table and step. With
+    `keep`, only the models of the last so many runs stay readable, for going back after a bad run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, raw: DataFrame, staged: DataFrame, stored_history: DataFrame):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, raw: DataFrame, staged: DataFrame, stored_history: DataFrame, keep: int | None = None):
+        self.spark, self.keep = spark, keep
         self.store = TableStore(spark, root)
         self.raw_before, self.staged_before = raw.select(*RAW_COLUMNS), staged.select(*RAW_COLUMNS)
         self.history = StoredHistory(spark, self.store.path("snapshots/posting_history"), typed_history(stored_history))
 
     def _write(self, table: str, seq: int, rows: DataFrame) -> DataFrame:
-        path = f"{self.store.path(table)}/seq={seq}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.store.overwrite(f"{table}/seq={seq}", rows)
+        return self.store.read(f"{table}/seq={seq}", rows.schema)
 
     def _added(self, table: str, schema: T.StructType) -> DataFrame:
         """What the completed steps have added to `table`."""
@@ -104,7 +105,7 @@ class DailyRuns:
         versions: dict[str, str] = {}
 
         def write(name: str, df: DataFrame) -> DataFrame:
-            versions[name] = self.store.write_version(name, df)
+            versions[name] = self.store.write_version(name, df, seq)
             return self.store.read_version(name, versions[name], df.schema)
 
         latest = write(LATEST, latest_capture_per_posting(known.unionByName(typed_captures(batch).select(*MODEL_COLUMNS))))
@@ -113,13 +114,31 @@ class DailyRuns:
         self._write("data_tests", seq, data_tests(batch, latest))
         self.store.mark_published_many(versions)
 
-        mart = self.store.read_published("marts/agg_postings_by_category", T.StructType(REPORT_SCHEMA.fields[1:]))
+        mart = self.store.read_published(MART, T.StructType(REPORT_SCHEMA.fields[1:]))
         report = mart.select(F.lit(t).cast("timestamp_ntz").alias("loaded_at"), "*")
         self._write("category_reports", seq, report)
         self.history.record(seq, *runs)
-        self.store.truncate(f"staging/seq={seq}", RAW_SCHEMA)
+        self._clear(seq)
         return True
 
+    def _clear(self, seq: int) -> None:
+        """Empty staging after a finished run, drop what only that run needed, and retire old versions."""
+        self.store.truncate(f"staging/seq={seq}", RAW_SCHEMA)
+        self.store.remove(f"parsed_pages/seq={seq}")
+        if self.keep:
+            self.store.keep_versions(self.keep)
+            self.history.drop_open_set(seq - self.keep)
+
+    def kept_reports(self) -> DataFrame:
+        """The category mart of every run whose models are still there, read from its own version."""
+        runs = {r.seq: r.run_at for r in self.history.progress().groupBy("seq").agg(F.max("run_at").alias("run_at")).collect()}
+        schema, found = T.StructType(REPORT_SCHEMA.fields[1:]), self.spark.createDataFrame([], REPORT_SCHEMA)
+        for version in self.store.all_versions().get(MART, []):
+            if at := runs.pop(int(version.rsplit("-", 1)[1]), None):
+                mart = self.store.read_version(MART, version, schema)
+                found = found.unionByName(mart.select(F.lit(at).cast("timestamp_ntz").alias("loaded_at"), "*"))
+        return found
+
     def run(self, landed: DataFrame, most: int | None = None) -> DataFrame:
         """Load every landed run not loaded yet, in time order, at most `most` of them; all reports.
 
@@ -145,3 +164,11 @@ def daily_runs_end_to_end(spark: SparkSession, data_dir: str, root: str | None =
     """
     before = [read_input(spark, data_dir, name) for name in ("raw_postings", "staged_postings", "posting_history")]
     return DailyRuns(spark, workspace(spark, "daily", root), *before).run(read_input(spark, data_dir, "landed_pages"))
+
+
+def published_versions_kept(spark: SparkSession, data_dir: str, keep: int = 3, root: str | None = None) -> DataFrame:
+    """Daily operation with bounded storage: the category mart as each of the last `keep` runs published it."""
+    before = [read_input(spark, data_dir, name) for name in ("raw_postings", "staged_postings", "posting_history")]
+    daily = DailyRuns(spark, workspace(spark, "daily", root), *before, keep=keep)
+    daily.run(read_input(spark, data_dir, "landed_pages"))
+    return daily.kept_reports()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.staging import typed_captures
 from capstan.operators.metrics import time_spine
 from capstan.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, MODEL_COLUMNS
+from capstan.sources.layers import LayeredTable
 from capstan.sources.tables import TableStore, read_input, workspace
 
 KEY = "posting_id"
@@ -56,6 +57,7 @@ class StoredHistory:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = spark.createDataFrame([], HISTORY_SCHEMA) if base is None else base
+        self.steps = TableStore(spark, f"{self.root}/steps")
 
     def progress(self) -> DataFrame:
         try:
@@ -94,7 +96,11 @@ class StoredHistory:
         """Snapshot `source` into the open set left by the step before; the caller records the step."""
         stepped = history.scd2_snapshot_step(self._open_after(seq - 1), source, t)
         split = stepped.withColumn("open", F.col("valid_to").isNull())
-        split.write.mode("overwrite").partitionBy("open").parquet(f"{self.root}/steps/seq={seq}")
+        self.steps.overwrite(f"seq={seq}", split, "open")
+
+    def drop_open_set(self, seq: int) -> None:
+        """Remove the open versions after step `seq`, if this object wrote them; later steps hold newer ones."""
+        self.steps.remove(f"seq={seq}/open=true")
 
     def snapshot(self, source: DataFrame, t: datetime) -> DataFrame:
         """Take one snapshot and return the history; a source without changes leaves it as it was."""
@@ -189,6 +195,59 @@ def scd2_replay_runs(spark: SparkSession, data_dir: str, root: str | None = None
     return replay.run(read_input(spark, data_dir, "raw_postings"))
 
 
+# Runs in any order ------------------------------------------------------------------------
+
+
+def _newest_lists(layers: DataFrame) -> DataFrame:
+    """Of each posting the versions that the last batch to touch it wrote; a layer holds all of a posting's."""
+    last = F.max("batch").over(Window.partitionBy(KEY))
+    return layers.withColumn("_last", last).where("batch = _last").drop("_last")
+
+
+class CorrectedHistory:
+    """A history that takes captures in any order, as if each had come at its own time.
+
+    A batch looks up the versions that were valid when its captures were taken. Most repeat what
+    these say and change nothing. Only the other postings are worked out anew, from all their
+    captures, and written as one layer; whatever else the history holds is not written again.
+    """
+
+    def __init__(self, store: TableStore, name: str = "posting_history"):
+        self.store, self.name = store, name
+        self.table = LayeredTable(store, name, HISTORY_SCHEMA, _newest_lists)
+
+    def begin(self, captures: DataFrame) -> None:
+        """Start with the history of all typed captures so far, as batch 0."""
+        self.table.add(0, history.scd2_history(captures))
+
+    def take(self, batch: int, new: DataFrame, captures: DataFrame) -> DataFrame:
+        """Fit typed captures `new` in; `captures` holds these and all before. The versions of all postings touched.
+
+        The first batch has number 0 or, after `begin`, 1. A batch may be repeated.
+        """
+        touched = f"{self.name}/touched/batch={batch}"
+        self.store.overwrite(touched, history.changed_keys(self.table.read(before=batch), new))
+        keys = self.store.read(touched, T.StructType([HISTORY_SCHEMA[KEY]]))
+        # Captures sorted by posting then need not all be read.
+        low, high = keys.agg(F.min(KEY), F.max(KEY)).first()
+        theirs = captures.where(F.col(KEY).between(F.lit(low), F.lit(high))).join(keys, KEY, "left_semi")
+        return self.table.add(batch, history.scd2_history(theirs))
+
+    def correct(self, batch: int, new: DataFrame, captures: DataFrame) -> None:
+        """As `take`, and note which versions that added, removed or changed."""
+        after = self.take(batch, new, captures)
+        before = self.table.read(before=batch).join(after.select(KEY).distinct(), KEY, "left_semi")
+        self.store.overwrite(f"{self.name}/corrections/batch={batch}", history.history_changes(before, after))
+
+    def corrections(self) -> DataFrame:
+        """What each batch that was taken by `correct` has corrected, with its number in `batch`."""
+        schema = T.StructType([*T.StructType.fromDDL(history.HISTORY_CHANGES).fields, T.StructField("batch", T.LongType())])
+        return self.store.read_if_any(f"{self.name}/corrections", schema)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 # Nightly transform ------------------------------------------------------------------------
 
 

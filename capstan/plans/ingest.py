@@ -8,10 +8,12 @@ Staging is a working table of the job, seeded with the folder's staged_postings.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capstan.operators.captures import term_overlap
 from capstan.operators.fields import posting_fields
@@ -184,34 +186,83 @@ def merge_staged_append(spark: SparkSession, data_dir: str) -> DataFrame:
 # Whole loads ------------------------------------------------------------------------------
 
 
-def load_pages(landed: DataFrame, raw: RawLog, mode: str = "insert_new") -> DataFrame:
-    """Load every landed run into the raw log and return the appended rows.
+_LOADS = T.StructType([T.StructField("load", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())])
 
-    The batch is staged, merged and staging is cleared; a load that yields no postings
-    writes nothing. Failed pages per run and term are written to an audit table.
+
+class RepeatableLoads:
+    """Loads of landed pages into a raw log; one that was stopped anywhere is simply started again.
+
+    `raw` and `staged` are the tables as they were before the first load. Below `root`, each load
+    has folders of its own for what it stages and adds, and counts only once it was listed, as its
+    last act. So an attempt replaces what the one before it left, readers never see half a load,
+    and a run that was loaded is not loaded again. Staged rows belong to the load that follows.
     """
-    store = raw.store
-    store.ensure("staging", RAW_SCHEMA)
-    raw.ensure()
-    parsed = _written(store, "parsed_pages", pages.parse_bodies(landed))
-    store.append("load_audit", load_audit(pages.page_walk(pages.page_facts(parsed))))
-    store.append("staging", pages.raw_rows(pages.flatten_parsed(parsed)))
-    staged = store.read("staging", RAW_SCHEMA)
-    if staged.isEmpty():
-        return staged
-    rows = insert_new(staged, raw.read()) if mode == "insert_new" else staged
-    # Each increment has a folder of its own: its rows stay readable after later loads.
-    name = f"increments/{uuid.uuid4().hex}"
-    store.overwrite(name, rows)
-    increment = store.read(name, RAW_SCHEMA)
-    raw.append(increment)
-    store.truncate("staging", RAW_SCHEMA)
-    return increment
+
+    def __init__(self, spark: SparkSession, root: str, raw: DataFrame, staged: DataFrame | None = None, mode: str = "append"):
+        if mode not in ("append", "insert_new"):
+            raise ValueError(f"unknown load mode {mode!r}")
+        self.store, self.mode = TableStore(spark, root), mode
+        self.raw_before = raw.select(*RAW_COLUMNS)
+        self.staged_before = spark.createDataFrame([], RAW_SCHEMA) if staged is None else staged.select(*RAW_COLUMNS)
+
+    def finished(self) -> DataFrame:
+        """The runs loaded so far, with the number of their load."""
+        return self.store.read_if_any("loads", _LOADS)
+
+    def _last(self) -> int:
+        return self.finished().agg(F.coalesce(F.max("load"), F.lit(0))).first()[0]
+
+    def _rows(self, table: str, which: Column) -> DataFrame:
+        return self.store.read_if_any(table, T.StructType([*RAW_SCHEMA.fields, _LOADS["load"]])).where(which).select(*RAW_COLUMNS)
+
+    def staging(self) -> DataFrame:
+        """What waits to be loaded; empty after every finished load."""
+        last = self._last()
+        waiting = self._rows("staging", F.col("load") > last)
+        return waiting if last else self.staged_before.unionByName(waiting)
+
+    def added(self) -> DataFrame:
+        """The rows that all finished loads have added."""
+        return self._rows("raw_postings", F.col("load") <= self._last())
+
+    def raw(self) -> DataFrame:
+        return self.raw_before.unionByName(self.added())
+
+    def load(self, landed: DataFrame, after_write: Callable[[str], None] = lambda table: None) -> bool:
+        """Load the runs in `landed` that were not loaded before; False if they hold no posting.
+
+        `after_write` is called with the name of each table once it was written.
+        """
+        landed = landed.join(F.broadcast(self.finished().select(F.col("run_at").alias("loaded_at"))), "loaded_at", "left_anti")
+        runs, number = [r[0] for r in landed.select("loaded_at").distinct().collect()], self._last() + 1
+        if not runs:
+            return False
+        parsed = _written(self.store, "parsed_pages", pages.parse_bodies(landed))
+        self.store.overwrite(f"load_audit/load={number}", load_audit(pages.page_walk(pages.page_facts(parsed))))
+        rows = _written(self.store, "flat", pages.raw_rows(pages.flatten_parsed(parsed)))
+        if rows.isEmpty():
+            return False
+        self.store.overwrite(f"staging/load={number}", rows)
+        after_write("staging")
+        staged = self.staging()
+        self.store.overwrite(f"raw_postings/load={number}", insert_new(staged, self.raw()) if self.mode == "insert_new" else staged)
+        after_write("raw_postings")
+        self.store.overwrite(f"loads/load={number}", self.store.spark.createDataFrame([(run,) for run in runs], "run_at timestamp_ntz"))
+        self.store.remove(f"staging/load={number}")
+        return True
+
+
+def _load_all(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    loads = RepeatableLoads(spark, workspace(spark, "ingest"), read_input(spark, data_dir, "raw_postings"), mode=mode)
+    loads.load(_landed(spark, data_dir))
+    return loads.added()
 
 
 def ingest_pages_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_pages(_landed(spark, data_dir), _raw_log(spark, data_dir, "ingest"), "insert_new")
+    """Load every landed run, insert-only; the rows added."""
+    return _load_all(spark, data_dir, "insert_new")
 
 
 def ingest_pages_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_pages(_landed(spark, data_dir), _raw_log(spark, data_dir, "ingest"), "append")
+    """Append every posting of every landed run; the rows added."""
+    return _load_all(spark, data_dir, "append")

@@ -5,6 +5,10 @@ Spark's file commit protocol, so a failed job leaves no visible part files. Vers
 tables are written to a fresh folder first and only then recorded in the store's small
 publish log, so readers never see a half-written version; several tables can be
 published by one log append. The store assumes a single writer.
+
+Old versions can be retired: they are first listed as such, so that nobody starts to read them,
+and then removed. A store object removes only what it wrote itself; what earlier ones left is
+theirs who own the folder, and `retired` lists it.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +72,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,20 +96,35 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a plain table; only safe when `df` does not read the same table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+    def overwrite(self, name: str, df: DataFrame, *parts: str) -> None:
+        """Replace a plain table, split into folders by `parts`; only safe when `df` does not read the same table."""
+        df.write.mode("overwrite").partitionBy(*parts).parquet(self.path(name))
+        self._written.add(self.path(name))
+
+    def remove(self, name: str) -> bool:
+        """Remove the folder of a table, a version or a part if this object wrote it; whether it did."""
+        path = self.path(name)
+        if not self._written & {path, path.rsplit("/", 1)[0]}:
+            return False
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.discard(path)
+        return True
 
     def truncate(self, name: str, schema: T.StructType) -> None:
         self.overwrite(name, self.spark.createDataFrame([], schema))
 
     # Versioned tables: history, fact table, marts.
 
-    def write_version(self, name: str, df: DataFrame) -> str:
-        """Write `df` as a new, not yet published version of `name`; returns the version."""
+    def write_version(self, name: str, df: DataFrame, number: int | None = None) -> str:
+        """Write `df` as a new, not yet published version of `name`; returns the version.
+
+        `number`, such as that of the run behind it, becomes the last part of the version's name.
+        """
         # Names sort by write time, so the publish log can break timestamp ties by name.
-        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + ("" if number is None else f"-{number}")
         df.write.mode("errorifexists").parquet(self.version_path(name, version))
+        self._written.add(self.version_path(name, version))
         return version
 
     def mark_published(self, name: str, version: str) -> None:
@@ -138,16 +159,47 @@ class TableStore:
         """Publish `df` and return the published rows, read back from the written files."""
         return self.read_version(name, self.publish(name, df), df.schema)
 
+    def _log(self, name: str) -> DataFrame:
+        return self.read_if_any(name, _PUBLISH_LOG_SCHEMA)
+
     def current_versions(self) -> dict[str, str]:
         """The most recently published version of every table by name."""
-        try:
-            log = self.spark.read.schema(_PUBLISH_LOG_SCHEMA).parquet(f"{self.root}/_published")
-            newest = log.groupBy("table").agg(F.max_by("version", F.struct("published_at", "version")).alias("version"))
-            return {r["table"]: r["version"] for r in newest.collect()}
-        except Exception as exc:  # a store that never published has no log folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
+        newest = self._log("_published").groupBy("table").agg(F.max_by("version", F.struct("published_at", "version")).alias("version"))
+        return {r["table"]: r["version"] for r in newest.collect()}
+
+    def all_versions(self) -> dict[str, list[str]]:
+        """The published versions of every table that were not retired, newest first."""
+        there = self._log("_published").join(self._log("_retired"), ["table", "version"], "left_anti")
+        found: dict[str, list[str]] = {}
+        for row in there.orderBy(F.desc("published_at"), F.desc("version")).collect():
+            found.setdefault(row["table"], []).append(row["version"])
+        return found
+
+    def keep_versions(self, keep: int, names: Sequence[str] | None = None) -> None:
+        """Retire all but the newest `keep` versions of the named tables, or of all, and remove their folders.
+
+        Versions with the same number come from a run that was repeated, and only the newest counts.
+        Versions that are published where they lie, as paths of their own, stay there.
+        """
+        old = []
+        for name, versions in self.all_versions().items():
+            kept: set[str] = set()
+            for version in versions if names is None or name in names else ():
+                number = version.rsplit("-", 1)[-1]
+                if number not in kept and len(kept) < keep:
+                    kept.add(number)
+                elif "/" not in version:
+                    old.append((name, version))
+        if not old:
+            return
+        log = self.spark.createDataFrame(old, "table string, version string").withColumn("published_at", F.localtimestamp())
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/_retired")
+        for name, version in old:
+            self.remove(f"{name}/{version}")
+
+    def retired(self) -> DataFrame:
+        """Every version retired so far, with the time at which it was; its folder may be removed."""
+        return self._log("_retired").withColumnRenamed("published_at", "retired_at")
 
     def current_version(self, name: str) -> str | None:
         """The most recently published version of `name`, or None if none was published."""

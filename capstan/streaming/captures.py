@@ -1,35 +1,36 @@
 """Models kept current while captures or landed pages arrive as a stream.
 
-A micro-batch changes few keys of a large table. So the tables are split, by a hash of the
-posting id or by run date, and a batch rewrites only the parts that it touches. What a batch
-adds is kept under the batch's number, and parts are worked out again from what is kept, so
-a batch that is repeated after a stop changes nothing. No stream holds state of its own.
+A micro-batch changes few rows of a large table. Tables by posting therefore gather a small layer
+of files per batch, which readers merge and a later step folds together; tables by run are split
+by run date, and a batch rewrites only the dates that it touches. What a batch adds is kept under
+the batch's number, so one that is repeated after a stop changes nothing. No stream holds state
+of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capstan.operators import captures as capture_reports
 from capstan.operators.dedup import latest_capture_per_posting
-from capstan.operators.history import scd2_history
 from capstan.operators.loading import load_audit
 from capstan.operators.staging import typed_captures
-from capstan.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, MODEL_COLUMNS, RAW_SCHEMA
+from capstan.plans.history import CorrectedHistory
+from capstan.schemas import HISTORY_SCHEMA, MODEL_COLUMNS, RAW_SCHEMA
 from capstan.sources.pages import page_facts, page_walk, parse_bodies
+from capstan.sources.layers import LayeredTable
 from capstan.sources.tables import TableStore
 
 KEY = "posting_id"
 
-#: Parts that tables by posting are split into. A table keeps the number that it began with.
-BUCKETS = 16
+#: Layers that tables by posting gather before they are folded into one.
+MOST_LAYERS = 16
 
 _MODEL_SCHEMA = T.StructType(HISTORY_SCHEMA.fields[: len(MODEL_COLUMNS)])
-_BUCKET = T.StructField("bucket", T.IntegerType())
 _EPOCH = T.StructField("epoch", T.LongType())
 _RUN_DATE = T.StructField("run_date", T.DateType())
 
@@ -61,12 +62,8 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     return T.StructType([*schema.fields, *fields])
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
-
-
 def _parts(df: DataFrame, part: str) -> list:
-    """The parts of a table that the rows of `df` fall into: few, as buckets or run dates are."""
+    """The parts of a table that the rows of `df` fall into: few, as run dates are."""
     return [r[0] for r in df.select(part).distinct().collect()]
 
 
@@ -77,22 +74,17 @@ def _replace(store: TableStore, name: str, rows: DataFrame, *parts: str) -> None
 
 
 def keep_latest_postings(
-    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "latest_postings", buckets: int = BUCKETS
+    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "latest_postings", most_layers: int = MOST_LAYERS
 ) -> DataFrame:
     """Maintain the latest capture per posting in table `name` from a stream of raw captures.
 
-    A late capture never wins over one with a greater loaded_at, whatever the arrival order.
+    A batch writes the latest of its own captures and looks at no others. Merging decides by
+    loaded_at, so a late capture never wins over a newer one, whatever the arrival order.
     """
-    schema = _with(_MODEL_SCHEMA, _BUCKET)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        new = typed_captures(batch).select(*MODEL_COLUMNS)
-        known = store.read_if_any(name, schema).where(F.col("bucket").isin(_parts(new.select(_bucket(buckets).alias("bucket")), "bucket")))
-        latest = latest_capture_per_posting(known.select(*MODEL_COLUMNS).unionByName(new))
-        _replace(store, name, latest.withColumn("bucket", _bucket(buckets)), "bucket")
-
-    _run_query(captures, upsert, checkpoint)
-    return store.read_if_any(name, schema).select(*MODEL_COLUMNS)
+    table = LayeredTable(store, name, _MODEL_SCHEMA, latest_capture_per_posting)
+    _run_query(captures, lambda batch, epoch: table.add(epoch, latest_capture_per_posting(typed_captures(batch))), checkpoint)
+    table.compact(most_layers)
+    return table.read()
 
 
 def keep_captures_per_run(
@@ -113,24 +105,25 @@ def keep_captures_per_run(
 
 
 def keep_history(
-    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "posting_history", buckets: int = BUCKETS
+    captures: DataFrame, store: TableStore, checkpoint: str, name: str = "posting_history", most_layers: int = MOST_LAYERS
 ) -> DataFrame:
     """Maintain the type 2 history from a capture stream, one snapshot per arriving batch.
 
-    A batch rebuilds the history of the buckets it touches from all their captures, so a row
-    arriving after later runs is placed by its loaded_at.
+    The captures are kept, sorted by posting within a batch. A batch rebuilds the history of those
+    postings only that it changes, so a row arriving after later runs is placed by its loaded_at.
     """
-    log = f"{name}_captures"
+    kept = CorrectedHistory(store, name)
 
     def snapshot(batch: DataFrame, epoch: int) -> None:
-        new = typed_captures(batch).where(F.col(KEY).isNotNull()).select(*MODEL_COLUMNS)
-        new = new.withColumn("bucket", _bucket(buckets)).withColumn("epoch", F.lit(epoch).cast("long"))
-        _replace(store, log, new, "bucket", "epoch")
-        touched = store.read_if_any(log, _with(_MODEL_SCHEMA, _BUCKET, _EPOCH)).where(F.col("bucket").isin(_parts(new, "bucket")))
-        _replace(store, name, scd2_history(touched).withColumn("bucket", _bucket(buckets)), "bucket")
+        typed = typed_captures(batch).where(F.col(KEY).isNotNull()).select(*MODEL_COLUMNS)
+        log = f"{name}_captures/epoch={epoch}"
+        store.overwrite(log, typed.repartitionByRange(KEY).sortWithinPartitions(KEY))
+        so_far = store.read(f"{name}_captures", _with(_MODEL_SCHEMA, _EPOCH)).where(F.col("epoch") <= epoch)
+        kept.take(epoch, store.read(log, _MODEL_SCHEMA), so_far)
 
     _run_query(captures, snapshot, checkpoint)
-    return store.read_if_any(name, _with(HISTORY_SCHEMA, _BUCKET)).select(*HISTORY_COLUMNS)
+    kept.table.compact(most_layers)
+    return kept.read()
 
 
 AUDIT_SCHEMA = T.StructType(

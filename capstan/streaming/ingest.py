@@ -4,7 +4,8 @@ Pages may land late, twice, in any order and over any number of increments, and
 that a run is complete. So the loader keeps, by run date, the pages landed so far and the
 postings readable on them. An increment replaces both for the dates it touches and leaves the
 others alone. The rows added to the raw log follow from the readable postings: an id that the
-log did not hold before belongs to its earliest run, whichever run landed first.
+log did not hold before belongs to its earliest run, whichever run landed first. They are worked
+out once after new pages came, and published as a table that readers simply scan.
 
 Every step replaces whole date partitions, so one that was stopped midway is simply repeated
 from the stream's checkpoint and adds nothing twice.
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 from capstan.operators.loading import load_audit
 from capstan.operators.merge import insert_new, known_keys
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from capstan.sources.pages import decode_pages, flatten_postings, page_walk
+from capstan.sources.pages import flatten_parsed, page_facts, page_walk, parse_bodies
+from capstan.sources.tables import TableStore
 
 _DATE = T.StructField("run_date", T.DateType())
 _EPOCH = T.StructField("epoch", T.LongType())
@@ -40,15 +42,10 @@ class IncrementalIngest:
         self.root = root.rstrip("/")
         self.existing_raw = existing_raw.select(*RAW_COLUMNS)
         self.checkpoint = f"{self.root}/_checkpoint"
+        self.store = TableStore(spark, self.root)
 
     def _read(self, folder: str, *fields: T.StructField) -> DataFrame:
-        schema = T.StructType([*fields])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self.store.read_if_any(folder, T.StructType([*fields]))
 
     def _replace(self, folder: str, rows: DataFrame, *partitions: str) -> None:
         """Write `rows`, replacing the partitions that they fall into."""
@@ -58,8 +55,19 @@ class IncrementalIngest:
 
     def appended(self) -> DataFrame:
         """The rows that all increments so far have added to the raw log."""
+        rows = self.store.read_published("added", RAW_SCHEMA)
+        return self.spark.createDataFrame([], RAW_SCHEMA) if rows is None else rows
+
+    def _publish(self) -> None:
+        """Publish the added rows anew if increments came since the last time, and retire older versions but one."""
+        last = self._read("pages", _EPOCH).agg(F.max("epoch")).first()[0]
+        version = self.store.current_version("added")
+        if last is None or (version is not None and int(version.rsplit("-", 1)[1]) == last):
+            return
         readable = self._read("readable", *RAW_SCHEMA.fields, _DATE).select(*RAW_COLUMNS)
-        return insert_new(readable, self._read("known_ids", T.StructField("posting_id", T.StringType())))
+        rows = insert_new(readable, self._read("known_ids", T.StructField("posting_id", T.StringType())))
+        self.store.mark_published("added", self.store.write_version("added", rows, last))
+        self.store.keep_versions(2)
 
     def raw(self) -> DataFrame:
         return self.existing_raw.unionByName(self.appended())
@@ -74,9 +82,12 @@ class IncrementalIngest:
         dates = [r[0] for r in batch.select(F.to_date("loaded_at")).distinct().collect()]
         if dates:
             pages = self._read("pages", *LANDED_PAGES_SCHEMA.fields, _DATE, _EPOCH).where(F.col("run_date").isin(dates))
-            pages = pages.select(*LANDED_PAGES_SCHEMA.names)
-            self._replace("audit", load_audit(page_walk(decode_pages(pages))))
-            self._replace("readable", flatten_postings(pages).select(*RAW_COLUMNS))
+            parsed = parse_bodies(pages)
+            self.store.overwrite(f"parsed/epoch={epoch}", parsed)
+            parsed = self.store.read(f"parsed/epoch={epoch}", parsed.schema)
+            self._replace("audit", load_audit(page_walk(page_facts(parsed))))
+            self._replace("readable", flatten_parsed(parsed).select(*RAW_COLUMNS))
+            self.store.remove(f"parsed/epoch={epoch}")
         if after_write is not None:
             after_write(epoch)
 
@@ -102,6 +113,7 @@ class IncrementalIngest:
             .start()
         )
         query.awaitTermination()
+        self._publish()
         return self.appended()
 
 

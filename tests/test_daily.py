@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import json
 from datetime import datetime
 
+import pytest
 from conftest import same_bag
 from pyspark.sql import functions as F
 
 from capstan.operators import history, marts
 from capstan.operators.staging import typed_captures
-from capstan.plans.daily import DailyRuns
+from capstan.plans.daily import MART, DailyRuns
 from capstan.plans.history import snapshot_source
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_SCHEMA, STORED_HISTORY_SCHEMA
 from capstan.sources.pages import flatten_postings, raw_rows
@@ -85,3 +87,27 @@ def test_runs_without_postings_are_audited(spark):
         assert sorted((r.loaded_at, r.term, r.pages_failed, r.postings) for r in audits) == [
             (datetime(2027, 1, 1, 6), "a", 1, 0), (datetime(2027, 1, 2, 6), "a", 0, 1), (datetime(2027, 1, 3, 6), "a", 1, 0),
         ]
+
+
+def test_only_the_last_versions_stay(spark):
+    """Made-up pages of four runs; the third is stopped after it was published, and repeated."""
+    page = lambda day: (datetime(2027, 1, day, 6), "a", 1, "ok", json.dumps({"results": [{"id": str(k), "salary_min": k, "salary_max": k} for k in range(day)], "pagecount": 1}))
+    landed = spark.createDataFrame([page(day) for day in range(1, 5)], LANDED_PAGES_SCHEMA)
+    none = [spark.createDataFrame([], s) for s in (RAW_SCHEMA, RAW_SCHEMA, STORED_HISTORY_SCHEMA)]
+    daily = DailyRuns(spark, workspace(spark, "tests-daily-keep"), *none, keep=2)
+    daily.run(landed, most=2)
+    reader = daily.store.read_version(MART, daily.store.all_versions()[MART][0], daily.reports().drop("loaded_at").schema)
+    record = daily.history.record
+    daily.history.record = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        daily.run(landed)
+    daily.history.record = record
+    daily.run(landed, most=1)
+    assert [r.posting_count for r in reader.collect()] == [2]  # a version that is still kept reads on
+    daily.run(landed)
+    assert {r.loaded_at.day: r.posting_count for r in daily.kept_reports().collect()} == {3: 3, 4: 4}
+    assert {r.loaded_at.day: r.posting_count for r in daily.reports().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    for name, versions in daily.store.all_versions().items():
+        assert len(versions) == 2 == len(glob.glob(f"{daily.store.path(name)}/v-*")), name
+    assert daily.raw().count() == 10 and daily.history.history(4).count() == 4
+    assert not glob.glob(f"{daily.store.root}/parsed_pages/seq=*")

@@ -1,13 +1,16 @@
-"""Loading laws: reruns insert only NULL ids, staging empties after a merge, ensure is idempotent."""
+"""Loading laws: stopped loads add nothing twice, staging empties after a merge, ensure is idempotent."""
 
 from __future__ import annotations
 
+import pytest
+from conftest import same_bag
 from pyspark.sql import functions as F
 
 from capstan.operators.merge import insert_new, insert_new_single_batch
 from capstan.plans import models
-from capstan.plans.ingest import RawLog, load_pages, merge_staging
+from capstan.plans.ingest import RawLog, RepeatableLoads, merge_staging
 from capstan.schemas import RAW_SCHEMA
+from capstan.sources.pages import flatten_postings, raw_rows
 from capstan.sources.tables import TableStore, read_input, workspace
 
 
@@ -15,24 +18,43 @@ def _store(spark, name):
     return TableStore(spark, workspace(spark, f"tests-{name}"))
 
 
-def test_rerunning_the_load_inserts_only_null_ids(spark, sf001):
+class Stopped(RuntimeError):
+    """Raised in place of a load that was stopped."""
+
+
+@pytest.mark.parametrize("mode", ["append", "insert_new"])
+def test_loads_stopped_at_any_write_add_every_capture_once(spark, sf0001, mode):
+    landed, raw, staged = (read_input(spark, sf0001, name) for name in ("landed_pages", "raw_postings", "staged_postings"))
+    runs = sorted(r[0] for r in landed.select("loaded_at").distinct().collect())[:3]
+    root, want, known = workspace(spark, "tests-loads"), [], raw
+    for run in runs:
+        pages = landed.where(F.col("loaded_at") == run)
+        rows = raw_rows(flatten_postings(pages))
+        if not want and not rows.isEmpty():  # the first load with postings takes what was staged before
+            rows = staged.unionByName(rows)
+        added = insert_new(rows, known) if mode == "insert_new" else rows
+        want += [tuple(r) for r in added.collect()]
+        known = known.unionByName(added)
+        for stop in ("staging", "raw_postings", None, None):
+            def after(table, stop=stop):
+                if table == stop:
+                    raise Stopped
+
+            try:
+                loads = RepeatableLoads(spark, root, raw, staged, mode)
+                if loads.load(pages, after):
+                    assert loads.staging().isEmpty()
+            except Stopped:
+                pass
+    same_bag(RepeatableLoads(spark, root, raw, staged, mode).added().collect(), want)
+
+
+def test_a_load_audits_what_it_adds(spark, sf001):
     landed = read_input(spark, sf001, "landed_pages")
-    raw = RawLog(read_input(spark, sf001, "raw_postings"), _store(spark, "load"))
-    first = load_pages(landed, raw, "insert_new")
-    assert first.count() > 0
-    nulls_first = first.where(F.col("posting_id").isNull()).count()
-    second = load_pages(landed, raw, "insert_new")
-    assert second.where(F.col("posting_id").isNotNull()).count() == 0
-    assert second.count() == nulls_first
-    assert raw.store.read("staging", RAW_SCHEMA).count() == 0
-
-
-def test_append_mode_keeps_every_walked_posting(spark, sf001):
-    landed = read_input(spark, sf001, "landed_pages")
-    raw = RawLog(read_input(spark, sf001, "raw_postings"), _store(spark, "append"))
-    appended = load_pages(landed, raw, "append")
-    audit = spark.read.parquet(raw.store.path("load_audit"))
-    assert appended.count() == audit.agg(F.sum("postings")).first()[0]
+    loads = RepeatableLoads(spark, workspace(spark, "tests-append"), read_input(spark, sf001, "raw_postings"))
+    assert loads.load(landed) and not loads.load(landed)
+    audit = spark.read.parquet(loads.store.path("load_audit"))
+    assert loads.added().count() == audit.agg(F.sum("postings")).first()[0]
 
 
 def test_merge_empties_staging_and_reports_raw_size(spark, sf001):

@@ -12,12 +12,14 @@ import pytest
 from conftest import duck, same_bag
 from pyspark.sql import functions as F
 
+from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.merge import insert_new
 from capstan.plans import ingest_sql as isql
 from capstan.plans import models_sql as msql
 from capstan.plans import streams as jobs_of
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_SCHEMA
 from capstan.sources.pages import flatten_postings, raw_rows
+from capstan.sources.layers import LayeredTable
 from capstan.sources.tables import TableStore, read_input, workspace
 from capstan.streaming import captures as streams
 from capstan.streaming.ingest import IncrementalIngest
@@ -52,21 +54,33 @@ def test_latest_postings_stream_matches_batch(spark, sf001, landing):
     same_bag(got.collect(), duck(sf001, msql.LATEST_CAPTURE_PER_POSTING))
 
 
-def test_a_small_batch_leaves_other_buckets_alone(spark, sf0001):
-    root = workspace(spark, "tests-buckets")
-    raw = read_input(spark, sf0001, "raw_postings")
-    raw.write.parquet(f"{root}/raw")
-    files = {}
-    for _ in range(2):
+def size(folder: str) -> int:
+    return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+
+
+def test_a_day_writes_about_its_own_size_and_compaction_loses_nothing(spark, sf001):
+    """All days but one arrive first, then that day; a stop before the new base is published leaves the table as it was."""
+    root = workspace(spark, "tests-layers")
+    raw = read_input(spark, sf001, "raw_postings")
+    day = raw.select(F.max("loaded_at")).first()[0]
+    source = lambda: spark.readStream.schema(RAW_SCHEMA).parquet(f"{root}/raw")
+    for part in (raw.where(F.col("loaded_at") < day), raw.where(F.col("loaded_at") == day)):
+        part.coalesce(2).write.mode("append").parquet(f"{root}/raw")
         for keep, name in ((streams.keep_latest_postings, "latest_postings"), (streams.keep_history, "posting_history")):
-            store = TableStore(spark, f"{root}/{name}")
-            keep(spark.readStream.schema(RAW_SCHEMA).parquet(f"{root}/raw"), store, store.path("_checkpoint"))
-            now = set(glob.glob(f"{store.path(name)}/bucket=*/*.parquet"))
-            parts = {os.path.dirname(f) for f in now}
-            changed = {os.path.dirname(f) for f in now - files.get(name, set())}
-            assert changed == parts if name not in files else len(changed) == 1 < len(parts)
-            files[name] = now
-        raw.where("posting_id is not null").limit(1).write.mode("append").parquet(f"{root}/raw")
+            keep(source(), TableStore(spark, f"{root}/{name}"), f"{root}/{name}/_checkpoint")
+    for name in ("latest_postings", "posting_history"):
+        first, second = (size(f"{root}/{name}/{name}/layers/batch={k}") for k in (0, 1))
+        assert 0 < second < first / 2
+
+    table = LayeredTable(TableStore(spark, f"{root}/latest_postings"), "latest_postings", streams._MODEL_SCHEMA, latest_capture_per_posting)
+    want = duck(sf001, msql.LATEST_CAPTURE_PER_POSTING)
+    stopped = TableStore(spark, table.store.root)
+    stopped.mark_published = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        LayeredTable(stopped, table.name, table.schema, table.merge).compact()
+    same_bag(table.read().collect(), want)
+    assert table.compact() and not table.compact() and table.waiting() == []
+    same_bag(table.read().collect(), want)
 
 
 def test_history_and_run_counts_streams_match_batch(spark, sf001, landing):
