@@ -25,15 +25,20 @@ from capstan.llm.tables import text_groups
 
 TRAINING_PAGES = 600
 
+#: A comment, a tag with its attributes, or other markup. Quotes matter only where a value begins.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z!?/][^>]*+(?:>|\Z)""", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>|</?[a-zA-Z!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is not text of the page.
 RAW = frozenset("script style title textarea iframe noframes noembed xmp".split())
-HIDDEN = frozenset("head template select datalist".split())
+HIDDEN = frozenset("head template select datalist noscript".split())
+
+#: Elements that may stand in the head; any other, or text, ends a head that is still open.
+IN_HEAD = frozenset("head base basefont bgsound link meta noscript script style template title".split())
 
 #: Elements of formulas, which are read as part of the sentence around them.
 MATH = frozenset(
@@ -80,9 +85,20 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def settle() -> None:
+        """Note what the open elements mean for the text that follows."""
+        nonlocal above, hidden
+        hidden = sum(name in HIDDEN for name, _ in open_elements)
+        above = " ".join(shown for _, shown in open_elements)
+
     while True:
         mark = MARKUP.search(html, position)
         end = mark.start() if mark else len(html)
+        if open_elements and open_elements[-1][0] == "head":
+            starts = mark is not None and mark[2] and not mark[1] and mark[2].lower() not in IN_HEAD
+            if starts or not html[position:end].isspace() and end > position:
+                open_elements.pop()
+                settle()
         if end > position and not hidden:
             parts.append(html[position:end])
             linked += (end - position) * in_link
@@ -114,8 +130,7 @@ def blocks(html: str) -> list[Block]:
                     break
         if not ends and tag not in EMPTY:
             open_elements.append((tag, _element(tag, mark[3])))
-        hidden = sum(name in HIDDEN for name, _ in open_elements)
-        above = " ".join(shown for _, shown in open_elements)
+        settle()
     close()
     return found
 

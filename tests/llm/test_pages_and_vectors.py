@@ -5,11 +5,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 from base64 import b32encode
+from itertools import product
 
 import numpy as np
 
 from capstan.llm import archives, main_text, near_vectors, top_k, url_filter
 from capstan.llm.components import connected_components
+from capstan.llm.crf import LinearChainCRF
 from capstan.llm.labelled_pages import labelled_pages
 
 PAGES = "page_id long, url string, html string"
@@ -104,6 +106,40 @@ def test_main_text_of_odd_pages(spark):
     assert found[2] == found[3] == found[5] == ""
 
 
+def test_main_text_of_pages_that_leave_out_what_html_allows():
+    """Unclosed heads, quotes within unquoted values, and comments with unusual ends hide nothing."""
+    paragraphs = [f"Paragraph {k} goes on for a while, as most paragraphs of an article do." for k in ("one", "two", "three")]
+    one, two, three = (f"<p>{text}</p>" for text in paragraphs)
+    pages = [
+        f"<html><head><title>x</title><meta charset=utf-8><article>{one}{two}{three}</article>",
+        f"<head>\n<link rel=x href=y>\n{one}{two}{three}",
+        f"<html><body><article>{one}<p title=it's>{paragraphs[1]}</p>{three}</article></body></html>",
+        f'<html><body><article>{one}<p title=a="b c>{paragraphs[1]}</p><p title = "a > b">{paragraphs[2]}</p></article></body></html>',
+        f"<html><body><article>{one}<!-->{two}<!--->{three}</article></body></html>",
+        f"<html><body><article>{one}<!-- x --!>{two}<!-- a > b -- c -->{three}</article></body></html>",
+        f"<html><head><noscript><style>p</style></noscript></head><body><article>{one}<noscript>Please enable JavaScript to read on.</noscript>{two}{three}</article></body></html>",
+    ]
+    assert main_text.train().main_texts(pages) == ["\n\n".join(paragraphs)] * len(pages)
+
+
+def test_labels_and_marginals_equal_those_of_all_paths():
+    rng = np.random.default_rng(3)
+    model = LinearChainCRF(rng.normal(size=(4, 2)), rng.normal(size=(2, 2)))
+    lengths = [3, 1, 6, 2]
+    features = rng.normal(size=(sum(lengths), 4))
+    labels, marginals, start = [], [], 0
+    for length in lengths:
+        emissions = features[start : start + length] @ model.weights
+        start += length
+        paths = np.array(list(product((0, 1), repeat=length)))
+        scores = emissions[np.arange(length), paths].sum(1) + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        weights = np.exp(scores - scores.max())
+        labels += paths[scores.argmax()].tolist()
+        marginals += (weights @ paths / weights.sum()).tolist()
+    assert model.decode(features, lengths).tolist() == labels
+    assert np.allclose(model.marginals(features, lengths)[:, 1], marginals)
+
+
 def test_main_text_with_formulas_objects_and_drawings():
     first, last = "The first paragraph goes on for a while, as most of them do.", "The last paragraph is long enough to be read as well."
     inner = {
