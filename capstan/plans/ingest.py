@@ -215,15 +215,15 @@ class RepeatableLoads:
     def _rows(self, table: str, which: Column) -> DataFrame:
         return self.store.read_if_any(table, T.StructType([*RAW_SCHEMA.fields, _LOADS["load"]])).where(which).select(*RAW_COLUMNS)
 
-    def staging(self) -> DataFrame:
+    def staging(self, last: int | None = None) -> DataFrame:
         """What waits to be loaded; empty after every finished load."""
-        last = self._last()
+        last = self._last() if last is None else last
         waiting = self._rows("staging", F.col("load") > last)
         return waiting if last else self.staged_before.unionByName(waiting)
 
-    def added(self) -> DataFrame:
+    def added(self, last: int | None = None) -> DataFrame:
         """The rows that all finished loads have added."""
-        return self._rows("raw_postings", F.col("load") <= self._last())
+        return self._rows("raw_postings", F.col("load") <= (self._last() if last is None else last))
 
     def raw(self) -> DataFrame:
         return self.raw_before.unionByName(self.added())
@@ -233,22 +233,26 @@ class RepeatableLoads:
 
         `after_write` is called with the name of each table once it was written.
         """
-        landed = landed.join(F.broadcast(self.finished().select(F.col("run_at").alias("loaded_at"))), "loaded_at", "left_anti")
-        runs, number = [r[0] for r in landed.select("loaded_at").distinct().collect()], self._last() + 1
+        finished = {r.run_at: r.load for r in self.finished().collect()}
+        last = max(finished.values(), default=0)
+        runs = sorted({r[0] for r in landed.select("loaded_at").distinct().collect()} - finished.keys())
         if not runs:
             return False
-        parsed = _written(self.store, "parsed_pages", pages.parse_bodies(landed))
-        self.store.overwrite(f"load_audit/load={number}", load_audit(pages.page_walk(pages.page_facts(parsed))))
-        rows = _written(self.store, "flat", pages.raw_rows(pages.flatten_parsed(parsed)))
-        if rows.isEmpty():
+        part = f"load={last + 1}"
+        parsed = _written(self.store, "parsed_pages", pages.parse_bodies(landed.where(F.col("loaded_at").isin(runs))))
+        walked = _written(self.store, "walked_pages", pages.page_walk(pages.page_facts(parsed)))
+        self.store.overwrite(f"load_audit/{part}", load_audit(walked))
+        self.store.overwrite(f"staging/{part}", pages.raw_rows(pages.flatten_parsed(parsed, walked)))
+        if self.store.read(f"staging/{part}", RAW_SCHEMA).isEmpty():
             return False
-        self.store.overwrite(f"staging/load={number}", rows)
         after_write("staging")
-        staged = self.staging()
-        self.store.overwrite(f"raw_postings/load={number}", insert_new(staged, self.raw()) if self.mode == "insert_new" else staged)
+        staged = self.staging(last)
+        if self.mode == "insert_new":
+            staged = insert_new(staged, self.raw_before.unionByName(self.added(last)))
+        self.store.overwrite(f"raw_postings/{part}", staged)
         after_write("raw_postings")
-        self.store.overwrite(f"loads/load={number}", self.store.spark.createDataFrame([(run,) for run in runs], "run_at timestamp_ntz"))
-        self.store.remove(f"staging/load={number}")
+        self.store.overwrite(f"loads/{part}", self.store.spark.createDataFrame([(run,) for run in runs], "run_at timestamp_ntz").coalesce(1))
+        self.store.remove(f"staging/{part}")
         return True
 
 

@@ -169,15 +169,16 @@ def flatten_postings(landed: DataFrame) -> DataFrame:
     return flatten_parsed(parse_bodies(landed))
 
 
-def flatten_parsed(parsed: DataFrame) -> DataFrame:
-    """One flat capture row per element of `results` on a page the walk read.
+def flatten_parsed(parsed: DataFrame, walked: DataFrame | None = None) -> DataFrame:
+    """One flat capture row per element of `results` on a page the walk read; `walked` is that walk, if at hand.
 
     Nested display names and the category label are lifted; other keys are dropped. An
     absent key or JSON null at either level gives NULL, as does a quoted salary. Elements that
     are no objects give rows of NULLs. Pages delivered twice fold after flattening, by the
     place of each posting on its page.
     """
-    read = walk_pages(page_facts(parsed)).select(*PAGE_KEY)
+    walked = page_walk(page_facts(parsed)) if walked is None else walked
+    read = walked.where("kept").select(*PAGE_KEY)
     kept = parsed.where(~F.col("failed")).select(*PAGE_KEY, "results").join(_few(read), PAGE_KEY, "left_semi")
     texts = kept.select(*PAGE_KEY, F.posexplode("results").alias("_place", "_text"))
     posting = F.from_json("_text", POSTING_DOCUMENT_SCHEMA, STRICT)
