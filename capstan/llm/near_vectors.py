@@ -138,7 +138,7 @@ def near_pairs(classes: DataFrame, pivots: np.ndarray, least: float, named: int
         return ask
 
     columns = ["shard", "node", "copies", "vector", "pivots", "place"]
-    return search_shards(members.select(columns), looking.select(columns), index, "node long, links long, other long")
+    return search_shards(members.select(columns), looking.select(columns), index, "node long, links long, other long", by="node")
 
 
 def near_duplicates(df: DataFrame, least: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

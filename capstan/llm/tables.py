@@ -14,6 +14,9 @@ from capstan.sources.tables import workspace
 
 GROUP_CHARS = 2_000_000
 
+#: Queries of a shard that one task answers.
+QUERIES_AT_ONCE = 2_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -62,22 +65,31 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFr
 
 
 def search_shards(
-    members: DataFrame, queries: DataFrame, index: Callable[[pd.DataFrame], Callable[[pd.DataFrame], pd.DataFrame]], schema: str
+    members: DataFrame, queries: DataFrame, index: Callable[[pd.DataFrame], Callable[[pd.DataFrame], pd.DataFrame]], schema: str, by: str
 ) -> DataFrame:
     """Ask every query of its shard's members.
 
-    Both tables have the same columns, among them `shard`. Where a shard lands, its members
-    come first and are handed to `index` together, so a shard must be of bounded size; its
-    queries then stream through what `index` returned, in frames of any number.
+    Both tables have the same columns, among them `shard`. A shard's queries are dealt to blocks
+    of bounded size by a hash of the column `by`, and its members are copied to each: so more
+    queries keep more tasks busy. Where a block lands, the members come first and are handed to
+    `index` together, so a shard must be of bounded size; its queries then stream through what
+    `index` returned.
     """
-    both = members.withColumn("_asks", F.lit(False)).unionByName(queries.withColumn("_asks", F.lit(True)))
+    # Written as it is made, a row per shard: Spark then knows its size.
+    blocks = stored(queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("_blocks")), "search-blocks")
+    # A stated number of tasks: left to itself, Spark would join small ones, however long their search takes.
+    tasks = blocks.agg(F.coalesce(F.sum("_blocks"), F.lit(1))).first()[0]
+    tasks = min(tasks, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copied = members.join(blocks, "shard").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+    dealt = queries.join(blocks, "shard").withColumn("_block", F.pmod(F.xxhash64(by), F.col("_blocks")))
+    both = copied.withColumn("_asks", F.lit(False)).unionByName(dealt.withColumn("_asks", F.lit(True))).drop("_blocks")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, waiting, ask = None, [], None
+        place, waiting, ask = None, [], None
         for frame in frames:
-            for (at, asks), rows in frame.groupby(["shard", "_asks"], sort=True):
-                if at != shard:
-                    shard, waiting, ask = at, [], None
+            for (shard, block, asks), rows in frame.groupby(["shard", "_block", "_asks"], sort=True):
+                if (shard, block) != place:
+                    place, waiting, ask = (shard, block), [], None
                 if not asks:
                     waiting.append(rows)
                 elif waiting or ask:
@@ -85,7 +97,7 @@ def search_shards(
                         ask, waiting = index(pd.concat(waiting, ignore_index=True)), []
                     yield ask(rows)
 
-    return both.repartition("shard").sortWithinPartitions("shard", "_asks").mapInPandas(search, schema)
+    return both.repartition(tasks, "shard", "_block").sortWithinPartitions("shard", "_block", "_asks").mapInPandas(search, schema)
 
 
 def text_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:

@@ -90,6 +90,6 @@ def top_k(df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", ve
 
         return ask
 
-    best = search_shards(members, visits, index, "query_id long, id long, score long")
+    best = search_shards(members, visits, index, "query_id long, id long, score long", by="id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")

@@ -8,8 +8,11 @@ from base64 import b32encode
 from itertools import product
 
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
-from capstan.llm import archives, main_text, near_vectors, top_k, url_filter
+from capstan.llm import archives, main_text, near_vectors, tables, top_k, url_filter
 from capstan.llm.components import connected_components
 from capstan.llm.crf import LinearChainCRF
 from capstan.llm.labelled_pages import labelled_pages
@@ -176,8 +179,10 @@ def test_near_vectors_against_all_pairs(spark):
     assert near_vectors.near_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
 
 
-def test_near_vectors_within_a_large_group(spark):
+@pytest.mark.parametrize("at_once", [tables.QUERIES_AT_ONCE, 100])
+def test_near_vectors_within_a_large_group(spark, at_once, monkeypatch):
     """A third of the rows are distinct near copies, and so are hundreds of the vectors that pivots are taken from."""
+    monkeypatch.setattr(tables, "QUERIES_AT_ONCE", at_once)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(2400, 64))
     vectors[::3] = vectors[0] + 0.14 * rng.normal(size=(800, 64))
@@ -189,7 +194,9 @@ def test_near_vectors_within_a_large_group(spark):
     assert 0.9 * wanted <= links <= wanted
 
 
-def test_top_k_against_all_scores(spark):
+@pytest.mark.parametrize("at_once", [tables.QUERIES_AT_ONCE, 4])
+def test_top_k_against_all_scores(spark, at_once, monkeypatch):
+    monkeypatch.setattr(tables, "QUERIES_AT_ONCE", at_once)
     vectors = np.floor(some_vectors(300) * 4).astype(int)
     vectors[::3, :8] = 0
     rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<long>")
@@ -202,6 +209,15 @@ def test_top_k_against_all_scores(spark):
     assert sorted(tuple(r) for r in found) == wanted
 
 
+def test_many_queries_of_one_shard_keep_several_tasks_busy(spark, monkeypatch):
+    monkeypatch.setattr(tables, "QUERIES_AT_ONCE", 10)
+    rows = spark.range(60).select("id", F.lit(0).alias("shard"))
+    index = lambda members: lambda asking: pd.DataFrame({"id": asking["id"], "seen": len(members)})
+    found = tables.search_shards(rows.where("id < 20"), rows, index, "id long, seen long", by="id").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in found) == list(range(60)) and {r.seen for r in found} == {20}
+    assert len({r.task for r in found}) > 1
+
+
 def test_top_k_with_few_or_broken_rows(spark):
     rows = spark.createDataFrame([*BROKEN, (50, [1.0, 2.0], 0), (7, [3.0], 0)], VECTORS).where("vec_id <> 9002")
     assert [tuple(r) for r in top_k.top_k(rows, rows, k=5).orderBy("query_id").collect()] == [(7, 1, 50, 3), (50, 1, 7, 3)]
