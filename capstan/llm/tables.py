@@ -78,7 +78,8 @@ def search_shards(
     # Written as it is made, a row per shard: Spark then knows its size.
     blocks = stored(queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("_blocks")), "search-blocks")
     # A stated number of tasks: left to itself, Spark would join small ones, however long their search takes.
-    tasks = blocks.agg(F.coalesce(F.sum("_blocks"), F.lit(1))).first()[0]
+    # Several for each block make it unlikely that two blocks share one.
+    tasks = 8 * blocks.agg(F.coalesce(F.sum("_blocks"), F.lit(1))).first()[0]
     tasks = min(tasks, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     copied = members.join(blocks, "shard").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
     dealt = queries.join(blocks, "shard").withColumn("_block", F.pmod(F.xxhash64(by), F.col("_blocks")))
