@@ -2,7 +2,9 @@
 
 Sequences lie one after another in one feature matrix. They are ordered by length, so that
 step t of the recursions runs over all sequences that are longer than t in one array
-operation. The only state is two small arrays, which travel with a task.
+operation. Longer sequences are cut into blocks that hand each other messages, so a single one of
+a million rows takes a few thousand such steps. The only state is two small arrays, which travel
+with a task.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Rows of a sequence that the recursions walk through one by one.
+BLOCK = 1000
+
 
 def _log_sum(scores: np.ndarray, axis: int) -> np.ndarray:
     top = scores.max(axis=axis, keepdims=True)
@@ -26,6 +31,15 @@ def _steps(lengths: np.ndarray) -> list[np.ndarray]:
     return [starts[:n] + t for t, n in enumerate(active)]
 
 
+def blocks(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of at most `BLOCK` rows for each sequence, and the length of every block."""
+    counts = -(-lengths // BLOCK)
+    sizes = np.full(counts.sum(), BLOCK)
+    some = counts > 0
+    sizes[np.cumsum(counts)[some] - 1] = (lengths - (counts - 1) * BLOCK)[some]
+    return counts, sizes
+
+
 @dataclass(frozen=True)
 class LinearChainCRF:
     """weights: features x labels. transitions: scores from a label to the next row's label."""
@@ -44,10 +58,45 @@ class LinearChainCRF:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of each label on each row, given its whole sequence (forward-backward)."""
-        forward, backward = self._recursions(features @ self.weights, _steps(np.asarray(lengths)))
+        return self.marginals_of(features @ self.weights, lengths)
+
+    def marginals_of(self, emissions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """As `marginals`, from the rows' features times `weights`."""
+        lengths = np.asarray(lengths)
+        if lengths.max(initial=0) > BLOCK:
+            emissions, lengths = self._with_messages(emissions, lengths)
+        forward, backward = self._recursions(emissions, _steps(lengths))
         both = forward + backward
         return np.exp(both - _log_sum(both, 1)[:, None])
 
+    def _with_messages(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Emissions and lengths of blocks that, each taken alone, have the marginals of the whole.
+
+        What the rows before a block say of its first label is added to its first row, and what
+        the rows after it say of its last label to its last.
+        """
+        counts, sizes = blocks(lengths)
+        steps = _steps(sizes)
+        # Of each block, all paths from a label on its first row to a label on its last.
+        through = np.where(np.eye(emissions.shape[1], dtype=bool), emissions[steps[0]][:, None, :], -np.inf)
+        for rows in steps[1:]:
+            through[: len(rows)] = _log_sum(through[: len(rows), :, :, None] + self.transitions, 2) + emissions[rows][:, None, :]
+        through = through[np.argsort(steps[0])]
+        before, after = np.zeros((2, len(sizes), emissions.shape[1]))
+        chain = _steps(counts)
+        for left, right in zip(chain, chain[1:], strict=False):
+            left = left[: len(right)]
+            leaving = _log_sum(before[left][:, :, None] + through[left], 1)
+            before[right] = _log_sum(leaving[:, :, None] + self.transitions, 1)
+        for left, right in zip(chain[-2::-1], chain[:0:-1], strict=False):
+            ahead = _log_sum(through[right] + after[right][:, None, :], 2)
+            after[left[: len(right)]] = _log_sum(ahead[:, None, :] + self.transitions, 2)
+        emissions = emissions.copy()
+        ends = np.cumsum(sizes)
+        emissions[ends - sizes] += before
+        emissions[ends - 1] += after
+        return emissions, sizes
+
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The labels of the likeliest path through each sequence (Viterbi)."""
         best, steps = features @ self.weights, _steps(np.asarray(lengths))

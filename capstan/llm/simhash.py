@@ -1,12 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and BK-trees.
 
-Equal fingerprints are folded first, so copies cost nothing. Two fingerprints that differ in
-at most r bits agree on all but r of their blocks of bits, for any cut into blocks; so each
-fingerprint goes to one shard for every choice of agreeing blocks, and every linked pair meets
-in some shard. A shard fixes most of the 64 bits, which bounds its size by the bits left over,
-however many documents there are. Within a shard a BK-tree finds the neighbours: its children
-are keyed by their distance to the parent, and only edges within the radius are followed.
-Shard trees travel by shuffle, not by broadcast, as their number grows with the corpus.
+Equal fingerprints are folded first, so copies cost nothing. The rest are searched by BK-trees,
+one for each shard: a tree's children are keyed by their distance to the parent, and only edges
+within the radius are followed.
+
+Two fingerprints that differ in at most r bits agree on all but r of their blocks of bits, for any
+cut into blocks. With r + 1 blocks they agree on one, so each fingerprint goes to r + 1 shards, and
+every linked pair meets in some tree. As many bits of a block name the shard as give trees of a few
+hundred members. A large group of near copies shares most of its bits and crowds its shards;
+the members of such shards are dealt again by finer blocks, of which most have to agree. That bounds
+a tree's size by the bits left over, however many documents there are. Shard trees travel by
+shuffle, not by broadcast, as their number grows with the corpus.
 """
 
 from __future__ import annotations
@@ -18,14 +22,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capstan.llm.components import connected_components
 from capstan.llm.tables import stored, whole_groups
 
 SEED = 42
-BLOCKS = 6
+
+#: Members that a tree has on average, where fingerprints are spread evenly.
+TREE_SIZE = 256
+
+#: Shards with more members are dealt again, by this many blocks.
+CROWDED = 8 * TREE_SIZE
+FINE_BLOCKS = 6
 
 #: Hashes whose bits are counted at once.
 HASHES_AT_ONCE = 100_000
@@ -111,18 +121,28 @@ def shard_links(values: list[int], radius: int) -> list[int]:
     return [top(k) for k in range(len(values))]
 
 
-def near_links(prints: DataFrame, radius: int = 2, blocks: int = BLOCKS) -> DataFrame:
+def _shards(blocks: int, agreeing: int, bits: int = 64) -> Column:
+    """A shard for each choice of `agreeing` blocks of a fingerprint, named by the first `bits` bits of each."""
+    edges = [64 * k // blocks for k in range(blocks + 1)]
+    masks = [((1 << high) - 1) ^ ((1 << max(low, high - bits)) - 1) for low, high in zip(edges, edges[1:], strict=False)]
+    chosen = [sum(some) for some in combinations(masks, agreeing)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in chosen]
+    return F.array(*(F.xxhash64(F.lit(blocks), F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)))
+
+
+def near_links(prints: DataFrame, radius: int = 2, tree_size: int = TREE_SIZE, crowded: int = CROWDED) -> DataFrame:
     """Links `a`, `b` that connect all nodes whose fingerprints differ in at most `radius` bits.
 
     `prints` has `node` and `fingerprint`, each fingerprint once. Links join each connected
     group within a shard to its first member instead of listing all pairs.
     """
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    block_bits = [((1 << high) - 1) ^ ((1 << low) - 1) for low, high in zip(edges, edges[1:], strict=False)]
-    masks = [sum(chosen) for chosen in combinations(block_bits, blocks - radius)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    shards = F.explode(F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed))))
-    dealt = prints.select(shards.alias("shard"), "fingerprint", "node").repartition("shard").sortWithinPartitions("shard")
+    bits = max(prints.count() // tree_size, 1).bit_length() - 1
+    coarse = prints.select("node", "fingerprint", F.explode(_shards(radius + 1, 1, bits)).alias("shard"))
+    # Written as it is made, a row per crowded shard: Spark then knows its size.
+    full = stored(coarse.groupBy("shard").count().where(F.col("count") > crowded).select("shard"), "simhash-crowded")
+    again = coarse.join(full, "shard", "left_semi").select("node", "fingerprint").distinct()
+    fine = again.select("node", "fingerprint", F.explode(_shards(FINE_BLOCKS, FINE_BLOCKS - radius)).alias("shard"))
+    dealt = coarse.join(full, "shard", "left_anti").unionByName(fine).repartition("shard").sortWithinPartitions("shard")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "shard"):
@@ -150,7 +170,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     with a key shares it.
     """
     prints = stored(fingerprints(df.select(key, text), text, "fingerprint", shingle).select(key, "fingerprint"), "simhash")
-    classes = prints.groupBy("fingerprint").agg(F.min(key).alias("node"))
+    classes = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("node")), "simhash-classes")
     found = connected_components(near_links(classes.where("node is not null"), radius))
     component = classes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(component, "fingerprint").select(key, "fingerprint", "component_id")

@@ -7,7 +7,8 @@ calibrated on the URLs that rules decided. Everything is DataFrame functions.
 
 Characters are folded to a small alphabet, which bounds the model at `len(ALPHABET) ** 4`
 rows, whatever the number of URLs, so it may be broadcast. URLs that fold to the same text are
-scored once and counted as often as they occur.
+scored once and counted as often as they occur. Long URLs are cut into overlapping pieces, so
+that the work grows with their length and not with its square.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ ORDER = 3
 #: What the folded text of a URL is made of: digits are 0, all else that is not listed is ~.
 ALPHABET = string.ascii_lowercase + "0./_-~^$"
 
+#: Characters whose grams are taken from one piece of a URL.
+PIECE = 256
+
 #: Weight of the shorter context's estimate, as a number of occurrences.
 SMOOTHING = 2.0
 
@@ -68,11 +72,16 @@ def _folded(*parts: Column) -> Column:
 
 
 def _gram(size: int) -> Column:
-    return F.substr("shape", F.col("_end") - (size - 1), F.lit(size))
+    return F.substr("_piece", F.col("_end") - (size - 1), F.lit(size))
+
 
+def _characters(shapes: DataFrame, *keep: str) -> DataFrame:
+    """A row for each character to predict: where it ends a gram (`_end`) in a piece of `shape` (`_piece`).
 
-def _ends() -> Column:
-    return F.explode(F.sequence(F.lit(ORDER + 1), F.length("shape")))
+    Every piece starts with the context of its first character.
+    """
+    cut = F.regexp_extract_all("shape", F.lit(f"(?=(.{{{ORDER + 1},{ORDER + PIECE}}})).{{1,{PIECE}}}"), F.lit(1))
+    return shapes.select(*keep, F.explode(cut).alias("_piece")).select("*", F.explode(F.sequence(F.lit(ORDER + 1), F.length("_piece"))).alias("_end"))
 
 
 def train(decided: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def train(decided: DataFrame) -> DataFrame:
     Each order is smoothed by the next shorter one.
     """
     grams = F.explode(F.array(*(_gram(size) for size in range(1, ORDER + 2))))
-    seen = decided.select("shape", "accepted", "rejected", _ends().alias("_end")).select("accepted", "rejected", grams.alias("gram"))
+    seen = _characters(decided, "accepted", "rejected").select("accepted", "rejected", grams.alias("gram"))
     counts = stored(seen.groupBy("gram").agg(F.sum("accepted").alias("good"), F.sum("rejected").alias("bad")), "url-grams")
     levels, shorter = [], None
     for size in range(1, ORDER + 2):
@@ -108,14 +117,14 @@ def train(decided: DataFrame) -> DataFrame:
 
 
 def score(shapes: DataFrame, model: DataFrame) -> DataFrame:
-    """`shape`, `score` for distinct shapes: the mean over characters of the longest known gram's ratio."""
-    ends = shapes.select("shape", _ends().alias("_end"))
+    """`id`, `score` of each `shape`: the mean over its characters of the longest known gram's ratio."""
+    ends = _characters(shapes, "id")
     found = F.lit(0.0)
     for size in range(1, ORDER + 2):
         known = model.where(F.length("gram") == size).select(F.col("gram").alias(f"_gram{size}"), F.col("ratio").alias(f"_ratio{size}"))
         ends = ends.withColumn(f"_gram{size}", _gram(size)).join(F.broadcast(known), f"_gram{size}", "left")
         found = F.coalesce(F.col(f"_ratio{size}"), found)
-    return ends.groupBy("shape").agg(F.avg(found).alias("score"))
+    return ends.groupBy("id").agg(F.avg(found).alias("score"))
 
 
 def judge(df: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url") -> DataFrame:
@@ -132,8 +141,9 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url"
     shapes = parts.groupBy(F.col("_shape").alias("shape")).agg(
         F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected")
     )
-    shapes = stored(shapes, "url-shapes")
-    scored = stored(shapes.join(score(shapes, train(shapes.where("accepted + rejected > 0"))), "shape"), "url-scores")
+    # Numbered as they are written, so that characters need not carry the whole text.
+    shapes = stored(shapes.withColumn("id", F.monotonically_increasing_id()), "url-shapes")
+    scored = stored(shapes.join(score(shapes, train(shapes.where("accepted + rejected > 0"))), "id"), "url-scores")
     levels = scored.groupBy(F.round("score", DECIMALS).alias("score")).agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
     tails = levels.agg(
         F.percentile("score", TAIL, F.col("accepted")).alias("accepted"), F.percentile("score", 1 - TAIL, F.col("rejected")).alias("rejected")

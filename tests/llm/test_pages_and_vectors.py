@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
+import random
 from base64 import b32encode
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -88,6 +91,48 @@ def test_the_query_of_a_url_is_scored(spark):
     assert {r.url: r.verdict for r in found.where("rule is null").collect()} == {urls[-2]: "allow", urls[-1]: "block"}
 
 
+def plain_url_scores(accepted, rejected, others):
+    """Scores of folded texts, by counting every gram in dictionaries."""
+    counts, totals = Counter(), Counter()
+    for name, texts in (("good", accepted), ("bad", rejected)):
+        for text in texts:
+            for end in range(4, len(text) + 1):
+                for size in range(1, 5):
+                    counts[name, text[end - size : end]] += 1
+                    totals[name, text[end - size : end - 1], size] += 1
+
+    def likely(name, gram):
+        less = likely(name, gram[1:]) if len(gram) > 1 else 1 / len(url_filter.ALPHABET)
+        return (counts[name, gram] + 2 * less) / (totals[name, gram[:-1], len(gram)] + 2)
+
+    def ratio(gram):
+        while gram and not counts["good", gram] + counts["bad", gram]:
+            gram = gram[1:]
+        return math.log(likely("good", gram) / likely("bad", gram)) if gram else 0.0
+
+    return [sum(ratio(t[end - 4 : end]) for end in range(4, len(t) + 1)) / (len(t) - 3) for t in [*accepted, *rejected, *others]]
+
+
+def test_url_scores_equal_plain_counts_at_any_length(spark):
+    rng = random.Random(12)
+    word = lambda size: "".join(rng.choices("abcde/", k=size))
+    # Around the length of one piece, 256 characters, and far beyond.
+    good = [f"good.org/{word(size)}" for size in (3, 242, 243, 244, 245, 246, 247, 248, 900)]
+    bad = [f"bad.net/{word(size)}" for size in (5, 40, 500, 2000)]
+    others = [f"q.example/{word(size)}" for size in (0, 9, 256, 5000)]
+    rules = (("allow", "good.org", "/"), ("block", "bad.net", "/"))
+    rows = spark.createDataFrame([(k, f"x://{u}") for k, u in enumerate([*good, *bad, *others])], "page_id long, url string")
+    found = [r.score for r in url_filter.judge(rows, rules).orderBy("page_id").collect()]
+    folded = [[f"^^^{u}$" for u in urls] for urls in (good, bad, others)]
+    assert np.allclose(found, plain_url_scores(*folded), atol=1e-9)
+
+
+def test_a_url_of_a_million_characters(spark):
+    urls = ["x://good.org/tea", "x://bad.net/gin", "x://q.example/" + "tea/" * 250_000, "x://bad.net/" + "gin/" * 250_000]
+    found = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), (("allow", "good.org", "/"), ("block", "bad.net", "/")))
+    assert {r.host: r.verdict for r in found.collect()} == {"good.org": "allow", "bad.net": "block", "q.example": "allow"}
+
+
 def test_main_text_of_unseen_pages():
     model, pages = main_text.train(), labelled_pages(200, seed=11)
     wrong = total = 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
-from capstan.llm import bpe, language, mixing, quality, simhash
+from capstan.llm import bpe, crf, language, mixing, quality, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,6 +57,47 @@ def test_quality_without_labels_is_undecided(spark):
     assert {r.score for r in quality.score(rows, model).collect()} == {0.5}
 
 
+def plain_share(model, text):
+    """Probability-weighted characters of good lines, line by line with plain probabilities."""
+    lines = text.split("\n")
+    signs = [quality._line_signs([line])[0] for line in lines]
+    none = np.zeros_like(signs[0])
+    rows = [
+        np.concatenate([[1, k == 0, k == len(lines) - 1], signs[k], signs[k - 1] if k else none, signs[k + 1] if k + 1 < len(lines) else none])
+        for k in range(len(lines))
+    ]
+    emit, move = [np.exp(row @ model.weights) for row in rows], np.exp(model.transitions)
+    forward, backward = [emit[0]], [np.ones(2)]
+    for e in emit[1:]:
+        forward.append(forward[-1] @ move * e)
+    for e in emit[:0:-1]:
+        backward.insert(0, move @ (e * backward[0]))
+    chars = [max(len(line), 1) for line in lines]
+    good = [(f * b)[1] / (f @ b) for f, b in zip(forward, backward, strict=True)]
+    return sum(g * c for g, c in zip(good, chars, strict=True)) / sum(chars)
+
+
+def test_quality_of_lines_equals_a_plain_pass_however_texts_are_cut(monkeypatch):
+    rng = np.random.default_rng(8)
+    width = next(quality.Lines.of([""]).features()).shape[1]
+    model = crf.LinearChainCRF(rng.normal(size=(width, 2)) / 4, rng.normal(size=(2, 2)))
+    texts = ["", "one line", "A b.\n\nC d!!\n" * 5, "x\ny y 1\n" * 9, "\n\n", "last – ü"]
+    expected = [plain_share(model, text) for text in texts]
+    for block, at_once in ((1000, 50_000), (4, 3), (1, 1), (5, 16)):
+        monkeypatch.setattr(crf, "BLOCK", block)
+        monkeypatch.setattr(quality, "LINES_AT_ONCE", at_once)
+        assert np.allclose(quality._good_share(model, texts), expected, atol=1e-12)
+
+
+def test_quality_of_a_million_short_lines_and_beside_a_column_of_its_name(spark):
+    width = next(quality.Lines.of([""]).features()).shape[1]
+    weights = np.random.default_rng(9).normal(size=(width, 2)) / 4
+    model = quality.QualityModel(crf.LinearChainCRF(weights, np.eye(2)), crf.LinearChainCRF(np.eye(2), np.eye(2)))
+    rows = spark.createDataFrame([(1, "ab\n" * 1_000_000, "old"), (2, "ab\n" * 10_000, "old")], "doc_id long, text string, score string")
+    long, short = (r.score for r in quality.score(rows, model).select("doc_id", "score").orderBy("doc_id").collect())
+    assert long == pytest.approx(short, abs=1e-3)
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     rng = random.Random(2)
     rows = [(k, prose(rng, GERMAN if k % 2 else ENGLISH, 2), "de" if k % 2 else "en") for k in range(60)]
@@ -93,6 +135,34 @@ def test_simhash_groups_equal_a_comparison_of_all_pairs(spark):
     assert [found[k].component_id for k in range(len(texts))] == group
 
 
+def grouped(size, links):
+    """The smallest member that links lead to, for each of `size` members."""
+    group = list(range(size))
+
+    def top(k):
+        while group[k] != k:
+            k = group[k]
+        return k
+
+    for a, b in links:
+        low, high = sorted((top(a), top(b)))
+        group[high] = low
+    return [top(k) for k in range(size)]
+
+
+@pytest.mark.parametrize(("tree_size", "crowded"), [(256, 2048), (8, 60), (8, 0)])
+def test_simhash_links_inside_and_outside_crowded_shards(spark, tree_size, crowded):
+    rng = random.Random(6)
+    centre = rng.getrandbits(64)
+    near = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for _ in range(300)}
+    far = [rng.getrandbits(64) for _ in range(300)]
+    prints = sorted(near | {*far, *(p ^ 1 << rng.randrange(64) for p in far[:50])})
+    rows = spark.createDataFrame([(k, p - (1 << 64) if p >> 63 else p) for k, p in enumerate(prints)], "node long, fingerprint long")
+    links = simhash.near_links(rows, 2, tree_size, crowded).collect()
+    pairs = [(a, b) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    assert grouped(len(prints), links) == grouped(len(prints), pairs)
+
+
 def test_simhash_shard_tree_finds_all_neighbours():
     rng = random.Random(4)
     values = [rng.getrandbits(8) for _ in range(120)]
