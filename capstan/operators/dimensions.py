@@ -1,20 +1,23 @@
-"""Company and category dimensions kept current run by run."""
+"""Company and category dimensions and the category mart, kept current run by run."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capstan.functions import round_whole
+from capstan.functions import round_whole, salary_midpoint, salary_range
 from capstan.operators.history import dedup_per_key_and_run
-from capstan.operators.spans import groups_of_run, groups_of_span, levels
+from capstan.operators.marts import with_salary
+from capstan.operators.spans import groups_touched_by_run, levels, spans_of_values
+from capstan.schemas import CATEGORY_REPORT_SCHEMA
 
 KEY = "posting_id"
 SALARIES = ("salary_max", "salary_min")
 NAME = ["dimension", "name"]
+VALUES = ["company", "category", *SALARIES]
 
 CHANGES_SCHEMA = T.StructType(
     [
@@ -29,6 +32,11 @@ CHANGES_SCHEMA = T.StructType(
 )
 
 
+def _calendar(spark: SparkSession, runs: list[datetime]) -> DataFrame:
+    """The runs with their numbers, from 1: one row per daily run."""
+    return F.broadcast(spark.createDataFrame(list(enumerate(runs, 1)), "_at int, loaded_at timestamp_ntz"))
+
+
 def dimension_changes(latest: DataFrame, captures: DataFrame, runs: list[datetime]) -> DataFrame:
     """The new row of every company and category that a run touches, for each of `runs`.
 
@@ -38,33 +46,38 @@ def dimension_changes(latest: DataFrame, captures: DataFrame, runs: list[datetim
     times runs. A name without any posting left gets a last row, with counts of 0.
     """
     top = levels(len(runs) + 1)
-    calendar = latest.sparkSession.createDataFrame(list(enumerate(runs, 1)), "_at int, loaded_at timestamp_ntz")
-    values = ["company", "category", *SALARIES]
-    taken = dedup_per_key_and_run(captures).join(F.broadcast(calendar), "loaded_at").select(KEY, *values, "_at")
-    states = latest.select(KEY, *values, F.lit(0).alias("_at")).unionByName(taken)
-    by_posting = Window.partitionBy(KEY).orderBy("_at")
-    before = F.lag(F.struct(*values)).over(by_posting)
-    starts = states.withColumn("_same", before.eqNullSafe(F.struct(*values))).where("NOT _same")
-    spans = starts.withColumn("_end", F.coalesce(F.lead("_at").over(by_posting), F.lit(2**top)))
+    calendar = _calendar(latest.sparkSession, runs)
+    taken = dedup_per_key_and_run(captures).join(calendar, "loaded_at").select(KEY, *VALUES, "_at")
+    spans = spans_of_values(latest.select(KEY, *VALUES, F.lit(0).alias("_at")).unionByName(taken), KEY, VALUES, top)
 
-    sides = [F.struct(F.lit(a).alias("dimension"), F.col(a).alias("name"), F.col(b).alias("other")) for a, b in (("company", "category"), ("category", "company"))]
-    under = spans.select("*", F.inline(F.array(*sides))).where("name IS NOT NULL")
-    border = lambda at, n: F.struct(at.alias("_at"), F.lit(n).alias("_n"))
-    borders = under.select(*NAME, "other", F.inline(F.array(border(F.col("_at"), 1), border(F.col("_end"), -1))))
-    borders = borders.where(F.col("_at") <= len(runs)).groupBy(*NAME, "other", "_at").agg(F.sum("_n").alias("_n"))
-
-    # How many postings, and how many others with any, at each run that touches the name: both whole numbers.
-    so_far = F.sum("_n").over(Window.partitionBy(*NAME, "other").orderBy("_at"))
-    there = (F.col("_now") > 0).cast("int") - (F.col("_now") - F.col("_n") > 0).cast("int")
-    counts = borders.withColumn("_now", so_far).groupBy(*NAME, "_at").agg(
-        F.sum("_n").alias("_n"), F.coalesce(F.sum(F.when(F.col("other").isNotNull(), there)), F.lit(0)).alias("_others")
+    sides = [F.struct(F.struct(F.lit(a).alias("dimension"), F.col(a).alias("name")).alias("_group"), F.col(b).alias("other")) for a, b in (("company", "category"), ("category", "company"))]
+    under = spans.select("*", F.inline(F.array(*sides))).where("_group.name IS NOT NULL")
+    touched = groups_touched_by_run(under, "_group", "other", len(runs), means=SALARIES)
+    return touched.join(calendar, "_at").select(
+        "loaded_at", "_group.*", F.col("_rows").alias("posting_count"), F.col("_others").alias("other_count"),
+        *(round_whole(f"mean_{c}").alias(f"avg_{c}") for c in SALARIES),
     )
-    by_name = Window.partitionBy(*NAME).orderBy("_at")
-    touched = counts.select(*NAME, "_at", F.sum("_n").over(by_name).alias("posting_count"), F.sum("_others").over(by_name).alias("other_count")).where("_at > 0")
 
-    sums = [f(c).alias(f"_{name}_{c}") for c in SALARIES for name, f in (("sum", F.sum), ("n", F.count))]
-    parts = under.select(*NAME, *SALARIES, F.inline(groups_of_span(F.col("_at"), F.col("_end"), top))).groupBy(*NAME, "level", "group").agg(*sums)
-    asked = touched.select(*NAME, "_at", F.inline(groups_of_run(F.col("_at"), top)))
-    total = lambda c: round_whole(F.sum(f"_sum_{c}") / F.nullif(F.sum(f"_n_{c}"), F.lit(0))).alias(f"avg_{c}")
-    means = asked.join(parts, [*NAME, "level", "group"]).groupBy(*NAME, "_at").agg(*map(total, SALARIES))
-    return touched.join(means, [*NAME, "_at"], "left").join(F.broadcast(calendar), "_at").select(*CHANGES_SCHEMA.names)
+
+def category_mart_changes(others: DataFrame, versions: DataFrame, runs: list[datetime]) -> DataFrame:
+    """The new row of every category, NULL included, that a run touches in the category mart, for each of `runs`.
+
+    `versions` is the history of the postings captured in `runs`, from the versions that were open
+    before; `others` holds the open versions of all other postings. A run touches a category if a
+    posting with both salary bounds enters or leaves it, or has another company or salary. A
+    category without any posting left gets a last row, with counts of 0.
+    """
+    top = levels(len(runs) + 1)
+    calendar = _calendar(versions.sparkSession, runs)
+    states = versions.join(calendar, "loaded_at", "left").select(KEY, *VALUES, F.coalesce("_at", F.lit(0)).alias("_at"))
+    unchanged = others.select(KEY, *VALUES, F.lit(0).alias("_at"), F.lit(2**top).alias("_end"))
+    paid = with_salary(spans_of_values(states, KEY, VALUES, top).unionByName(unchanged)).select(
+        F.struct("category").alias("_group"), "company", "salary_min", "salary_max", "_at", "_end",
+        salary_midpoint().alias("midpoint"), salary_range().alias("range"),
+    )
+    touched = groups_touched_by_run(paid, "_group", "company", len(runs), means=["midpoint", "range"], least=["salary_min"], greatest=["salary_max"])
+    return touched.join(calendar, "_at").select(
+        "loaded_at", "_group.category", F.col("_rows").alias("posting_count"), F.col("_others").alias("company_count"),
+        round_whole("mean_midpoint").alias("avg_salary"), round_whole("least_salary_min").alias("min_salary"),
+        round_whole("greatest_salary_max").alias("max_salary"), round_whole("mean_range").alias("avg_range"),
+    ).select(*CATEGORY_REPORT_SCHEMA.names)

@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "daily_runs_end_to_end": daily.daily_runs_end_to_end,
     "published_versions_kept": daily.published_versions_kept,
     "dimension_changes_by_run": dimensions.dimension_changes_by_run,
+    "category_mart_changes_by_run": dimensions.category_mart_changes_by_run,
     # history
     "scd2_snapshot_step": history.scd2_snapshot_step,
     "scd2_history_from_captures": history.scd2_history_from_captures,

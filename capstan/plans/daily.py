@@ -20,7 +20,7 @@ from capstan.operators.loading import load_audit
 from capstan.operators.staging import typed_captures
 from capstan.plans.history import StoredHistory, data_tests
 from capstan.plans.materialize import write_marts
-from capstan.schemas import HISTORY_SCHEMA, MODEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from capstan.schemas import CATEGORY_REPORT_SCHEMA, HISTORY_SCHEMA, MODEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from capstan.sources import pages
 from capstan.sources.tables import TableStore, read_input, workspace
 
@@ -33,15 +33,6 @@ AUDIT_SCHEMA = T.StructType(
         *(T.StructField(name, T.LongType()) for name in ("pages_landed", "pages_failed", "pages_read", "postings")),
     ]
 )
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("loaded_at", T.TimestampNTZType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("posting_count", T.LongType()),
-        T.StructField("company_count", T.LongType()),
-        *(T.StructField(name, T.DoubleType()) for name in ("avg_salary", "min_salary", "max_salary", "avg_range")),
-    ]
-)
 
 
 class DailyRuns:
@@ -76,7 +67,7 @@ class DailyRuns:
 
     def reports(self) -> DataFrame:
         """The category mart as it was published after each run."""
-        return self._added("category_reports", REPORT_SCHEMA)
+        return self._added("category_reports", CATEGORY_REPORT_SCHEMA)
 
     def audits(self) -> DataFrame:
         """Pages landed, failed and read per run and term, runs without postings included."""
@@ -114,7 +105,7 @@ class DailyRuns:
         self._write("data_tests", seq, data_tests(batch, latest))
         self.store.mark_published_many(versions)
 
-        mart = self.store.read_published(MART, T.StructType(REPORT_SCHEMA.fields[1:]))
+        mart = self.store.read_published(MART, T.StructType(CATEGORY_REPORT_SCHEMA.fields[1:]))
         report = mart.select(F.lit(t).cast("timestamp_ntz").alias("loaded_at"), "*")
         self._write("category_reports", seq, report)
         self.history.record(seq, *runs)
@@ -132,7 +123,7 @@ class DailyRuns:
     def kept_reports(self) -> DataFrame:
         """The category mart of every run whose models are still there, read from its own version."""
         runs = {r.seq: r.run_at for r in self.history.progress().groupBy("seq").agg(F.max("run_at").alias("run_at")).collect()}
-        schema, found = T.StructType(REPORT_SCHEMA.fields[1:]), self.spark.createDataFrame([], REPORT_SCHEMA)
+        schema, found = T.StructType(CATEGORY_REPORT_SCHEMA.fields[1:]), self.spark.createDataFrame([], CATEGORY_REPORT_SCHEMA)
         for version in self.store.all_versions().get(MART, []):
             if at := runs.pop(int(version.rsplit("-", 1)[1]), None):
                 mart = self.store.read_version(MART, version, schema)

@@ -349,3 +349,24 @@ SELECT l.category, count(*)::BIGINT AS postings, avg(micros / 86400000000) AS av
        max(micros / 86400000000) AS max_days_listed, avg(runs) AS avg_runs_seen
 FROM latest l JOIN span s USING (posting_id)
 GROUP BY l.category"""
+
+# What the category mart showed after each run, for the categories that the run touched.
+CATEGORY_MART_CHANGES_BY_RUN = f"""WITH {TYPED_CTE},
+{REBUILT_HISTORY_CTE},
+states AS (SELECT posting_id, valid_from, {{'a': company, 'b': category, 'c': salary_min, 'd': salary_max}} AS state FROM hist),
+compared AS (
+  SELECT *, lag(state) OVER (PARTITION BY posting_id ORDER BY valid_from) IS DISTINCT FROM state AS differs FROM states),
+spans AS (
+  SELECT state.a AS company, state.b AS category, state.c AS salary_min, state.d AS salary_max, valid_from,
+         lead(valid_from) OVER (PARTITION BY posting_id ORDER BY valid_from) AS valid_to
+  FROM compared WHERE differs),
+paid AS (SELECT *, TRUE AS there FROM spans WHERE salary_min IS NOT NULL AND salary_max IS NOT NULL),
+touched AS (
+  SELECT category, valid_from AS loaded_at FROM paid
+  UNION SELECT category, valid_to FROM paid WHERE valid_to IS NOT NULL)
+SELECT t.loaded_at, t.category, count(there)::BIGINT AS posting_count, count(DISTINCT company)::BIGINT AS company_count,
+       round(avg(round((salary_min + salary_max) / 2, 0)), 0) AS avg_salary, round(min(salary_min), 0) AS min_salary,
+       round(max(salary_max), 0) AS max_salary, round(avg(salary_max - salary_min), 0) AS avg_range
+FROM touched t LEFT JOIN paid p ON p.category IS NOT DISTINCT FROM t.category
+ AND p.valid_from <= t.loaded_at AND (p.valid_to IS NULL OR t.loaded_at < p.valid_to)
+GROUP BY t.loaded_at, t.category"""

@@ -150,3 +150,14 @@ TABLE_SCHEMAS = {
     "landed_pages": LANDED_PAGES_SCHEMA,
     "labelled_postings": LABELLED_SCHEMA,
 }
+
+#: The category mart as it was after a run.
+CATEGORY_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("posting_count", T.LongType()),
+        T.StructField("company_count", T.LongType()),
+        *(T.StructField(name, T.DoubleType()) for name in ("avg_salary", "min_salary", "max_salary", "avg_range")),
+    ]
+)

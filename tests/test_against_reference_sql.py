@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from conftest import duck, same_bag
 
-from capstan.plans import history, ingest, market, models, streams
+from capstan.plans import dimensions, history, ingest, market, models, streams
 from capstan.plans import ingest_sql as isql
 from capstan.plans import models_sql as msql
 
@@ -75,6 +75,7 @@ CASES = {
     "demand_and_pay_by_word": (market.demand_and_pay_by_word, market.DEMAND_AND_PAY_BY_WORD),
     "reposted_ads": (market.reposted_ads, market.REPOSTED_ADS),
     "salary_outliers_by_company": (market.salary_outliers_by_company, market.SALARY_OUTLIERS_BY_COMPANY),
+    "category_mart_changes_by_run": (dimensions.category_mart_changes_by_run, msql.CATEGORY_MART_CHANGES_BY_RUN),
     "salary_by_location": (models.salary_by_location, msql.SALARY_BY_LOCATION),
     "last_seen_per_run": (models.last_seen_per_run, msql.LAST_SEEN_PER_RUN),
     "listing_duration_by_category": (models.listing_duration_by_category, msql.LISTING_DURATION_BY_CATEGORY),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from capstan.operators import history, marts, spans
 from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.market import live_postings_by_run
-from capstan.plans.dimensions import KeptDimensions
+from capstan.plans.dimensions import KeptCategoryMart, KeptDimensions
 from capstan.plans.history import CorrectedHistory
 from capstan.schemas import HISTORY_SCHEMA, MODEL_COLUMNS
 from capstan.sources.tables import TableStore, workspace
@@ -80,6 +80,28 @@ def test_dimensions_after_every_run_equal_those_of_the_whole_log(spark, typed):
     assert kept.changes().count() == len(want)
 
 
+def test_category_mart_after_every_run_equals_that_of_the_whole_log(spark, typed):
+    root = workspace(spark, "tests-category-mart")
+    for upto in (1, 4, len(RUNS)):
+        KeptCategoryMart(spark, root).update(typed.where(F.col("loaded_at") <= RUNS[upto - 1]))
+    kept = KeptCategoryMart(spark, root)
+    shown, rows = {}, {(r.loaded_at, r.category): tuple(r)[1:] for r in kept.changes().collect()}
+    held, want = {}, set()
+    for run in RUNS:
+        paid = marts.enrich_postings(marts.current_postings(history.scd2_history(typed.where(F.col("loaded_at") <= run))))
+        shown |= {category: row for (at, category), row in rows.items() if at == run}
+        same_bag([row for row in shown.values() if row[1]], [tuple(r) for r in marts.agg_postings_by_category(paid).collect()])
+        now = {}
+        for r in paid.collect():
+            now.setdefault(r.category, set()).add((r.posting_id, r.company, r.salary_min, r.salary_max))
+        want |= {(run, category) for category in now.keys() | held.keys() if now.get(category) != held.get(category)}
+        held = now
+    assert set(rows) == want and None in held
+    same_bag(kept.read().collect(), [row for row in shown.values() if row[1]])
+    kept.update(typed)
+    assert kept.changes().count() == len(want)
+
+
 def test_groups_of_runs_make_up_every_span(spark):
     for runs in (1, 2, 7, 8, 9):
         top = spans.levels(runs)
