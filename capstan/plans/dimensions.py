@@ -31,7 +31,8 @@ class KeptByRun:
     """Tables below `root` that follow the capture log run by run.
 
     Runs are taken in time order. All that wait are worked out in one pass, and count as taken once
-    they are listed, as the last act; so a stopped update is repeated.
+    they are listed, as the last act; so a stopped update is repeated. A run older than one that was
+    taken is left out; to take it in, start again below a new `root`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
