@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capstan.functions import clean_salary, ntz_literal, parse_created, row_changed, scd_id
 from capstan.operators.dedup import TIEBREAK_COLUMNS, dedup_latest
@@ -86,6 +87,25 @@ def scd2_snapshot_step(
     )
 
 
+def touched_keys(
+    versions: DataFrame, source: DataFrame, key: str = KEY, check_cols: Sequence[str] = TRACKED, step: str = "seq"
+) -> DataFrame:
+    """The keys of a snapshot's source that get a new version, as scd2_snapshot_step would find.
+
+    `versions` were open when they were written; of each key only those of its last `step` still
+    count. Texts are compared by their SHA-256, so that no long text is shuffled to find the few
+    keys that changed.
+    """
+    texts = {f.name for f in source.schema.fields if isinstance(f.dataType, T.StringType)}
+    marks = [F.unhex(F.sha2(c, 256)).alias(c) if c in texts else F.col(c) for c in check_cols]
+    new = source.select(key, F.struct(*marks).alias("_new"))
+    old = versions.select(F.col(key).alias("_key"), step, F.struct(*marks).alias("_old"))
+    changed = row_changed([F.col(f"_old.{c}") for c in check_cols], [F.col(f"_new.{c}") for c in check_cols])
+    last = F.max(F.struct(step, changed.alias("changed")))
+    compared = new.join(old, F.col(key) == F.col("_key"), "left").groupBy(key).agg(last.alias("_last"))
+    return compared.where(F.col("_last")[step].isNull() | F.col("_last.changed")).select(key)
+
+
 def dedup_per_key_and_run(typed: DataFrame, key: str = KEY, ts: str = "loaded_at") -> DataFrame:
     """One capture per key and run, chosen by the latest-capture tie-break, in model columns."""
     order = [F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]

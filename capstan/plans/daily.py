@@ -118,7 +118,6 @@ class DailyRuns:
         self.store.remove(f"parsed_pages/seq={seq}")
         if self.keep:
             self.store.keep_versions(self.keep)
-            self.history.drop_open_set(seq - self.keep)
 
     def kept_reports(self) -> DataFrame:
         """The category mart of every run whose models are still there, read from its own version."""

@@ -1,9 +1,9 @@
 """History jobs over a data folder: snapshot steps, rebuilds, replays and the nightly transform.
 
-A stored history keeps closed versions and the open set apart: a snapshot writes the versions
-that it closes and the new open set (one row per posting), and closed versions are never
-written again. A snapshot counts only once its writes have committed and it was recorded, so
-readers see the history either before it or after it.
+A stored history grows by what changes: a snapshot writes the versions that it closes and the
+open versions of the postings that it touched, and nothing else is written again. A snapshot
+counts only once its writes have committed and it was recorded, so readers see the history
+either before it or after it.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ def snapshot_source(captures: DataFrame) -> DataFrame:
 _STEP_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields + [T.StructField("seq", T.IntegerType()), T.StructField("open", T.BooleanType())]
 )
+_TOUCHED_SCHEMA = T.StructType([HISTORY_SCHEMA[KEY], T.StructField("seq", T.IntegerType())])
 _PROGRESS_SCHEMA = T.StructType(
     [T.StructField("seq", T.IntegerType()), T.StructField("run_at", T.TimestampNTZType())]
 )
@@ -46,18 +47,23 @@ class StoredHistory:
 
     `base` is the typed history before the first step; it is read in place and never changed.
     Layout below `root`:
-      steps/seq=N/open=false   versions closed by step N
-      steps/seq=N/open=true    every open version after step N
+      touched/seq=N            the postings that step N opened a version for
+      steps/seq=N/open=false   versions of theirs that it closed
+      steps/seq=N/open=true    their open versions after step N
       _progress/               the completed steps; a step counts only once recorded here
-    Readers prune the open sets of earlier steps by their folders. A step is rewritten whole
-    when repeated, so one that was interrupted during its write leaves nothing behind.
+    A posting's open versions are those of the last step that touched it, or else the base's. Every
+    so many steps all open versions are written, so that a snapshot never reads more steps than
+    that. A step is rewritten whole when repeated, so one that was interrupted during its write
+    leaves nothing behind.
     """
 
+    WHOLE_EVERY = 16
+
     def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = spark.createDataFrame([], HISTORY_SCHEMA) if base is None else base
-        self.steps = TableStore(spark, f"{self.root}/steps")
+        self.store = TableStore(spark, self.root)
 
     def progress(self) -> DataFrame:
         try:
@@ -77,30 +83,46 @@ class StoredHistory:
         rows = self.spark.createDataFrame([(seq, run) for run in runs], _PROGRESS_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_progress")
 
+    def _written(self, table: str, schema: T.StructType, first: int, last: int) -> DataFrame:
+        """What the steps from `first` to `last` wrote to `table`; no other folder is looked at."""
+        if first > last:
+            return self.spark.createDataFrame([], schema)
+        folders = [self.store.path(f"{table}/seq={seq}") for seq in range(first, last + 1)]
+        return self.spark.read.schema(schema).option("basePath", self.store.path(table)).parquet(*folders)
+
+    def _open_rows(self, upto: int) -> DataFrame:
+        """Open versions with the step that wrote them; of each posting, those of its last step count."""
+        whole = upto - upto % self.WHOLE_EVERY
+        written = self._written("steps", _STEP_SCHEMA, max(whole, 1), upto).where("open").drop("open")
+        if whole:
+            return written
+        return self.base.where(F.col("valid_to").isNull()).withColumn("seq", F.lit(0)).unionByName(written)
+
+    def open_after(self, upto: int, keys: DataFrame | None = None) -> DataFrame:
+        """The open versions after step `upto`, of all postings or of those in `keys`."""
+        versions = self._open_rows(upto)
+        touched = self._written("touched", _TOUCHED_SCHEMA, upto - upto % self.WHOLE_EVERY + 1, upto)
+        if keys is not None:
+            versions, touched = (df.join(keys, KEY, "left_semi") for df in (versions, touched))
+        later = touched.select(F.col(KEY).alias("_key"), F.col("seq").alias("_later"))
+        replaced = (F.col(KEY) == F.col("_key")) & (F.col("seq") < F.col("_later"))
+        return versions.join(later, replaced, "left_anti").select(*HISTORY_COLUMNS)
+
     def history(self, upto: int) -> DataFrame:
-        """The history after step `upto`: every version closed so far plus the open set then."""
+        """The history after step `upto`: every version closed so far plus the open ones."""
         if upto <= 0:
             return self.base
-        steps = self.spark.read.schema(_STEP_SCHEMA).parquet(f"{self.root}/steps")
-        keep = (~F.col("open") & (F.col("seq") <= upto)) | (F.col("open") & (F.col("seq") == upto))
-        closed_before = self.base.where(F.col("valid_to").isNotNull())
-        return closed_before.unionByName(steps.where(keep).select(*HISTORY_COLUMNS))
-
-    def _open_after(self, seq: int) -> DataFrame:
-        if seq <= 0:
-            return self.base.where(F.col("valid_to").isNull())
-        step = self.spark.read.schema(_STEP_SCHEMA).parquet(f"{self.root}/steps/seq={seq}")
-        return step.where("open").select(*HISTORY_COLUMNS)
+        closed = self._written("steps", _STEP_SCHEMA, 1, upto).where("not open").select(*HISTORY_COLUMNS)
+        return self.base.where(F.col("valid_to").isNotNull()).unionByName(closed).unionByName(self.open_after(upto))
 
     def write_step(self, seq: int, source: DataFrame, t: datetime) -> None:
-        """Snapshot `source` into the open set left by the step before; the caller records the step."""
-        stepped = history.scd2_snapshot_step(self._open_after(seq - 1), source, t)
-        split = stepped.withColumn("open", F.col("valid_to").isNull())
-        self.steps.overwrite(f"seq={seq}", split, "open")
-
-    def drop_open_set(self, seq: int) -> None:
-        """Remove the open versions after step `seq`, if this object wrote them; later steps hold newer ones."""
-        self.steps.remove(f"seq={seq}/open=true")
+        """Snapshot `source` into the history left by the step before; the caller records the step."""
+        self.store.overwrite(f"touched/seq={seq}", history.touched_keys(self._open_rows(seq - 1), source))
+        keys = self.store.read(f"touched/seq={seq}", T.StructType([HISTORY_SCHEMA[KEY]]))
+        stepped = history.scd2_snapshot_step(self.open_after(seq - 1, keys), source.join(keys, KEY, "left_semi"), t)
+        if seq % self.WHOLE_EVERY == 0:
+            stepped = stepped.unionByName(self.open_after(seq - 1).join(keys, KEY, "left_anti"))
+        self.store.overwrite(f"steps/seq={seq}", stepped.withColumn("open", F.col("valid_to").isNull()), "open")
 
     def snapshot(self, source: DataFrame, t: datetime) -> DataFrame:
         """Take one snapshot and return the history; a source without changes leaves it as it was."""

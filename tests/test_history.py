@@ -131,6 +131,23 @@ def test_snapshots_never_rewrite_closed_versions(spark, edge):
     assert stored.last_step() == 2  # the third source changed nothing
 
 
+def test_snapshots_write_only_what_changes(spark, edge):
+    """Of 50 open postings each snapshot changes one; every third snapshot writes them all."""
+    salaries = [1.0] * 50
+    log = lambda t: typed_captures(spark.createDataFrame([capture(str(k), t, "T", "Acme", "IT", s, 9.0) for k, s in enumerate(salaries)], RAW_SCHEMA))
+    want = history.scd2_history(log(R1))
+    stored = StoredHistory(spark, workspace(spark, "tests-changes"), want)
+    stored.WHOLE_EVERY = 3
+    written = []
+    for seq in range(1, 6):
+        t = datetime(2026, 2, seq)
+        salaries[seq // 2] += 1
+        want = history.scd2_snapshot_step(want, log(t), t)
+        assert rows(stored.snapshot(log(t), t), "*") == rows(want, "*")
+        written.append(spark.read.parquet(f"{stored.root}/steps/seq={seq}").count())
+    assert written == [2, 2, 51, 2, 2]
+
+
 def test_replay_equals_one_pass_and_resumes_after_a_stop(spark, edge):
     one_pass = rows(history.scd2_history(typed_captures(edge)), "*")
     root = workspace(spark, "tests-replay")
