@@ -8,8 +8,10 @@ that readers use one name either way. The spine and the history are always table
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +102,16 @@ def write_marts(write: Callable[[str, DataFrame], DataFrame], latest: DataFrame,
     """
     current = write("intermediate/current_postings", current)
     enriched = write("intermediate/enriched_postings", marts.enrich_postings(current))
-    write("marts/fct_postings", enriched)
-    write("marts/dim_companies", marts.dim_companies(latest))
-    write("marts/dim_categories", marts.dim_categories(latest))
-    write("marts/agg_postings_by_category", marts.agg_postings_by_category(enriched))
-    write("marts/time_spine", time_spine(latest.sparkSession))
+    rest = {
+        "marts/fct_postings": enriched,
+        "marts/dim_companies": marts.dim_companies(latest),
+        "marts/dim_categories": marts.dim_categories(latest),
+        "marts/agg_postings_by_category": marts.agg_postings_by_category(enriched),
+        "marts/time_spine": time_spine(latest.sparkSession),
+    }
+    # None of these needs another, so their jobs share the cluster instead of waiting in line.
+    with ThreadPoolExecutor(len(rest)) as pool:
+        list(pool.map(inheritable_thread_target(latest.sparkSession)(write), rest.keys(), rest.values()))
 
 
 def publish_models(spark: SparkSession, data_dir: str, store: TableStore) -> None:
