@@ -52,3 +52,17 @@ def insert_new_single_batch(batch: DataFrame, target: DataFrame, key: str = KEY)
 def known_keys(target: DataFrame, key: str = KEY) -> DataFrame:
     """The distinct non-null keys of a table: all an insert-only merge needs to know of it."""
     return target.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+#: Keys of up to this many bytes in all are given to every task that looks them up.
+FEW_BYTES = 64 * 2**20
+
+
+def keys_to_look_up(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """The keys of a small written table, NULL included, for semi- and anti-joins with a large one.
+
+    While they are few, every task gets them all, so the large table is not shuffled.
+    """
+    size = rows.agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + 64)).first()[0] or 0
+    keys = rows.select(key)
+    return F.broadcast(keys) if size <= FEW_BYTES else keys

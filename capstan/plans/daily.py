@@ -17,14 +17,17 @@ from capstan.operators import marts
 from capstan.operators.dedup import latest_capture_per_posting
 from capstan.operators.history import typed_history
 from capstan.operators.loading import load_audit
+from capstan.operators.merge import keys_to_look_up
 from capstan.operators.staging import typed_captures
 from capstan.plans.history import StoredHistory, data_tests
-from capstan.plans.materialize import write_marts
-from capstan.schemas import CATEGORY_REPORT_SCHEMA, HISTORY_SCHEMA, MODEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from capstan.plans.materialize import at_once, write_dimensions, write_facts
+from capstan.schemas import CATEGORY_REPORT_SCHEMA, CURRENT_COLUMNS, HISTORY_SCHEMA, MODEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from capstan.sources import pages
 from capstan.sources.tables import TableStore, read_input, workspace
 
+KEY = "posting_id"
 LATEST = "intermediate/latest_capture_per_posting"
+CURRENT = "intermediate/current_postings"
 MART = "marts/agg_postings_by_category"
 AUDIT_SCHEMA = T.StructType(
     [
@@ -78,31 +81,64 @@ class DailyRuns:
         audit = load_audit(pages.page_walk(pages.page_facts(parsed))).repartition("loaded_at")
         audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("loaded_at").parquet(self.store.path("run_audit"))
 
-    def load(self, landed: DataFrame, runs: list[datetime]) -> bool:
-        """Load the pages of `runs`, of which the last is the newest; False if they hold no posting."""
+    def _land(self, landed: DataFrame, runs: list[datetime], folder: str) -> DataFrame:
+        """Read the pages of all `runs` in one go and keep their audits; their postings, parted by run in `folder`."""
+        seq = max(self.history.last_step(), 0) + 1
+        parsed = self._write("parsed_pages", seq, pages.parse_bodies(landed.where(F.col("loaded_at").isin(runs))))
+        postings = pages.raw_rows(pages.flatten_parsed(parsed))
+        at_once(self.spark, lambda: self._audit(parsed), lambda: self.store.overwrite(folder, postings, "loaded_at"))
+        self.store.remove(f"parsed_pages/seq={seq}")
+        return self.store.read(folder, RAW_SCHEMA)
+
+    def load(self, postings: DataFrame, runs: list[datetime]) -> bool:
+        """Load the postings of `runs`, of which the last is the newest; False if there are none."""
         done = max(self.history.last_step(), 0)
         seq, t = done + 1, runs[-1]
-        parsed = self._write("parsed_pages", seq, pages.parse_bodies(landed.where(F.col("loaded_at").isin(runs))))
-        self._audit(parsed)
-        staged = self._write("staging", seq, pages.raw_rows(pages.flatten_parsed(parsed)))
+        staged = self._write("staging", seq, postings.where(F.col("loaded_at").isin(runs)).select(*RAW_COLUMNS))
         if staged.isEmpty():
             return False
-        batch = self._write("raw/raw_postings", seq, staged if done else self.staged_before.unionByName(staged))
-
-        # The latest captures so far and the new ones decide: the raw log is not read again.
-        model = T.StructType(HISTORY_SCHEMA.fields[: len(MODEL_COLUMNS)])
-        before = self.store.read_published(LATEST, model)
-        known = typed_captures(self.raw_before).select(*MODEL_COLUMNS) if before is None else before
+        batch = staged if done else self.staged_before.unionByName(staged)
+        captured = typed_captures(batch).select(*MODEL_COLUMNS)
         versions: dict[str, str] = {}
 
         def write(name: str, df: DataFrame) -> DataFrame:
             versions[name] = self.store.write_version(name, df, seq)
             return self.store.read_version(name, versions[name], df.schema)
 
-        latest = write(LATEST, latest_capture_per_posting(known.unionByName(typed_captures(batch).select(*MODEL_COLUMNS))))
-        self.history.write_step(seq, latest.where("posting_id is not null"), t)
-        write_marts(write, latest, marts.current_postings(self.history.history(seq)))
-        self._write("data_tests", seq, data_tests(batch, latest))
+        def follow_latest(latest: DataFrame) -> None:
+            tests = data_tests(batch, latest)
+            at_once(self.spark, lambda: write_dimensions(write, latest), lambda: self._write("data_tests", seq, tests))
+
+        def first_facts(latest: DataFrame) -> None:
+            self.history.write_step(seq, latest.where("posting_id is not null"), t)
+            write_facts(write, marts.current_postings(self.history.history(seq)))
+
+        def next_facts(newest: DataFrame, keys: DataFrame) -> None:
+            self.history.write_step(seq, newest.where("posting_id is not null"), t, keys)
+            changed, written = self.history.changes(seq)
+            current = self._before(CURRENT, seq, CURRENT_COLUMNS).join(changed, KEY, "left_anti")
+            write_facts(write, current.unionByName(marts.current_postings(written)))
+
+        def append() -> None:
+            self._write("raw/raw_postings", seq, batch)
+
+        if done:
+            # Only postings that this run captured can differ from the run before: they are worked
+            # out anew, and all others are copied from the models of that run.
+            before, keys = self._before(LATEST, seq, MODEL_COLUMNS), keys_to_look_up(captured)
+            same = before[KEY].eqNullSafe(F.col("_key"))  # captures without an id are one group
+            known, others = (before.join(keys.withColumnRenamed(KEY, "_key"), same, how) for how in ("left_semi", "left_anti"))
+            newest = self._write("recaptured", seq, latest_capture_per_posting(known.unionByName(captured)))
+            at_once(
+                self.spark,
+                append,
+                lambda: follow_latest(write(LATEST, others.unionByName(newest))),
+                lambda: next_facts(newest, keys),
+            )
+        else:
+            known = typed_captures(self.raw_before).select(*MODEL_COLUMNS)
+            latest = write(LATEST, latest_capture_per_posting(known.unionByName(captured)))
+            at_once(self.spark, append, lambda: follow_latest(latest), lambda: first_facts(latest))
         self.store.mark_published_many(versions)
 
         mart = self.store.read_published(MART, T.StructType(CATEGORY_REPORT_SCHEMA.fields[1:]))
@@ -112,10 +148,15 @@ class DailyRuns:
         self._clear(seq)
         return True
 
+    def _before(self, name: str, seq: int, columns: list[str]) -> DataFrame:
+        """A model as the step before `seq` published it."""
+        schema = T.StructType([HISTORY_SCHEMA[column] for column in columns])
+        return self.store.read_version(name, self.store.numbered_version(name, seq - 1), schema)
+
     def _clear(self, seq: int) -> None:
         """Empty staging after a finished run, drop what only that run needed, and retire old versions."""
         self.store.truncate(f"staging/seq={seq}", RAW_SCHEMA)
-        self.store.remove(f"parsed_pages/seq={seq}")
+        self.store.remove(f"recaptured/seq={seq}")
         if self.keep:
             self.store.keep_versions(self.keep)
 
@@ -138,12 +179,16 @@ class DailyRuns:
         loaded = {r.run_at for r in self.history.progress().collect()}
         waiting = sorted({r.loaded_at for r in landed.select("loaded_at").distinct().collect()} - loaded)
         late = [run for run in waiting if loaded and run < max(loaded)]
+        if most == 0 or len(late) == len(waiting):
+            return self.reports()
+        postings = self._land(landed, waiting, "landed_postings")
         for run in waiting[len(late) :]:
             if most == 0:
                 break
-            if self.load(landed, [*late, run]):
+            if self.load(postings, [*late, run]):
                 late = []
                 most = None if most is None else most - 1
+        self.store.remove("landed_postings")
         return self.reports()
 
 

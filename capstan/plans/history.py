@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from capstan.functions import ntz_literal
 from capstan.operators import history, marts, quality
 from capstan.operators.dedup import latest_capture_per_posting
+from capstan.operators.merge import keys_to_look_up
 from capstan.operators.staging import typed_captures
 from capstan.operators.metrics import time_spine
 from capstan.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, MODEL_COLUMNS
@@ -115,14 +116,33 @@ class StoredHistory:
         closed = self._written("steps", _STEP_SCHEMA, 1, upto).where("not open").select(*HISTORY_COLUMNS)
         return self.base.where(F.col("valid_to").isNotNull()).unionByName(closed).unionByName(self.open_after(upto))
 
-    def write_step(self, seq: int, source: DataFrame, t: datetime) -> None:
-        """Snapshot `source` into the history left by the step before; the caller records the step."""
-        self.store.overwrite(f"touched/seq={seq}", history.touched_keys(self._open_rows(seq - 1), source))
-        keys = self.store.read(f"touched/seq={seq}", T.StructType([HISTORY_SCHEMA[KEY]]))
-        stepped = history.scd2_snapshot_step(self.open_after(seq - 1, keys), source.join(keys, KEY, "left_semi"), t)
+    def changes(self, seq: int) -> tuple[DataFrame, DataFrame]:
+        """The postings that step `seq` opened a version for, and the versions of theirs that it wrote."""
+        keys = keys_to_look_up(self.store.read(f"touched/seq={seq}", T.StructType([HISTORY_SCHEMA[KEY]])))
+        versions = self._written("steps", _STEP_SCHEMA, seq, seq).select(*HISTORY_COLUMNS)
+        return keys, versions if seq % self.WHOLE_EVERY else versions.join(keys, KEY, "left_semi")
+
+    def write_step(self, seq: int, source: DataFrame, t: datetime, keys: DataFrame | None = None) -> None:
+        """Snapshot `source` into the history left by the step before; the caller records the step.
+
+        With the `keys` of a small source, the open versions of these postings are looked up once
+        and only they are compared.
+        """
+        compared = f"compared/seq={seq}"
+        if keys is None:
+            versions = self._open_rows(seq - 1)
+        else:
+            self.store.overwrite(compared, self.open_after(seq - 1, keys))
+            known = self.store.read(compared, HISTORY_SCHEMA)
+            versions = known.withColumn("seq", F.lit(seq - 1))
+        self.store.overwrite(f"touched/seq={seq}", history.touched_keys(versions, source))
+        touched = self.store.read(f"touched/seq={seq}", T.StructType([HISTORY_SCHEMA[KEY]]))
+        before = self.open_after(seq - 1, touched) if keys is None else known.join(touched, KEY, "left_semi")
+        stepped = history.scd2_snapshot_step(before, source.join(touched, KEY, "left_semi"), t)
         if seq % self.WHOLE_EVERY == 0:
-            stepped = stepped.unionByName(self.open_after(seq - 1).join(keys, KEY, "left_anti"))
+            stepped = stepped.unionByName(self.open_after(seq - 1).join(touched, KEY, "left_anti"))
         self.store.overwrite(f"steps/seq={seq}", stepped.withColumn("open", F.col("valid_to").isNull()), "open")
+        self.store.remove(compared)
 
     def snapshot(self, source: DataFrame, t: datetime) -> DataFrame:
         """Take one snapshot and return the history; a source without changes leaves it as it was."""

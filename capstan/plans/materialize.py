@@ -95,23 +95,35 @@ def materialize_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # Lasting models ---------------------------------------------------------------------------
 
 
-def write_marts(write: Callable[[str, DataFrame], DataFrame], latest: DataFrame, current: DataFrame) -> None:
-    """Write the models that follow from the latest captures and the current postings.
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run jobs that need nothing of each other, so that they share the cluster instead of waiting in line."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]:
+            job.result()
+
+
+def write_dimensions(write: Callable[[str, DataFrame], DataFrame], latest: DataFrame) -> None:
+    """Write the models that follow from the latest captures, and the time spine."""
+    at_once(
+        latest.sparkSession,
+        lambda: write("marts/dim_companies", marts.dim_companies(latest)),
+        lambda: write("marts/dim_categories", marts.dim_categories(latest)),
+        lambda: write("marts/time_spine", time_spine(latest.sparkSession)),
+    )
+
+
+def write_facts(write: Callable[[str, DataFrame], DataFrame], current: DataFrame) -> None:
+    """Write the current postings and the models that follow from them.
 
     `write` stores a model under its name and reads it back, so none is computed twice.
     """
     current = write("intermediate/current_postings", current)
     enriched = write("intermediate/enriched_postings", marts.enrich_postings(current))
-    rest = {
-        "marts/fct_postings": enriched,
-        "marts/dim_companies": marts.dim_companies(latest),
-        "marts/dim_categories": marts.dim_categories(latest),
-        "marts/agg_postings_by_category": marts.agg_postings_by_category(enriched),
-        "marts/time_spine": time_spine(latest.sparkSession),
-    }
-    # None of these needs another, so their jobs share the cluster instead of waiting in line.
-    with ThreadPoolExecutor(len(rest)) as pool:
-        list(pool.map(inheritable_thread_target(latest.sparkSession)(write), rest.keys(), rest.values()))
+    at_once(
+        current.sparkSession,
+        lambda: write("marts/fct_postings", enriched),
+        lambda: write("marts/agg_postings_by_category", marts.agg_postings_by_category(enriched)),
+    )
 
 
 def publish_models(spark: SparkSession, data_dir: str, store: TableStore) -> None:
@@ -131,7 +143,7 @@ def publish_models(spark: SparkSession, data_dir: str, store: TableStore) -> Non
     typed = write("staging/typed_captures", typed_captures(read_input(spark, data_dir, "raw_postings")))
     latest = write("intermediate/latest_capture_per_posting", latest_capture_per_posting(typed))
     stored = history.typed_history(read_input(spark, data_dir, "posting_history"))
-    write_marts(write, latest, marts.current_postings(stored))
+    at_once(spark, lambda: write_dimensions(write, latest), lambda: write_facts(write, marts.current_postings(stored)))
     store.mark_published_many(versions)
 
 

@@ -175,6 +175,10 @@ class TableStore:
             found.setdefault(row["table"], []).append(row["version"])
         return found
 
+    def numbered_version(self, name: str, number: int) -> str:
+        """The newest published version of `name` that was written with `number`."""
+        return next(v for v in self.all_versions()[name] if v.endswith(f"-{number}"))
+
     def keep_versions(self, keep: int, names: Sequence[str] | None = None) -> None:
         """Retire all but the newest `keep` versions of the named tables, or of all, and remove their folders.
 

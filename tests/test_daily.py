@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from capstan.operators import history, marts
 from capstan.operators.staging import typed_captures
+from capstan.plans import daily as daily_plans
 from capstan.plans.daily import MART, DailyRuns
 from capstan.plans.history import snapshot_source
 from capstan.schemas import LANDED_PAGES_SCHEMA, RAW_SCHEMA, STORED_HISTORY_SCHEMA
@@ -111,3 +112,22 @@ def test_only_the_last_versions_stay(spark):
         assert len(versions) == 2 == len(glob.glob(f"{daily.store.path(name)}/v-*")), name
     assert daily.raw().count() == 10 and daily.history.history(4).count() == 4
     assert not glob.glob(f"{daily.store.root}/parsed_pages/seq=*")
+    assert not glob.glob(f"{daily.store.root}/recaptured/seq=*") and not glob.glob(f"{daily.store.root}/landed_postings")
+
+
+def test_a_run_works_out_only_the_postings_it_captured(spark, monkeypatch):
+    """Made-up pages: of 50 postings, two of them without an id, the second run captures one of each kind."""
+    page = lambda day, found: (datetime(2027, 1, day, 6), "a", 1, "ok", json.dumps({"results": [{"id": i, "title": f"{i} {day}", "salary_min": pay, "salary_max": pay} for i, pay in found], "pagecount": 1}))
+    first = [*((str(k), 10) for k in range(48)), (None, 1), (None, 2)]
+    landed = spark.createDataFrame([page(1, first), page(2, [("7", 59), (None, 3)]), page(3, [("7", 59)])], LANDED_PAGES_SCHEMA)
+    none = [spark.createDataFrame([], s) for s in (RAW_SCHEMA, RAW_SCHEMA, STORED_HISTORY_SCHEMA)]
+    compared, pick = [], daily_plans.latest_capture_per_posting
+    monkeypatch.setattr(daily_plans, "latest_capture_per_posting", lambda df: compared.append(df.count()) or pick(df))
+    daily = DailyRuns(spark, workspace(spark, "tests-daily-few"), *none)
+    reports = daily.run(landed).collect()
+    assert compared == [50, 4, 2]
+    assert sorted((r.loaded_at.day, r.posting_count, r.avg_salary) for r in reports) == [(1, 48, 10.0), (2, 48, 11.0), (3, 48, 11.0)]
+    latest = daily.store.read_published(daily_plans.LATEST, typed_captures(daily.raw()).schema)
+    titles = {r.posting_id: r.title for r in latest.collect()}
+    assert latest.count() == len(titles) == 49
+    assert (titles["7"], titles["8"], titles[None]) == ("7 3", "8 1", "None 2")
