@@ -23,9 +23,9 @@ def parse_created(c: str | Column) -> Column:
     as are empty text and every other layout such as dd/mm/yyyy.
     """
     text = _col(c)
-    day = F.regexp_extract(text, CREATED_PATTERN, 1)
+    # Up to 20 characters there is neither a fraction nor a numeric offset, so nothing has to be searched for.
     clock = F.regexp_extract(text, CREATED_PATTERN, 2)
-    local = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
+    local = F.when(F.length(text) <= 20, F.substring(text, 1, 19)).otherwise(F.concat(F.substring(text, 1, 10), F.lit(" "), clock))
     return F.when(text.rlike(CREATED_PATTERN), local.try_cast("timestamp_ntz"))
 
 
